@@ -1,8 +1,389 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each constant computes one query's result from the raw feeds, registered as
-views under their feed names. The test-suite runs them in DuckDB and compares
-with the Spark jobs; they are a specification, not an execution path.
+views under their feed names (``commodity_quotes``, ``fx_quotes``,
+``contracts``, ``desk_trades``, ``portfolio_weights``). The test-suite runs
+them in DuckDB and compares them with the Spark jobs; they are a
+specification, not an execution path. Defaults match the jobs: as-of and
+calculation date 2026-12-31, confidence 0.99, horizon 1, value 1,000,000.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from riskframes.functions.normal import normal_constants
+
+
+def _trim(col: str) -> str:
+    return rf"regexp_replace({col}, '^\s+|\s+$', '', 'g')"
+
+
+def _code(col: str) -> str:
+    k = f"lower({_trim(col)})"
+    return (
+        f"CASE WHEN {k} IN ('ni', 'nickel') THEN 'Ni' WHEN {k} IN ('co', 'cobalt') THEN 'Co' "
+        f"WHEN {k} IN ('li', 'lithium carbonate') THEN 'Li' WHEN {k} = 'mhp' THEN 'MHP' "
+        f"WHEN {k} IN ('cu', 'copper') THEN 'Cu' WHEN {k} IN ('fe', 'iron ore') THEN 'Fe' END"
+    )
+
+
+def _date(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({col} AS DATE) END"
+
+
+def _r(expr: str, n: int) -> str:
+    s = 10**n
+    return f"(sign({expr}) * floor(abs({expr}) * {s} + 0.5) / {s})"
+
+
+def _positive(col: str) -> str:
+    return f"({col} IS NOT NULL AND NOT isnan({col}) AND {col} > 0)"
+
+
+CURRENCY_LIST = "('USD', 'AUD', 'CAD', 'CNY', 'EUR', 'JPY', 'GBP', 'ZAR', 'CHF', 'BRL')"
+
+# Silver prices: valid quotes, earliest arrival per commodity and day.
+CLEAN_PRICES_SQL = f"""
+SELECT price_id, commodity, price_date, price_usd, unit, source, ingestion_ts, 0.95 AS quality_score
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY commodity, price_date
+                               ORDER BY ingestion_ts, price_id, price_usd, unit, source) AS rn
+  FROM (SELECT price_id, {_code('commodity')} AS commodity, {_date('price_date')} AS price_date, price_usd,
+               coalesce(unit, 'USD/t') AS unit, coalesce(source, 'LME') AS source, ingestion_ts
+        FROM commodity_quotes) v
+  WHERE commodity IS NOT NULL AND price_date IS NOT NULL AND {_positive('price_usd')}
+) WHERE rn = 1
+"""
+
+# Silver FX rates: valid quotes, earliest arrival per currency and day.
+CLEAN_FX_RATES_SQL = f"""
+SELECT currency, price_date, rate_to_usd, bid, ask, source, fx_id, ingestion_ts, 0.98 AS quality_score
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY currency, price_date
+                               ORDER BY ingestion_ts, fx_id, rate_to_usd, bid, ask, source) AS rn
+  FROM (SELECT upper({_trim('currency')}) AS currency, {_date('price_date')} AS price_date, rate_to_usd, bid, ask,
+               source, fx_id, ingestion_ts FROM fx_quotes) v
+  WHERE currency IN {CURRENCY_LIST} AND price_date IS NOT NULL AND {_positive('rate_to_usd')}
+) WHERE rn = 1
+"""
+
+_CONTRACTS_NORMALISED = f"""
+SELECT contract_id, lower({_trim('contract_type')}) AS contract_type, {_code('commodity')} AS commodity,
+       notional_volume_tonnes, strike_price_usd, current_price_usd, contract_date, maturity_date,
+       {_trim('counterparty')} AS counterparty, coalesce(upper({_trim('currency')}), 'USD') AS currency,
+       coalesce(fx_rate, 1.0) AS fx_rate, margin_pct, coalesce(lower({_trim('status')}), 'active') AS status,
+       portfolio_id, ingestion_ts
+FROM contracts
+"""
+
+# Clean contract book: valid contracts, earliest-arrived valid version per id.
+CLEAN_CONTRACTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY contract_id ORDER BY ingestion_ts, notional_volume_tonnes,
+           margin_pct NULLS LAST, strike_price_usd NULLS LAST, contract_type, commodity, current_price_usd,
+           contract_date, maturity_date, counterparty, currency, fx_rate, status, portfolio_id) AS rn
+  FROM ({_CONTRACTS_NORMALISED}) n
+  WHERE contract_type IN ('physical', 'forward', 'future', 'swap', 'option') AND commodity IS NOT NULL
+    AND {_positive('notional_volume_tonnes')} AND contract_date IS NOT NULL AND maturity_date IS NOT NULL
+    AND counterparty IS NOT NULL AND counterparty <> '' AND currency IN {CURRENCY_LIST}
+) WHERE rn = 1
+"""
+
+# Silver desk contracts with notional at contract price and the percent margin amount.
+ENRICH_CONTRACTS_SQL = f"""
+SELECT contract_id, commodity, quantity_mt, contract_price, margin_pct, counterparty, contract_date, ingestion_ts,
+       notional_usd, {_r('notional_usd * margin_pct / 100.0', 2)} AS margin_usd, 0.95 AS quality_score
+FROM (
+  SELECT contract_id, {_code('commodity')} AS commodity, quantity_mt, contract_price, margin_pct,
+         {_trim('customer')} AS counterparty, {_date('start_date')} AS contract_date, ingestion_ts,
+         {_r('quantity_mt * contract_price', 2)} AS notional_usd,
+         row_number() OVER (PARTITION BY contract_id ORDER BY ingestion_ts, quantity_mt NULLS LAST,
+                            contract_price NULLS LAST, margin_pct NULLS LAST, commodity, customer, start_date) AS rn
+  FROM desk_trades
+) WHERE rn = 1
+"""
+
+DAILY_RETURNS_SQL = f"""
+SELECT commodity, price_date, price_usd, lag(price_usd) OVER w AS prev_price,
+       (price_usd - lag(price_usd) OVER w) / lag(price_usd) OVER w AS daily_return
+FROM ({CLEAN_PRICES_SQL}) p
+WINDOW w AS (PARTITION BY commodity ORDER BY price_date)
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT *, {_r('100.0 * volatility_3d', 4)} AS volatility_pct FROM (
+  SELECT *, stddev_samp(daily_return) OVER (PARTITION BY commodity ORDER BY price_date
+                                            ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS volatility_3d
+  FROM ({DAILY_RETURNS_SQL}) r
+)
+"""
+
+COMMODITY_VAR_SQL = f"""
+SELECT commodity, avg_price, avg_vol_pct,
+       {_r('avg_price * 1.65 * avg_vol_pct / 100.0', 2)} AS var_95_pct,
+       {_r('avg_price * 2.33 * avg_vol_pct / 100.0', 2)} AS cvar_99_pct
+FROM (SELECT commodity, avg(price_usd) AS avg_price, avg(volatility_pct) AS avg_vol_pct
+      FROM ({ROLLING_VOLATILITY_SQL}) v GROUP BY commodity)
+"""
+
+_RISK_LEVEL = "CASE WHEN worst_case_usd > 1000000 THEN 'High' WHEN worst_case_usd > 100000 THEN 'Medium' ELSE 'Low' END"
+
+CONTRACTS_BY_WORST_CASE_SQL = f"""
+SELECT contract_id, commodity, notional_usd, worst_case_usd, {_RISK_LEVEL} AS risk_level FROM (
+  SELECT e.contract_id, e.commodity, e.notional_usd, {_r('e.quantity_mt * v.var_95_pct', 2)} AS worst_case_usd
+  FROM ({ENRICH_CONTRACTS_SQL}) e JOIN ({COMMODITY_VAR_SQL}) v ON e.commodity = v.commodity
+) ORDER BY worst_case_usd DESC NULLS LAST, contract_id
+"""
+
+VAR_BY_COMMODITY_SQL = f"""
+SELECT commodity, avg_price, var_95_pct, cvar_99_pct FROM ({COMMODITY_VAR_SQL}) v
+ORDER BY var_95_pct DESC NULLS LAST, commodity
+"""
+
+BOOK_BY_COMMODITY_SQL = f"""
+SELECT commodity, count(*) AS contracts, sum(notional_usd) AS total_notional, avg(margin_pct) AS avg_margin
+FROM ({ENRICH_CONTRACTS_SQL}) e GROUP BY commodity ORDER BY total_notional DESC NULLS LAST, commodity NULLS LAST
+"""
+
+COMMODITY_VOLATILITY_SQL = f"""
+SELECT commodity, count(daily_return) AS n_returns, stddev_samp(daily_return) AS daily_vol,
+       stddev_samp(daily_return) * sqrt(252) AS annualized_vol
+FROM ({DAILY_RETURNS_SQL}) r GROUP BY commodity
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+SELECT commodity, count(*) AS n_prices, max(dd) AS max_drawdown FROM (
+  SELECT commodity, (max(price_usd) OVER w - price_usd) / max(price_usd) OVER w AS dd
+  FROM ({CLEAN_PRICES_SQL}) p
+  WINDOW w AS (PARTITION BY commodity ORDER BY price_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+) GROUP BY commodity
+"""
+
+VOLATILITY_SUMMARY_SQL = f"""
+SELECT commodity, count(*) AS data_points,
+       {_r('avg(daily_return)', 6)} AS avg_daily_return,
+       {_r('stddev_samp(daily_return)', 6)} AS daily_vol,
+       {_r('stddev_samp(daily_return) * sqrt(252)', 4)} AS annualized_vol,
+       {_r('min(daily_return)', 6)} AS min_return,
+       {_r('max(daily_return)', 6)} AS max_return,
+       {_r('arg_max(price_usd, price_date) - arg_min(price_usd, price_date)', 2)} AS price_change
+FROM ({DAILY_RETURNS_SQL}) r GROUP BY commodity
+ORDER BY annualized_vol DESC NULLS LAST, commodity
+"""
+
+MARKET_SNAPSHOT_SQL = f"""
+SELECT 'commodity' AS kind, commodity AS code, max(price_date) AS price_date, arg_max(price_usd, price_date) AS value
+FROM ({CLEAN_PRICES_SQL}) p WHERE price_date <= DATE '2026-12-31' GROUP BY commodity
+UNION ALL
+SELECT 'currency', currency, max(price_date), arg_max(rate_to_usd, price_date)
+FROM ({CLEAN_FX_RATES_SQL}) f WHERE price_date <= DATE '2026-12-31' GROUP BY currency
+"""
+
+FX_SUMMARY_SQL = f"""
+SELECT currency, {_r('avg(rate_to_usd)', 4)} AS avg_fx_rate, {_r('min(rate_to_usd)', 4)} AS min_fx_rate,
+       {_r('max(rate_to_usd)', 4)} AS max_fx_rate, count(DISTINCT price_date) AS data_points
+FROM ({CLEAN_FX_RATES_SQL}) f WHERE price_date >= DATE '2026-12-01'
+GROUP BY currency ORDER BY avg_fx_rate, currency
+"""
+
+_WEIGHTS = f"""
+SELECT portfolio_id, commodity, arg_max(weight, (updated_at, weight)) AS weight
+FROM (SELECT portfolio_id, {_code('commodity')} AS commodity, weight, updated_at FROM portfolio_weights) w
+WHERE commodity IS NOT NULL AND weight IS NOT NULL
+GROUP BY portfolio_id, commodity
+"""
+
+PORTFOLIO_RETURNS_SQL = f"""
+WITH w AS ({_WEIGHTS}),
+     n AS (SELECT portfolio_id, count(*) AS n_assets FROM w GROUP BY portfolio_id),
+     r AS (SELECT commodity, price_date, daily_return FROM ({DAILY_RETURNS_SQL}) x WHERE daily_return IS NOT NULL)
+SELECT w.portfolio_id, r.price_date, sum(w.weight * r.daily_return) AS portfolio_return,
+       CAST(any_value(n.n_assets) AS INTEGER) AS n_assets
+FROM w JOIN r ON w.commodity = r.commodity JOIN n ON n.portfolio_id = w.portfolio_id
+GROUP BY w.portfolio_id, r.price_date
+HAVING count(*) = any_value(n.n_assets)
+"""
+
+# Normal quantile and density at 99% confidence, as exact double literals.
+_Z99, _PHI99 = (repr(v) for v in normal_constants(0.99))
+
+PARAMETRIC_VAR_SQL = f"""
+WITH m AS (
+  SELECT p.portfolio_id, count(r.portfolio_return) AS n_obs, avg(r.portfolio_return) AS m,
+         stddev_samp(r.portfolio_return) AS s
+  FROM (SELECT DISTINCT portfolio_id FROM ({_WEIGHTS}) w0) p
+  LEFT JOIN ({PORTFOLIO_RETURNS_SQL}) r ON r.portfolio_id = p.portfolio_id
+  GROUP BY p.portfolio_id
+), l AS (SELECT *, {_Z99} * s * 1.0 - m * 1.0 AS loss, s * 1.0 * {_PHI99} / (1.0 - 0.99) AS es FROM m)
+SELECT portfolio_id, 'parametric' AS method, 0.99 AS confidence_level, 1 AS time_horizon_days,
+       DATE '2026-12-31' AS calculation_date, 1000000.0 AS portfolio_value_usd, n_obs,
+       CASE WHEN n_obs >= 2 THEN {_r('abs(loss * 1000000.0)', 2)} END AS var_usd,
+       CASE WHEN n_obs >= 2 THEN {_r('abs(loss) * 100.0', 4)} END AS var_pct,
+       CASE WHEN n_obs >= 2 THEN {_r('abs((m * 1.0 + es) * 1000000.0)', 2)} END AS cvar_usd,
+       CASE WHEN n_obs >= 2 THEN {_r('loss * 1000000.0', 2)} END AS loss_usd,
+       CAST(NULL AS BIGINT) AS breaches_last_year,
+       {_r('(1.0 - 0.99) * 252.0 / 1.0', 1)} AS expected_breaches,
+       CASE WHEN n_obs >= 2 THEN {_r('(es - m * 1.0) * 1000000.0', 2)} END AS expected_shortfall_usd
+FROM l
+"""
+
+HISTORICAL_VAR_SQL = f"""
+WITH r AS (
+  SELECT portfolio_id, portfolio_return AS x,
+         row_number() OVER (PARTITION BY portfolio_id ORDER BY portfolio_return) AS rn,
+         count(*) OVER (PARTITION BY portfolio_id) AS n
+  FROM ({PORTFOLIO_RETURNS_SQL}) p
+), k AS (SELECT *, greatest(0, least(CAST(floor((1.0 - 0.99) * CAST(n AS DOUBLE)) AS BIGINT), n - 1)) AS k FROM r),
+xk AS (SELECT portfolio_id, any_value(n) AS n, max(CASE WHEN rn = k + 1 THEN x END) AS xk,
+              avg(CASE WHEN rn <= k + 1 THEN x END) AS tail FROM k GROUP BY portfolio_id),
+b AS (SELECT xk.portfolio_id, count(r.x) FILTER (WHERE r.x < xk.xk) AS breaches FROM xk JOIN r USING (portfolio_id)
+      GROUP BY xk.portfolio_id),
+p AS (SELECT DISTINCT portfolio_id FROM ({_WEIGHTS}) w0)
+SELECT p.portfolio_id, 'historical_simulation' AS method, 0.99 AS confidence_level, 1 AS time_horizon_days,
+       DATE '2026-12-31' AS calculation_date, 1000000.0 AS portfolio_value_usd, coalesce(xk.n, 0) AS n_obs,
+       {_r('abs(xk.xk * 1000000.0)', 2)} AS var_usd, {_r('abs(xk.xk) * 100.0', 4)} AS var_pct,
+       {_r('abs(xk.tail) * 1000000.0', 2)} AS cvar_usd, {_r('-xk.xk * 1000000.0', 2)} AS loss_usd,
+       b.breaches AS breaches_last_year, {_r('(1.0 - 0.99) * CAST(coalesce(xk.n, 0) AS DOUBLE)', 1)} AS expected_breaches
+FROM p LEFT JOIN xk USING (portfolio_id) LEFT JOIN b USING (portfolio_id)
+"""
+
+_SCHEDULE = """
+(VALUES ('Ni', 0.12, 0.05), ('Co', 0.15, 0.08), ('Li', 0.18, 0.12), ('MHP', 0.14, 0.07), ('Cu', 0.08, 0.04),
+        ('Fe', 0.10, 0.03)) AS s(commodity, base_rate, buffer_rate)
+"""
+
+_IMPACTS_RAW = f"""
+WITH c AS ({CLEAN_CONTRACTS_SQL}),
+snap AS ({MARKET_SNAPSHOT_SQL}),
+priced AS (
+  SELECT c.*, px.value AS _price, fx.value AS _fx,
+         coalesce(px.value, 0.0) AS price, coalesce(fx.value, 1.0) AS fxv,
+         coalesce(s.base_rate, 0.10) AS sched_base, coalesce(s.buffer_rate, 0.05) AS buffer_rate
+  FROM c
+  LEFT JOIN snap px ON px.kind = 'commodity' AND px.code = c.commodity
+  LEFT JOIN snap fx ON fx.kind = 'currency' AND fx.code = c.currency
+  LEFT JOIN {_SCHEDULE} ON s.commodity = c.commodity
+), raw AS (
+  SELECT contract_id, commodity, portfolio_id, counterparty, currency,
+         notional_volume_tonnes * price AS notional,
+         (price - coalesce(nullif(strike_price_usd, 0.0), price)) * notional_volume_tonnes AS mtm,
+         (price - coalesce(nullif(strike_price_usd, 0.0), price)) * notional_volume_tonnes * fxv AS pnl,
+         notional_volume_tonnes * price * buffer_rate AS buffer,
+         notional_volume_tonnes * price * coalesce(nullif(margin_pct, 0.0), sched_base)
+           + notional_volume_tonnes * price * buffer_rate AS required,
+         _price IS NULL AS price_missing, _fx IS NULL AS fx_missing
+  FROM priced
+), tot AS (SELECT portfolio_id, sum(notional) AS s FROM raw GROUP BY portfolio_id)
+SELECT raw.*, CASE WHEN tot.s = 0 THEN 1.0 ELSE tot.s END AS book_total
+FROM raw JOIN tot ON raw.portfolio_id IS NOT DISTINCT FROM tot.portfolio_id
+"""
+
+CONTRACT_MARGINS_SQL = f"""
+SELECT contract_id, commodity, portfolio_id, DATE '2026-12-31' AS calculation_date,
+       {_r('notional', 2)} AS notional_usd, {_r('mtm', 2)} AS mark_to_market_usd, {_r('pnl', 2)} AS unrealized_pnl_usd,
+       {_r('required', 2)} AS margin_required_usd, {_r('buffer', 2)} AS margin_buffer_usd,
+       pnl < -0.05 * required AS margin_call_triggered,
+       {_r(_r('notional', 2) + ' / book_total * 100.0', 2)} AS exposure_contribution_pct,
+       price_missing, fx_missing
+FROM ({_IMPACTS_RAW}) i
+ORDER BY notional_usd DESC, contract_id
+"""
+
+MARGIN_SUMMARY_SQL = f"""
+SELECT portfolio_id, total_notional_usd, total_mtm_usd, total_unrealized_pnl_usd, total_margin_required_usd,
+       total_margin_buffer_usd, margin_calls, contract_count,
+       {_r('total_margin_required_usd / greatest(total_notional_usd, 1.0) * 100.0', 4)} AS avg_margin_pct
+FROM (
+  SELECT portfolio_id,
+         CAST(sum(CAST(notional_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_notional_usd,
+         CAST(sum(CAST(mark_to_market_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_mtm_usd,
+         CAST(sum(CAST(unrealized_pnl_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_unrealized_pnl_usd,
+         CAST(sum(CAST(margin_required_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_margin_required_usd,
+         CAST(sum(CAST(margin_buffer_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_margin_buffer_usd,
+         count(*) FILTER (WHERE margin_call_triggered) AS margin_calls, count(*) AS contract_count
+  FROM ({CONTRACT_MARGINS_SQL}) m GROUP BY portfolio_id
+)
+"""
+
+PNL_BY_COMMODITY_SQL = f"""
+SELECT commodity, total_notional, total_mtm, total_pnl,
+       CASE WHEN total_notional <> 0 THEN {_r('total_pnl / total_notional * 100.0', 4)} END AS pnl_pct, contract_count
+FROM (
+  SELECT commodity,
+         CAST(sum(CAST(notional_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_notional,
+         CAST(sum(CAST(mark_to_market_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_mtm,
+         CAST(sum(CAST(unrealized_pnl_usd AS DECIMAL(38, 2))) AS DOUBLE) AS total_pnl,
+         count(*) AS contract_count
+  FROM ({CONTRACT_MARGINS_SQL}) m GROUP BY commodity
+) ORDER BY total_pnl, commodity
+"""
+
+TOP_CONTRACTS_SQL = f"""
+SELECT contract_id, commodity, notional_usd, mark_to_market_usd, unrealized_pnl_usd, margin_required_usd,
+       margin_call_triggered, exposure_contribution_pct
+FROM ({CONTRACT_MARGINS_SQL}) m ORDER BY notional_usd DESC, contract_id LIMIT 10
+"""
+
+COUNTERPARTY_MARGIN_CALLS_SQL = f"""
+WITH m AS ({CONTRACT_MARGINS_SQL}), c AS ({CLEAN_CONTRACTS_SQL})
+SELECT min(c.counterparty) AS counterparty, count(*) AS contracts,
+       count(*) FILTER (WHERE m.margin_call_triggered) AS margin_calls,
+       coalesce(CAST(sum(CAST(m.unrealized_pnl_usd AS DECIMAL(38, 2))) FILTER (WHERE m.margin_call_triggered) AS DOUBLE), 0.0)
+         AS call_pnl_usd,
+       CAST(sum(CAST(m.margin_required_usd AS DECIMAL(38, 2))) AS DOUBLE) AS margin_required_usd
+FROM m JOIN c USING (contract_id)
+GROUP BY lower(c.counterparty)
+"""
+
+NORMALIZE_FX_SQL = f"""
+WITH c AS ({CLEAN_CONTRACTS_SQL}), f AS ({CLEAN_FX_RATES_SQL})
+SELECT c.contract_id, c.currency, c.contract_date,
+       CASE WHEN c.currency <> 'USD' THEN f.price_date END AS rate_date,
+       CASE WHEN c.currency = 'USD' THEN 1.0 ELSE f.rate_to_usd END AS rate_to_usd
+FROM c ASOF LEFT JOIN f ON c.currency = f.currency AND c.contract_date >= f.price_date
+"""
+
+RETURN_COVARIANCE_SQL = f"""
+WITH w AS ({_WEIGHTS}),
+     pr AS ({PORTFOLIO_RETURNS_SQL}),
+     r AS (SELECT commodity, price_date, daily_return FROM ({DAILY_RETURNS_SQL}) x),
+     obs AS (SELECT w.portfolio_id, w.commodity, pr.price_date, r.daily_return
+             FROM w JOIN pr ON pr.portfolio_id = w.portfolio_id
+             JOIN r ON r.commodity = w.commodity AND r.price_date = pr.price_date),
+     n AS (SELECT portfolio_id, count(*) AS n_obs FROM pr GROUP BY portfolio_id)
+SELECT a.portfolio_id, a.commodity AS commodity_a, b.commodity AS commodity_b,
+       CASE WHEN any_value(coalesce(n.n_obs, 0)) >= 2 THEN covar_samp(oa.daily_return, ob.daily_return) END AS covariance,
+       avg(oa.daily_return) AS mean_a, any_value(coalesce(n.n_obs, 0)) AS n_obs
+FROM w a JOIN w b ON a.portfolio_id = b.portfolio_id
+LEFT JOIN n ON n.portfolio_id = a.portfolio_id
+LEFT JOIN obs oa ON oa.portfolio_id = a.portfolio_id AND oa.commodity = a.commodity
+LEFT JOIN obs ob ON ob.portfolio_id = a.portfolio_id AND ob.commodity = b.commodity AND ob.price_date = oa.price_date
+GROUP BY a.portfolio_id, a.commodity, b.commodity
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "clean_prices": CLEAN_PRICES_SQL,
+    "clean_fx_rates": CLEAN_FX_RATES_SQL,
+    "clean_contracts": CLEAN_CONTRACTS_SQL,
+    "enrich_contracts": ENRICH_CONTRACTS_SQL,
+    "daily_returns": DAILY_RETURNS_SQL,
+    "rolling_volatility": ROLLING_VOLATILITY_SQL,
+    "commodity_var": COMMODITY_VAR_SQL,
+    "contracts_by_worst_case": CONTRACTS_BY_WORST_CASE_SQL,
+    "var_by_commodity": VAR_BY_COMMODITY_SQL,
+    "book_by_commodity": BOOK_BY_COMMODITY_SQL,
+    "commodity_volatility": COMMODITY_VOLATILITY_SQL,
+    "max_drawdown": MAX_DRAWDOWN_SQL,
+    "volatility_summary": VOLATILITY_SUMMARY_SQL,
+    "market_snapshot": MARKET_SNAPSHOT_SQL,
+    "fx_summary": FX_SUMMARY_SQL,
+    "portfolio_returns": PORTFOLIO_RETURNS_SQL,
+    "parametric_var": PARAMETRIC_VAR_SQL,
+    "historical_var": HISTORICAL_VAR_SQL,
+    "contract_margins": CONTRACT_MARGINS_SQL,
+    "margin_summary": MARGIN_SUMMARY_SQL,
+    "pnl_by_commodity": PNL_BY_COMMODITY_SQL,
+    "top_contracts": TOP_CONTRACTS_SQL,
+    "counterparty_margin_calls": COUNTERPARTY_MARGIN_CALLS_SQL,
+    "normalize_fx": NORMALIZE_FX_SQL,
+    "return_covariance": RETURN_COVARIANCE_SQL,
+}
