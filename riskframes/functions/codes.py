@@ -49,11 +49,12 @@ def commodity_code(col: Column | str) -> Column:
     code or the full name.
     """
     key = F.lower(strip_ws(col))
-    expr = None
+    pairs = []
     for code, name in zip(COMMODITY_CODES, COMMODITY_NAMES):
-        cond = key.isin(code.lower(), name.lower())
-        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
-    return expr.otherwise(F.lit(None).cast("string"))
+        for label in dict.fromkeys([code.lower(), name.lower()]):
+            pairs += [F.lit(label), F.lit(code)]
+    # One normalisation and one lookup in a literal map per row.
+    return F.create_map(*pairs)[key]
 
 
 def currency_code(col: Column | str) -> Column:

@@ -174,10 +174,14 @@ def latest_weights(weights: DataFrame) -> DataFrame:
     hash-partitioned by ``portfolio_id`` (the de-duplication shuffle), which
     every later per-portfolio step reuses without another exchange.
     """
+    # The weights table is small but every weight row fans out into one row per
+    # trading day downstream, so partitions are sized for that output: an explicit
+    # count is never coalesced by AQE on the strength of the small input.
+    parts = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     usable = (
         weights.select("portfolio_id", commodity_code("commodity").alias("commodity"), "weight", "updated_at")
         .filter(F.col("commodity").isNotNull() & F.col("weight").isNotNull())
-        .repartition("portfolio_id")
+        .repartition(parts, "portfolio_id")
     )
     order = [F.col("updated_at"), F.col("weight")]
     return first_per_key(usable, ["portfolio_id", "commodity"], order, ["portfolio_id", "commodity", "weight"], pick=F.max)

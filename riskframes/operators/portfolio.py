@@ -1,10 +1,10 @@
 """Portfolio return panels: weighted returns on each portfolio's complete dates.
 
-Plan shape: usable weights are shuffled once by ``portfolio_id``; the clean
-return series (commodity domain × calendar, a bounded table) is broadcast to
-them; the per-(portfolio, date) aggregate and every later per-portfolio
-window or aggregate reuse that hash partitioning, so the portfolio side of
-the plan has a single exchange no matter how many steps follow.
+Plan shape: usable weights are shuffled once by ``portfolio_id``; the table
+of complete dates per commodity set (63 sets × calendar, a bounded table) is
+broadcast to them; every later per-portfolio window or aggregate reuses that
+hash partitioning, so the portfolio side of the plan has a single exchange
+no matter how many steps follow.
 """
 
 from __future__ import annotations
@@ -19,40 +19,80 @@ def _ret_col(code: str) -> str:
     return f"r_{code}"
 
 
-def _weight_col(code: str) -> str:
-    return f"w_{code}"
+def _bit(code: str) -> int:
+    return 1 << COMMODITY_CODES.index(code)
 
 
-def weights_with_counts(weights: DataFrame) -> DataFrame:
-    """Usable weights plus ``n_assets``, the number of weighted commodities of the portfolio."""
-    per_portfolio = Window.partitionBy("portfolio_id")
-    return weights.withColumn("n_assets", F.count(F.lit(1)).over(per_portfolio).cast("int"))
+ALL_SETS = list(range(1, 1 << len(COMMODITY_CODES)))
+
+
+def complete_dates_by_set(returns: DataFrame) -> DataFrame:
+    """``(_sig, price_date, r_<code>...)``: for every non-empty commodity set
+    (a bitmask over the code domain) each date on which all of its members have
+    a return, with that date's returns.
+
+    Completeness depends only on which commodities a portfolio holds, never on
+    its weights, so this table is computed once for all portfolios. It is
+    bounded by 63 sets times the calendar, whatever the number of portfolios.
+    """
+    rets = returns.filter(F.col("daily_return").isNotNull())
+    wide = rets.groupBy("price_date").agg(
+        *[F.max(F.when(F.col("commodity") == F.lit(c), F.col("daily_return"))).alias(_ret_col(c)) for c in COMMODITY_CODES]
+    )
+    mask = sum((F.when(F.col(_ret_col(c)).isNotNull(), F.lit(_bit(c))).otherwise(F.lit(0)) for c in COMMODITY_CODES), F.lit(0))
+    subsets = F.array(*[F.lit(x) for x in ALL_SETS])
+    return wide.withColumn("_mask", mask).select(
+        F.explode(F.filter(subsets, lambda sub: F.col("_mask").bitwiseAND(sub) == sub)).alias("_sig"),
+        "price_date",
+        *[_ret_col(c) for c in COMMODITY_CODES],
+    )
+
+
+def wide_weights(weights: DataFrame) -> DataFrame:
+    """One row per portfolio: ``w_<code>`` per commodity (NULL if not held),
+    ``n_assets`` and ``_sig``, the bitmask of held commodities.
+
+    Grouping by ``portfolio_id`` reuses the weights' hash partitioning, so
+    this step adds no exchange.
+    """
+    w = weights.groupBy("portfolio_id").agg(
+        *[F.max(F.when(F.col("commodity") == F.lit(c), F.col("weight"))).alias(f"w_{c}") for c in COMMODITY_CODES],
+        F.count(F.lit(1)).cast("int").alias("n_assets"),
+    )
+    sig = sum((F.when(F.col(f"w_{c}").isNotNull(), F.lit(_bit(c))).otherwise(F.lit(0)) for c in COMMODITY_CODES), F.lit(0))
+    return w.withColumn("_sig", sig)
 
 
 def return_panel(weights: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per portfolio and complete date.
 
     Columns: ``portfolio_id, price_date, portfolio_return, n_assets`` and, for
-    each commodity code, its return (``r_<code>``) and weight (``w_<code>``),
-    NULL where the portfolio does not hold it. A date is complete when every
-    weighted commodity has a non-null return that day; other dates are left
-    out, never filled with zero.
+    each commodity code, its return (``r_<code>``), NULL where the portfolio
+    does not hold it. A date is complete when every weighted commodity has a
+    non-null return that day; other dates are left out, never filled with zero.
+
+    Plan: each portfolio's weights become one wide row (no exchange beyond the
+    weights' own), and an equi-join on the held-commodity bitmask to the
+    broadcast ``complete_dates_by_set`` table emits exactly the portfolio's
+    complete dates. The weighted sum is a row expression in a fixed
+    commodity order; nothing is aggregated after the join.
     """
-    weighted = weights_with_counts(weights)
-    rets = returns.filter(F.col("daily_return").isNotNull()).select("commodity", "price_date", "daily_return")
-    # The return series is one row per commodity and day: bounded by the code domain and the calendar.
-    joined = weighted.join(F.broadcast(rets), on="commodity", how="inner")
-    aggs = [
-        F.sum(F.col("weight") * F.col("daily_return")).alias("portfolio_return"),
-        F.count(F.lit(1)).alias("_present"),
-        F.first("n_assets").alias("n_assets"),
-    ]
-    for code in COMMODITY_CODES:
-        is_code = F.col("commodity") == F.lit(code)
-        aggs.append(F.max(F.when(is_code, F.col("daily_return"))).alias(_ret_col(code)))
-        aggs.append(F.max(F.when(is_code, F.col("weight"))).alias(_weight_col(code)))
-    panel = joined.groupBy("portfolio_id", "price_date").agg(*aggs)
-    return panel.filter(F.col("_present") == F.col("n_assets")).drop("_present")
+    ww = wide_weights(weights)
+    # Bounded by 63 commodity sets times the calendar.
+    dates = F.broadcast(complete_dates_by_set(returns))
+    joined = ww.join(dates, on="_sig", how="inner")
+    # On a complete date every held commodity has a return; unheld ones add an exact 0.0.
+    total = None
+    for c in COMMODITY_CODES:
+        term = F.coalesce(F.col(f"w_{c}") * F.col(_ret_col(c)), F.lit(0.0))
+        total = term if total is None else total + term
+    return joined.select(
+        "portfolio_id",
+        "price_date",
+        total.alias("portfolio_return"),
+        "n_assets",
+        *[F.when(F.col(f"w_{c}").isNotNull(), F.col(_ret_col(c))).alias(_ret_col(c)) for c in COMMODITY_CODES],
+    )
 
 
 def portfolio_returns(panel: DataFrame) -> DataFrame:

@@ -342,24 +342,51 @@ def trailing_parametric(
 ) -> DataFrame:
     """Parametric VaR on every complete date from exactly the last ``window`` returns.
 
-    Sliding row-frame ``avg``/``stddev_samp`` windows inside each portfolio's
-    partition; dates without a full window get no row.
+    Rolling moments come from running sums, so each portfolio's series is
+    scanned once (O(n)) instead of re-aggregating every frame (O(n·window)).
+    Returns are first centred on the portfolio's own mean, which keeps the
+    difference of running sums of squares free of cancellation. Dates
+    without a full window get no row.
     """
-    frame = Window.partitionBy("portfolio_id").orderBy("price_date").rowsBetween(-(window - 1), 0)
+    ordered = Window.partitionBy("portfolio_id").orderBy("price_date")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("portfolio_id")
     r = F.col("portfolio_return")
-    rolled = panel.select(
+    centred = panel.select(
+        "portfolio_id", "price_date", r.alias("_r"), F.avg(r).over(whole).alias("_c")
+    ).withColumn("_x", F.col("_r") - F.col("_c"))
+    sums = centred.select(
+        "portfolio_id",
+        "price_date",
+        "_c",
+        F.row_number().over(ordered).alias("_i"),
+        F.sum("_x").over(running).alias("_s1"),
+        F.sum(F.col("_x") * F.col("_x")).over(running).alias("_s2"),
+    )
+    n = float(window)
+    framed = sums.select(
+        "portfolio_id",
+        "price_date",
+        "_c",
+        "_i",
+        (F.col("_s1") - F.coalesce(F.lag("_s1", window).over(ordered), F.lit(0.0))).alias("_w1"),
+        (F.col("_s2") - F.coalesce(F.lag("_s2", window).over(ordered), F.lit(0.0))).alias("_w2"),
+    ).filter(F.col("_i") >= window)
+    mean = F.col("_w1") / F.lit(n) + F.col("_c")
+    var_ = (F.col("_w2") - F.col("_w1") * F.col("_w1") / F.lit(n)) / F.lit(n - 1.0)
+    rolled = framed.select(
         "portfolio_id",
         F.col("price_date").alias("calculation_date"),
-        F.count(r).over(frame).alias("n_obs"),
-        F.avg(r).over(frame).alias("_mean"),
-        F.stddev_samp(r).over(frame).alias("_sd"),
-    ).filter(F.col("n_obs") == window)
+        F.lit(window).cast("bigint").alias("n_obs"),
+        mean.alias("_mean"),
+        F.sqrt(F.greatest(var_, F.lit(0.0))).alias("_sd"),
+    )
     meas = parametric_measures(F.col("n_obs"), F.col("_mean"), F.col("_sd"), confidence, horizon, value)
     return rolled.select(
         "portfolio_id",
         "calculation_date",
         F.lit(PARAMETRIC).alias("method"),
-        F.col("n_obs").cast("bigint").alias("n_obs"),
+        "n_obs",
         meas["var_usd"].alias("var_usd"),
         meas["var_pct"].alias("var_pct"),
         meas["cvar_usd"].alias("cvar_usd"),

@@ -8,6 +8,9 @@ computed after it.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,9 +196,23 @@ def component_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return var.component_var(ctx.weights, ctx.panel, p.confidence, p.horizon, p.portfolio_value)
 
 
-def _historical(ctx: RiskContext) -> DataFrame:
+@contextmanager
+def _persisted(*frames: DataFrame):
+    """Keep frames that one write reads several times in memory (spilling to disk)
+    for the duration of that write. Cached blocks lost with an executor are
+    recomputed from lineage, and the frames keep their partitioning."""
+    for f in frames:
+        f.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frames
+    finally:
+        for f in frames:
+            f.unpersist()
+
+
+def _historical(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
     p = ctx.params
-    hz = portfolio.horizon_returns(ctx.panel, p.horizon)
+    hz = portfolio.horizon_returns(ctx.panel if panel is None else panel, p.horizon)
     return var.historical_var(ctx.weights, hz, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
 
 
@@ -203,11 +220,12 @@ def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return _historical(_ctx(spark, data_dir))
 
 
-def _var_results(ctx: RiskContext) -> DataFrame:
+def _var_results(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
     p = ctx.params
-    param = var.parametric_var(ctx.weights, ctx.panel, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
-    comps = var.component_var(ctx.weights, ctx.panel, p.confidence, p.horizon, p.portfolio_value)
-    return var.var_results(param, _historical(ctx), comps)
+    panel = ctx.panel if panel is None else panel
+    param = var.parametric_var(ctx.weights, panel, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
+    comps = var.component_var(ctx.weights, panel, p.confidence, p.horizon, p.portfolio_value)
+    return var.var_results(param, _historical(ctx, panel), comps)
 
 
 def portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,18 +242,23 @@ def var_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return var.var_summary(_var_results(_ctx(spark, data_dir)))
 
 
-def _trailing(ctx: RiskContext) -> DataFrame:
+def _trailing(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
     p = ctx.params
-    hz = portfolio.horizon_returns(ctx.panel, p.horizon)
-    return var.trailing_var(
-        ctx.panel, hz, p.parametric_window, p.historical_window, p.confidence, p.horizon, p.portfolio_value
-    )
+    panel = ctx.panel if panel is None else panel
+    hz = portfolio.horizon_returns(panel, p.horizon)
+    return var.trailing_var(panel, hz, p.parametric_window, p.historical_window, p.confidence, p.horizon, p.portfolio_value)
 
 
 def trailing_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing-window VaR on every date, appended to the history by calculation date."""
     ctx = _ctx(spark, data_dir)
-    return ctx.lake.write(_trailing(ctx), "gold/var_history", partition_by=["calculation_date"]).select(
+    # The range partitioning of the write samples its input first; persisting the
+    # computed rows keeps that sample from recomputing the windows.
+    with _persisted(_trailing(ctx)) as (rows,):
+        history = ctx.lake.write(
+            rows, "gold/var_history", partition_by=["calculation_date"], cluster_by=["portfolio_id", "method"]
+        )
+    return history.select(
         *var.TRAILING_COLUMNS
     )
 
@@ -248,8 +271,9 @@ def var_breach_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     p = ctx.params
-    rows = var.trailing_parametric(ctx.panel, p.parametric_window, p.confidence, 1, p.portfolio_value)
-    return var.var_backtest(rows, ctx.panel, p.confidence, p.portfolio_value)
+    panel = ctx.panel
+    rows = var.trailing_parametric(panel, p.parametric_window, p.confidence, 1, p.portfolio_value)
+    return var.var_backtest(rows, panel, p.confidence, p.portfolio_value)
 
 
 def approx_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +309,7 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     p = ctx.params
     hist = margin.margin_history(ctx.book, ctx.prices, ctx.fx_rates, p.history_first, p.history_last)
-    ctx.lake.write(hist, "gold/margin_impacts", partition_by=["calculation_date"])
+    ctx.lake.write(hist, "gold/margin_impacts", partition_by=["calculation_date"], cluster_by=["contract_id"])
     stored = ctx.lake.read("gold/margin_impacts")
     dates = margin.month_ends(p.history_first, p.history_last)
     return stored.filter(F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])

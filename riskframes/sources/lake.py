@@ -22,14 +22,29 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        mode: str = "overwrite",
+        partition_by: list[str] | None = None,
+        cluster_by: list[str] | None = None,
+    ) -> DataFrame:
         """Write ``df`` as table ``name`` and return a scan of what was written.
 
         ``mode="overwrite"`` replaces the table; ``"append"`` adds rows. With
         ``partition_by`` an overwrite replaces only the partitions present in
         ``df``. Returning the scan cuts the lineage, so later stages read the
         stored table instead of recomputing it.
+
+        With ``cluster_by``, rows are first range-partitioned on the partition
+        columns followed by ``cluster_by``: each task then writes a contiguous
+        run of partitions (a few files per partition instead of one per task
+        and partition), and a large partition still spreads over several tasks.
         """
+        if partition_by and cluster_by:
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(parts, *partition_by, *cluster_by)
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
