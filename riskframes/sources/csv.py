@@ -20,8 +20,6 @@ _COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": TIMESTAMP_FORMAT,
     "multiLine": "true",
@@ -35,6 +33,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite")
         .options(**_COMMON)
         .option("quoteAll", "false")
+        .option("nullValue", "")
+        .option("emptyValue", '""')
         .option("escapeQuotes", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -52,8 +52,11 @@ def read_contracts_csv(
     ``rejects`` holds the raw text of every malformed line, so none is lost
     silently.
     """
+    # The parser yields NULL for an unquoted empty field by itself; a NUL sentinel as
+    # ``nullValue`` keeps a quoted empty field as the empty string instead of NULL.
     reader = (
         spark.read.options(**_COMMON)
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false")
