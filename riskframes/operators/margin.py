@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframes.functions.codes import COMMODITY_CODES, CURRENCIES, schedule_rates
@@ -231,19 +231,28 @@ def margin_history(book: DataFrame, prices: DataFrame, fx_rates: DataFrame, firs
 # --------------------------------------------------------------------------- reports on impacts
 
 
-def _latest(impacts: DataFrame) -> DataFrame:
+def _latest(impacts: DataFrame, calculation_date: date | None = None) -> DataFrame:
+    """Rows at the latest calculation date.
+
+    A caller that knows the date (impacts computed for one as-of date) passes
+    it, which becomes a plain filter that prunes stored date partitions;
+    otherwise the maximum is found first with a one-row aggregate that is
+    broadcast into a semi join.
+    """
+    if calculation_date is not None:
+        return impacts.filter(F.col("calculation_date") == F.lit(calculation_date))
     latest = impacts.agg(F.max("calculation_date").alias("calculation_date"))
     return impacts.join(F.broadcast(latest), on="calculation_date", how="left_semi")
 
 
-def top_contracts(impacts: DataFrame, k: int = 10) -> DataFrame:
+def top_contracts(impacts: DataFrame, k: int = 10, calculation_date: date | None = None) -> DataFrame:
     """The ``k`` largest contracts by notional at the latest calculation date.
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by a
     single merge of k rows per task (``TakeOrderedAndProject``).
     """
     return (
-        _latest(impacts)
+        _latest(impacts, calculation_date)
         .orderBy(F.col("notional_usd").desc(), "contract_id")
         .limit(k)
         .select(
@@ -259,14 +268,16 @@ def top_contracts(impacts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def margin_call_alerts(impacts: DataFrame, book: DataFrame | None = None) -> DataFrame:
+def margin_call_alerts(
+    impacts: DataFrame, book: DataFrame | None = None, calculation_date: date | None = None
+) -> DataFrame:
     """Triggered margin calls at the latest date with counterparty and maturity, worst P&L first.
 
     When ``impacts`` already carries ``counterparty`` and ``maturity_date``
     (kept through from the book) no join is needed; otherwise the book is
     left-joined on ``contract_id``.
     """
-    calls = _latest(impacts).filter(F.col("margin_call_triggered"))
+    calls = _latest(impacts, calculation_date).filter(F.col("margin_call_triggered"))
     if not {"counterparty", "maturity_date"} <= set(calls.columns):
         if book is None:
             raise ValueError("pass the contract book to look up counterparty and maturity")
@@ -285,9 +296,9 @@ def margin_call_alerts(impacts: DataFrame, book: DataFrame | None = None) -> Dat
     ).orderBy("unrealized_pnl_usd", "contract_id")
 
 
-def pnl_by_commodity(impacts: DataFrame) -> DataFrame:
+def pnl_by_commodity(impacts: DataFrame, calculation_date: date | None = None) -> DataFrame:
     """Notional, mark-to-market and P&L totals per commodity at the latest date, worst P&L first."""
-    out = _latest(impacts).groupBy("commodity").agg(
+    out = _latest(impacts, calculation_date).groupBy("commodity").agg(
         money_sum("notional_usd").alias("total_notional"),
         money_sum("mark_to_market_usd").alias("total_mtm"),
         money_sum("unrealized_pnl_usd").alias("total_pnl"),
@@ -300,8 +311,3 @@ def pnl_by_commodity(impacts: DataFrame) -> DataFrame:
     return out.select(
         "commodity", "total_notional", "total_mtm", "total_pnl", pct.alias("pnl_pct"), "contract_count"
     ).orderBy("total_pnl", "commodity")
-
-
-def build_session_snapshot(spark: SparkSession, rows: list[tuple[str, str, float]]) -> DataFrame:
-    """A hand-made snapshot ``(kind, code, value)``, e.g. for what-if runs."""
-    return spark.createDataFrame(rows, "kind string, code string, value double")

@@ -301,15 +301,18 @@ def var_results(parametric: DataFrame, historical: DataFrame, components: DataFr
     return p.select(*VAR_RESULT_COLUMNS).unionByName(h.select(*VAR_RESULT_COLUMNS))
 
 
-def latest_snapshot(df: DataFrame, date_col: str = "calculation_date") -> DataFrame:
-    """Rows at the table-wide latest ``date_col`` (a one-row broadcast semi join)."""
+def latest_snapshot(df: DataFrame, date_col: str = "calculation_date", known: date | None = None) -> DataFrame:
+    """Rows at the table-wide latest ``date_col`` (a one-row broadcast semi join),
+    or at ``known`` when the caller already knows the latest date."""
+    if known is not None:
+        return df.filter(F.col(date_col) == F.lit(known))
     latest = df.agg(F.max(date_col).alias(date_col))
     return df.join(F.broadcast(latest), on=date_col, how="left_semi")
 
 
-def var_summary(results: DataFrame) -> DataFrame:
+def var_summary(results: DataFrame, calculation_date: date | None = None) -> DataFrame:
     """Latest VaR results, one line per portfolio and method."""
-    return latest_snapshot(results).select(
+    return latest_snapshot(results, known=calculation_date).select(
         "portfolio_id",
         "method",
         "confidence_level",

@@ -239,7 +239,8 @@ def portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def var_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return var.var_summary(_var_results(_ctx(spark, data_dir)))
+    ctx = _ctx(spark, data_dir)
+    return var.var_summary(_var_results(ctx), calculation_date=ctx.params.calculation_date)
 
 
 def _trailing(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
@@ -317,15 +318,18 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return margin.top_contracts(_impacts(ctx), ctx.params.top_k)
+    return margin.top_contracts(_impacts(ctx), ctx.params.top_k, calculation_date=ctx.params.as_of)
 
 
 def margin_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return margin.margin_call_alerts(_impacts(_ctx(spark, data_dir), keep=["counterparty", "maturity_date"]))
+    ctx = _ctx(spark, data_dir)
+    impacts = _impacts(ctx, keep=["counterparty", "maturity_date"])
+    return margin.margin_call_alerts(impacts, calculation_date=ctx.params.as_of)
 
 
 def pnl_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return margin.pnl_by_commodity(_impacts(_ctx(spark, data_dir)))
+    ctx = _ctx(spark, data_dir)
+    return margin.pnl_by_commodity(_impacts(ctx), calculation_date=ctx.params.as_of)
 
 
 def exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
