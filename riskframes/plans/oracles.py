@@ -360,6 +360,196 @@ LEFT JOIN obs ob ON ob.portfolio_id = a.portfolio_id AND ob.commodity = b.commod
 GROUP BY a.portfolio_id, a.commodity, b.commodity
 """
 
+def _errors(*checks: tuple[str, str]) -> str:
+    items = ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for cond, code in checks)
+    return f"list_filter([{items}], lambda e: e IS NOT NULL)"
+
+
+_PRICE_ERRORS = _errors(
+    ("commodity IS NULL", "missing_commodity"),
+    (f"commodity IS NOT NULL AND {_code('commodity')} IS NULL", "unknown_commodity"),
+    ("price_date IS NULL", "missing_date"),
+    (f"price_date IS NOT NULL AND {_date('price_date')} IS NULL", "invalid_date"),
+    ("price_usd IS NULL", "missing_price"),
+    (f"price_usd IS NOT NULL AND NOT {_positive('price_usd')}", "non_positive_price"),
+)
+
+# Every raw quote with its code, parsed date, defaults and ordered error list.
+VALIDATE_PRICES_SQL = f"""
+SELECT price_id, {_code('commodity')} AS commodity, {_date('price_date')} AS price_date, price_usd,
+       coalesce(unit, 'USD/t') AS unit, coalesce(source, 'LME') AS source, ingestion_ts,
+       {_PRICE_ERRORS} AS errors, len({_PRICE_ERRORS}) = 0 AS is_valid
+FROM commodity_quotes
+"""
+
+_CONTRACT_ERRORS = _errors(
+    ("contract_type IS NULL OR contract_type NOT IN ('physical', 'forward', 'future', 'swap', 'option')", "unknown_contract_type"),
+    ("commodity IS NULL", "unknown_commodity"),
+    (f"NOT {_positive('notional_volume_tonnes')}", "non_positive_volume"),
+    ("contract_date IS NULL", "missing_contract_date"),
+    ("maturity_date IS NULL", "missing_maturity_date"),
+    ("counterparty IS NULL OR counterparty = ''", "missing_counterparty"),
+    (f"currency NOT IN {CURRENCY_LIST}", "unknown_currency"),
+)
+
+# Every raw contract, normalised, with its ordered error list.
+VALIDATE_CONTRACTS_SQL = f"""
+SELECT *, {_CONTRACT_ERRORS} AS errors, len({_CONTRACT_ERRORS}) = 0 AS is_valid
+FROM ({_CONTRACTS_NORMALISED}) n
+"""
+
+# Rejected raw rows by table, error and (defaulted) source.
+QUARANTINE_SUMMARY_SQL = f"""
+WITH p AS (SELECT source, unnest(errors) AS error FROM ({VALIDATE_PRICES_SQL}) v),
+     pt AS (SELECT coalesce(source, 'LME') AS source, count(*) AS total_rows FROM commodity_quotes GROUP BY 1),
+     c AS (SELECT unnest(errors) AS error FROM ({VALIDATE_CONTRACTS_SQL}) v)
+SELECT 'commodity_quotes' AS table_name, p.error, p.source, count(*) AS rejected_rows, any_value(pt.total_rows) AS total_rows
+FROM p JOIN pt ON p.source = pt.source GROUP BY p.error, p.source
+UNION ALL
+SELECT 'contracts', error, CAST(NULL AS VARCHAR), count(*), (SELECT count(*) FROM contracts) FROM c GROUP BY error
+"""
+
+# Per price date: commodities with a clean price and the codes missing, in code order.
+SERIES_COMPLETENESS_SQL = f"""
+SELECT price_date, CAST(len(present) AS INTEGER) AS n_commodities,
+       list_filter(['Ni', 'Co', 'Li', 'MHP', 'Cu', 'Fe'], lambda c: NOT list_contains(present, c)) AS missing,
+       len(present) = 6 AS is_complete
+FROM (SELECT price_date, list(DISTINCT commodity) AS present FROM ({CLEAN_PRICES_SQL}) p GROUP BY price_date)
+"""
+
+# Five-day overlapping sums of portfolio returns, full windows only.
+HORIZON_RETURNS_SQL = f"""
+SELECT portfolio_id, price_date, horizon_return FROM (
+  SELECT portfolio_id, price_date,
+         sum(portfolio_return) OVER (PARTITION BY portfolio_id ORDER BY price_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+           AS horizon_return,
+         row_number() OVER (PARTITION BY portfolio_id ORDER BY price_date) AS i
+  FROM ({PORTFOLIO_RETURNS_SQL}) p
+) WHERE i >= 5
+"""
+
+# Each weighted commodity's contribution to parametric VaR, raw and Euler.
+COMPONENT_VAR_SQL = f"""
+WITH w AS ({_WEIGHTS}),
+     pr AS ({PORTFOLIO_RETURNS_SQL}),
+     r AS (SELECT commodity, price_date, daily_return FROM ({DAILY_RETURNS_SQL}) x),
+     obs AS (SELECT w.portfolio_id, w.commodity, r.daily_return, pr.portfolio_return
+             FROM w JOIN pr ON pr.portfolio_id = w.portfolio_id
+             JOIN r ON r.commodity = w.commodity AND r.price_date = pr.price_date),
+     m AS (SELECT portfolio_id, count(*) AS n_obs, stddev_samp(portfolio_return) AS s FROM pr GROUP BY portfolio_id),
+     c AS (SELECT portfolio_id, commodity, covar_samp(daily_return, portfolio_return) AS cov FROM obs GROUP BY ALL)
+SELECT w.portfolio_id, w.commodity, w.weight, coalesce(m.n_obs, 0) AS n_obs,
+       CASE WHEN m.n_obs >= 2 THEN {_r(f'{_Z99} * c.cov * 1.0 * w.weight * 1000000.0', 2)} END AS component_var_usd,
+       CASE WHEN m.n_obs >= 2 AND m.s <> 0 THEN {_r(f'{_Z99} * c.cov * 1.0 * w.weight * 1000000.0 / m.s', 2)} END
+         AS euler_var_usd
+FROM w LEFT JOIN m USING (portfolio_id) LEFT JOIN c USING (portfolio_id, commodity)
+"""
+
+_MARGINED = f"""
+SELECT m.*, c.currency, c.counterparty FROM ({CONTRACT_MARGINS_SQL}) m JOIN ({CLEAN_CONTRACTS_SQL}) c USING (contract_id)
+"""
+
+_MONEY = "CAST(sum(CAST({0} AS DECIMAL(38, 2))) AS DOUBLE)"
+
+# Notional and P&L rolled up by commodity, currency and counterparty.
+EXPOSURE_SUMMARY_SQL = f"""
+SELECT CAST(CASE GROUPING(commodity, currency, cp) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER)
+         AS grouping_level,
+       commodity, currency, CASE WHEN GROUPING(commodity, currency, cp) = 0 THEN min(counterparty) END AS counterparty,
+       count(*) AS contracts, {_MONEY.format('notional_usd')} AS notional_usd,
+       {_MONEY.format('unrealized_pnl_usd')} AS unrealized_pnl_usd
+FROM (SELECT *, lower(counterparty) AS cp FROM ({_MARGINED}) x)
+GROUP BY ROLLUP (commodity, currency, cp)
+"""
+
+# Five largest counterparties per commodity by margined notional, with shares.
+COUNTERPARTY_EXPOSURE_SQL = f"""
+WITH g AS (
+  SELECT commodity, lower(counterparty) AS cp, min(counterparty) AS counterparty, count(*) AS contracts,
+         {_MONEY.format('notional_usd')} AS notional_usd
+  FROM ({_MARGINED}) x GROUP BY commodity, lower(counterparty)
+), t AS (SELECT commodity, {_MONEY.format('notional_usd')} AS total FROM ({CONTRACT_MARGINS_SQL}) m GROUP BY commodity),
+r AS (SELECT g.*, row_number() OVER (PARTITION BY commodity ORDER BY notional_usd DESC, counterparty) AS rank FROM g)
+SELECT r.commodity, CAST(r.rank AS INTEGER) AS rank, r.counterparty, r.contracts, r.notional_usd,
+       CASE WHEN t.total <> 0 THEN {_r('r.notional_usd / t.total * 100.0', 2)} END AS share_pct
+FROM r JOIN t USING (commodity) WHERE r.rank <= 5
+"""
+
+# Triggered margin calls with counterparty and maturity, worst P&L first.
+MARGIN_CALL_ALERTS_SQL = f"""
+SELECT m.contract_id, m.commodity, m.notional_usd, m.unrealized_pnl_usd, m.margin_required_usd, m.margin_buffer_usd,
+       m.exposure_contribution_pct, m.calculation_date, c.counterparty, c.maturity_date
+FROM ({CONTRACT_MARGINS_SQL}) m LEFT JOIN ({CLEAN_CONTRACTS_SQL}) c USING (contract_id)
+WHERE m.margin_call_triggered
+ORDER BY m.unrealized_pnl_usd, m.contract_id
+"""
+
+# Latest VaR results, one line per portfolio and method.
+VAR_SUMMARY_SQL = f"""
+SELECT portfolio_id, method, confidence_level, time_horizon_days, var_usd, cvar_usd, portfolio_value_usd, var_pct,
+       calculation_date
+FROM (SELECT * EXCLUDE (expected_shortfall_usd) FROM ({PARAMETRIC_VAR_SQL}) p UNION ALL BY NAME SELECT * FROM ({HISTORICAL_VAR_SQL}) h)
+ORDER BY portfolio_id, method
+"""
+
+# Weekday FX grid from each currency's first clean date, last known rate carried.
+FX_DAILY_FILL_SQL = f"""
+WITH f AS (SELECT * FROM ({CLEAN_FX_RATES_SQL}) x WHERE price_date <= DATE '2026-12-31'),
+g AS (
+  SELECT currency, CAST(d AS DATE) AS price_date
+  FROM (SELECT currency, min(price_date) AS first FROM f GROUP BY currency),
+       LATERAL (SELECT unnest(generate_series(first, DATE '2026-12-31', INTERVAL 1 DAY)) AS d)
+  WHERE dayofweek(CAST(d AS DATE)) NOT IN (0, 6)
+)
+SELECT g.currency, g.price_date, f.price_date AS rate_date, f.rate_to_usd, f.price_date <> g.price_date AS is_filled
+FROM g ASOF LEFT JOIN f ON g.currency = f.currency AND g.price_date >= f.price_date
+"""
+
+# Trailing-252 risk statistics per commodity with population moments.
+RISK_METRICS_SQL = f"""
+WITH r AS (
+  SELECT * FROM (
+    SELECT commodity, price_date, price_usd, daily_return,
+           row_number() OVER (PARTITION BY commodity ORDER BY price_date DESC) AS rn
+    FROM ({DAILY_RETURNS_SQL}) x WHERE price_date <= DATE '2026-12-31' AND daily_return IS NOT NULL
+  ) WHERE rn <= 252
+), dd AS (
+  SELECT commodity, (max(price_usd) OVER w - price_usd) / max(price_usd) OVER w AS dd
+  FROM r WINDOW w AS (PARTITION BY commodity ORDER BY price_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), mo AS (
+  SELECT commodity, count(*) AS n, avg(daily_return) AS mean, stddev_samp(daily_return) AS sd FROM r GROUP BY commodity
+), c AS (
+  SELECT r.commodity, avg(power(daily_return - mo.mean, 2)) AS m2, avg(power(daily_return - mo.mean, 3)) AS m3,
+         avg(power(daily_return - mo.mean, 4)) AS m4
+  FROM r JOIN mo USING (commodity) GROUP BY r.commodity
+)
+SELECT mo.commodity, DATE '2026-12-31' AS calculation_date, 252 AS window_days, mo.n AS n_obs,
+       100.0 * sqrt(252) * mo.sd AS daily_volatility, mo.mean AS mean_return,
+       CASE WHEN c.m2 <> 0 THEN c.m3 / power(c.m2, 1.5) END AS skewness,
+       CASE WHEN c.m2 <> 0 THEN c.m4 / (c.m2 * c.m2) - 3.0 END AS kurtosis,
+       100.0 * (SELECT max(dd) FROM dd WHERE dd.commodity = mo.commodity) AS max_drawdown_pct
+FROM mo JOIN c USING (commodity)
+"""
+
+# Clean contracts with their commodity's per-tonne 95% VaR and worst case.
+CONTRACT_WORST_CASE_SQL = f"""
+SELECT contract_id, commodity, portfolio_id, counterparty, notional_volume_tonnes, pv95, worst_case_usd,
+       {_RISK_LEVEL} AS risk_level
+FROM (
+  SELECT c.*, v.var_95_pct AS pv95, {_r('c.notional_volume_tonnes * v.var_95_pct', 2)} AS worst_case_usd
+  FROM ({CLEAN_CONTRACTS_SQL}) c JOIN ({COMMODITY_VAR_SQL}) v USING (commodity)
+)
+"""
+
+# Desk trades mapped to canonical contract columns, row for row.
+INGEST_CONTRACTS_SQL = f"""
+SELECT contract_id, {_code('commodity')} AS commodity, quantity_mt, contract_price AS strike_price_usd,
+       margin_pct / 100.0 AS margin_rate, {_trim('customer')} AS counterparty, {_date('start_date')} AS contract_date,
+       'USD' AS currency, 'forward' AS contract_type, ingestion_ts
+FROM desk_trades
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "clean_prices": CLEAN_PRICES_SQL,
     "clean_fx_rates": CLEAN_FX_RATES_SQL,
@@ -386,4 +576,18 @@ ORACLE_SQL: dict[str, str] = {
     "counterparty_margin_calls": COUNTERPARTY_MARGIN_CALLS_SQL,
     "normalize_fx": NORMALIZE_FX_SQL,
     "return_covariance": RETURN_COVARIANCE_SQL,
+    "validate_prices": VALIDATE_PRICES_SQL,
+    "validate_contracts": VALIDATE_CONTRACTS_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "series_completeness": SERIES_COMPLETENESS_SQL,
+    "horizon_returns": HORIZON_RETURNS_SQL,
+    "component_var": COMPONENT_VAR_SQL,
+    "exposure_summary": EXPOSURE_SUMMARY_SQL,
+    "counterparty_exposure": COUNTERPARTY_EXPOSURE_SQL,
+    "margin_call_alerts": MARGIN_CALL_ALERTS_SQL,
+    "var_summary": VAR_SUMMARY_SQL,
+    "fx_daily_fill": FX_DAILY_FILL_SQL,
+    "risk_metrics": RISK_METRICS_SQL,
+    "contract_worst_case": CONTRACT_WORST_CASE_SQL,
+    "ingest_contracts": INGEST_CONTRACTS_SQL,
 }

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-DEFAULT_BUCKETS = 64
+BUCKETS_PER_PARTITION = 4
 
 
 def _micros(ts: pd.Series) -> np.ndarray:
@@ -65,9 +65,17 @@ def dedupe_within(
     key: str,
     ts_col: str = "ingestion_ts",
     window: timedelta = timedelta(hours=24),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Drop rows whose ``key`` was kept at most ``window`` earlier (stream or batch input)."""
+    """Drop rows whose ``key`` was kept at most ``window`` earlier (stream or batch input).
+
+    ``buckets`` defaults to a few per shuffle partition, so each pandas call
+    sees a slice of a micro-batch that shrinks as the cluster grows; the
+    number is part of the checkpointed state layout and must stay fixed for
+    the life of a checkpoint.
+    """
+    if buckets is None:
+        buckets = BUCKETS_PER_PARTITION * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     window_us = int(window.total_seconds() * 1_000_000)
     schema: StructType = stream.schema
     columns = schema.fieldNames()
