@@ -225,7 +225,7 @@ def margin_history(book: DataFrame, prices: DataFrame, fx_rates: DataFrame, firs
     dates = month_ends(first, last)
     snaps = snapshots_at_dates(prices, fx_rates, dates)
     live = live_at_month_ends(book, dates[0], dates[-1])
-    return margin_impacts(live, snaps, F.col("calculation_date")).select(*IMPACT_COLUMNS[:11])
+    return margin_impacts(live, snaps, F.col("calculation_date")).select(*IMPACT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- reports on impacts

@@ -138,33 +138,49 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.filter(~F.col("is_valid"))
 
 
+PRICE_ERRORS = ["missing_commodity", "unknown_commodity", "missing_date", "invalid_date", "missing_price", "non_positive_price"]
+CONTRACT_ERRORS = [
+    "unknown_contract_type",
+    "unknown_commodity",
+    "non_positive_volume",
+    "missing_contract_date",
+    "missing_maturity_date",
+    "missing_counterparty",
+    "unknown_currency",
+]
+
+
 def quarantine_summary(validated_prices: DataFrame, validated_contracts: DataFrame) -> DataFrame:
     """Rejected-row counts by table, error and source.
 
     Prices are broken down by their (defaulted) source, contracts have a NULL
     source. ``total_rows`` counts every row of that table and source, so the
-    rejection rate is ``rejected_rows / total_rows``. Both sides are plain
-    aggregations with map-side partial counts.
+    rejection rate is ``rejected_rows / total_rows``. The error vocabulary is
+    fixed, so each table is one grouped aggregate (partial on the map side)
+    counting every error code at once; the counts are then unpivoted and
+    errors that never occur are dropped. No join is needed.
     """
 
-    def summarise(df: DataFrame, table: str, source: Column) -> DataFrame:
-        tagged = df.select(source.alias("source"), "errors")
-        totals = tagged.groupBy("source").agg(F.count(F.lit(1)).alias("total_rows"))
-        per_error = (
-            tagged.select("source", F.explode("errors").alias("error"))
-            .groupBy("source", "error")
-            .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    def summarise(df: DataFrame, table: str, source: Column, codes: list[str]) -> DataFrame:
+        counts = df.groupBy(source.alias("source")).agg(
+            F.count(F.lit(1)).alias("total_rows"),
+            *[F.count_if(F.array_contains("errors", F.lit(code))).alias(f"_n{i}") for i, code in enumerate(codes)],
         )
-        return per_error.join(totals, on=per_error["source"].eqNullSafe(totals["source"]), how="inner").select(
-            F.lit(table).alias("table_name"),
-            per_error["error"],
-            per_error["source"],
-            per_error["rejected_rows"],
-            totals["total_rows"],
+        pairs = F.array(*[F.struct(F.lit(code).alias("error"), F.col(f"_n{i}").alias("n")) for i, code in enumerate(codes)])
+        return (
+            counts.select("source", "total_rows", F.explode(pairs).alias("p"))
+            .filter(F.col("p.n") > 0)
+            .select(
+                F.lit(table).alias("table_name"),
+                F.col("p.error").alias("error"),
+                "source",
+                F.col("p.n").alias("rejected_rows"),
+                "total_rows",
+            )
         )
 
-    prices = summarise(validated_prices, "commodity_quotes", F.col("source"))
-    contracts = summarise(validated_contracts, "contracts", F.lit(None).cast("string"))
+    prices = summarise(validated_prices, "commodity_quotes", F.col("source"), PRICE_ERRORS)
+    contracts = summarise(validated_contracts, "contracts", F.lit(None).cast("string"), CONTRACT_ERRORS)
     return prices.unionByName(contracts)
 
 

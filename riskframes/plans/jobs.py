@@ -231,8 +231,9 @@ def _var_results(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
 def portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both VaR methods for every portfolio, stored by calculation date (that date replaced only)."""
     ctx = _ctx(spark, data_dir)
-    ctx.lake.write(_var_results(ctx), "gold/var_results", partition_by=["calculation_date"])
-    stored = ctx.lake.read("gold/var_results")
+    results = _var_results(ctx)
+    ctx.lake.write(results, "gold/var_results", partition_by=["calculation_date"])
+    stored = ctx.lake.read("gold/var_results", schema=results.schema)
     return stored.filter(F.col("calculation_date") == F.lit(ctx.params.calculation_date)).select(
         *var.VAR_RESULT_COLUMNS
     )
@@ -296,8 +297,9 @@ def _impacts(ctx: RiskContext, keep: list[str] | None = None) -> DataFrame:
 def contract_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin impacts of the clean book at the as-of date, stored by calculation date."""
     ctx = _ctx(spark, data_dir)
-    ctx.lake.write(_impacts(ctx), "gold/margin_impacts", partition_by=["calculation_date"])
-    stored = ctx.lake.read("gold/margin_impacts").filter(F.col("calculation_date") == F.lit(ctx.params.as_of))
+    impacts = _impacts(ctx)
+    ctx.lake.write(impacts, "gold/margin_impacts", partition_by=["calculation_date"])
+    stored = ctx.lake.read("gold/margin_impacts", schema=impacts.schema).filter(F.col("calculation_date") == F.lit(ctx.params.as_of))
     return stored.select(*margin.IMPACT_COLUMNS).orderBy(F.col("notional_usd").desc(), "contract_id")
 
 
@@ -311,7 +313,7 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     p = ctx.params
     hist = margin.margin_history(ctx.book, ctx.prices, ctx.fx_rates, p.history_first, p.history_last)
     ctx.lake.write(hist, "gold/margin_impacts", partition_by=["calculation_date"], cluster_by=["contract_id"])
-    stored = ctx.lake.read("gold/margin_impacts")
+    stored = ctx.lake.read("gold/margin_impacts", schema=hist.schema)
     dates = margin.month_ends(p.history_first, p.history_last)
     return stored.filter(F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])
 

@@ -550,6 +550,39 @@ FROM desk_trades
 """
 
 
+# Margin impacts of every live contract at each month-end of 2025-2026, with as-of snapshots.
+MARGIN_HISTORY_SQL = f"""
+WITH c AS ({CLEAN_CONTRACTS_SQL}),
+p AS ({CLEAN_PRICES_SQL}),
+f AS ({CLEAN_FX_RATES_SQL}),
+d AS (SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS d
+      FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS m)),
+live AS (SELECT c.*, d.d AS calculation_date FROM c JOIN d ON c.contract_date <= d.d AND d.d <= c.maturity_date),
+px AS (SELECT live.*, p.price_usd AS _price FROM live ASOF LEFT JOIN p
+       ON live.commodity = p.commodity AND live.calculation_date >= p.price_date),
+priced AS (
+  SELECT px.*, f.rate_to_usd AS _fx, coalesce(px._price, 0.0) AS price, coalesce(f.rate_to_usd, 1.0) AS fxv,
+         coalesce(s.base_rate, 0.10) AS sched_base, coalesce(s.buffer_rate, 0.05) AS buffer_rate
+  FROM px ASOF LEFT JOIN f ON px.currency = f.currency AND px.calculation_date >= f.price_date
+  LEFT JOIN {_SCHEDULE} ON s.commodity = px.commodity
+), raw AS (
+  SELECT contract_id, commodity, portfolio_id, calculation_date,
+         notional_volume_tonnes * price AS notional,
+         (price - coalesce(nullif(strike_price_usd, 0.0), price)) * notional_volume_tonnes AS mtm,
+         (price - coalesce(nullif(strike_price_usd, 0.0), price)) * notional_volume_tonnes * fxv AS pnl,
+         notional_volume_tonnes * price * buffer_rate AS buffer,
+         notional_volume_tonnes * price * coalesce(nullif(margin_pct, 0.0), sched_base)
+           + notional_volume_tonnes * price * buffer_rate AS required
+  FROM priced
+), tot AS (SELECT portfolio_id, calculation_date, sum(notional) AS s FROM raw GROUP BY ALL)
+SELECT contract_id, commodity, raw.portfolio_id, raw.calculation_date,
+       {_r('notional', 2)} AS notional_usd, {_r('mtm', 2)} AS mark_to_market_usd, {_r('pnl', 2)} AS unrealized_pnl_usd,
+       {_r('required', 2)} AS margin_required_usd, {_r('buffer', 2)} AS margin_buffer_usd,
+       pnl < -0.05 * required AS margin_call_triggered,
+       {_r(_r('notional', 2) + ' / CASE WHEN tot.s = 0 THEN 1.0 ELSE tot.s END * 100.0', 2)} AS exposure_contribution_pct
+FROM raw JOIN tot ON raw.portfolio_id IS NOT DISTINCT FROM tot.portfolio_id AND raw.calculation_date = tot.calculation_date
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_prices": CLEAN_PRICES_SQL,
     "clean_fx_rates": CLEAN_FX_RATES_SQL,
@@ -590,4 +623,5 @@ ORACLE_SQL: dict[str, str] = {
     "risk_metrics": RISK_METRICS_SQL,
     "contract_worst_case": CONTRACT_WORST_CASE_SQL,
     "ingest_contracts": INGEST_CONTRACTS_SQL,
+    "margin_history": MARGIN_HISTORY_SQL,
 }

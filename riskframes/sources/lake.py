@@ -49,10 +49,12 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
-        return self.read(name)
+        return self.read(name, schema=df.schema)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Scan table ``name``; with ``schema`` an empty table reads as zero rows."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
