@@ -347,9 +347,11 @@ def trailing_parametric(
 
     Rolling moments come from running sums, so each portfolio's series is
     scanned once (O(n)) instead of re-aggregating every frame (O(n·window)).
-    Returns are first centred on the portfolio's own mean, which keeps the
-    difference of running sums of squares free of cancellation. Dates
-    without a full window get no row.
+    Returns are centred on the portfolio's own mean and the running sums are
+    accumulated as DECIMAL, which is exact: the window sum, a difference of
+    two running sums, then carries no cancellation error, and the moments
+    match a direct two-pass computation to double precision. Dates without a
+    full window get no row.
     """
     ordered = Window.partitionBy("portfolio_id").orderBy("price_date")
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
@@ -358,22 +360,24 @@ def trailing_parametric(
     centred = panel.select(
         "portfolio_id", "price_date", r.alias("_r"), F.avg(r).over(whole).alias("_c")
     ).withColumn("_x", F.col("_r") - F.col("_c"))
+    exact = "decimal(38,28)"
     sums = centred.select(
         "portfolio_id",
         "price_date",
         "_c",
         F.row_number().over(ordered).alias("_i"),
-        F.sum("_x").over(running).alias("_s1"),
-        F.sum(F.col("_x") * F.col("_x")).over(running).alias("_s2"),
+        F.sum(F.col("_x").cast(exact)).over(running).alias("_s1"),
+        F.sum((F.col("_x") * F.col("_x")).cast(exact)).over(running).alias("_s2"),
     )
     n = float(window)
+    zero = F.lit(0).cast(exact)
     framed = sums.select(
         "portfolio_id",
         "price_date",
         "_c",
         "_i",
-        (F.col("_s1") - F.coalesce(F.lag("_s1", window).over(ordered), F.lit(0.0))).alias("_w1"),
-        (F.col("_s2") - F.coalesce(F.lag("_s2", window).over(ordered), F.lit(0.0))).alias("_w2"),
+        (F.col("_s1") - F.coalesce(F.lag("_s1", window).over(ordered), zero)).cast("double").alias("_w1"),
+        (F.col("_s2") - F.coalesce(F.lag("_s2", window).over(ordered), zero)).cast("double").alias("_w2"),
     ).filter(F.col("_i") >= window)
     mean = F.col("_w1") / F.lit(n) + F.col("_c")
     var_ = (F.col("_w2") - F.col("_w1") * F.col("_w1") / F.lit(n)) / F.lit(n - 1.0)

@@ -583,6 +583,65 @@ SELECT contract_id, commodity, raw.portfolio_id, raw.calculation_date,
 FROM raw JOIN tot ON raw.portfolio_id IS NOT DISTINCT FROM tot.portfolio_id AND raw.calculation_date = tot.calculation_date
 """
 
+# Trailing VaR on every complete date: 252 returns (parametric), 500 (historical).
+TRAILING_VAR_SQL = f"""
+WITH pr AS ({PORTFOLIO_RETURNS_SQL}),
+w AS (
+  SELECT portfolio_id, price_date,
+         count(*) OVER p252 AS n252, avg(portfolio_return) OVER p252 AS m, stddev_samp(portfolio_return) OVER p252 AS s,
+         count(*) OVER p500 AS n500, list_sort(list(portfolio_return) OVER p500) AS xs
+  FROM pr
+  WINDOW p252 AS (PARTITION BY portfolio_id ORDER BY price_date ROWS BETWEEN 251 PRECEDING AND CURRENT ROW),
+         p500 AS (PARTITION BY portfolio_id ORDER BY price_date ROWS BETWEEN 499 PRECEDING AND CURRENT ROW)
+), par AS (
+  SELECT portfolio_id, price_date AS calculation_date, 'parametric' AS method, CAST(252 AS BIGINT) AS n_obs,
+         {_Z99} * s * 1.0 - m * 1.0 AS loss, s * 1.0 * {_PHI99} / (1.0 - 0.99) AS es, m
+  FROM w WHERE n252 = 252
+), his AS (
+  SELECT portfolio_id, price_date AS calculation_date, xs,
+         xs[CAST(greatest(0, least(floor((1.0 - 0.99) * 500.0), 499)) AS BIGINT) + 1] AS xk,
+         CAST(greatest(0, least(floor((1.0 - 0.99) * 500.0), 499)) AS BIGINT) AS k
+  FROM w WHERE n500 = 500
+)
+SELECT portfolio_id, calculation_date, method, n_obs,
+       {_r('abs(loss * 1000000.0)', 2)} AS var_usd, {_r('abs(loss) * 100.0', 4)} AS var_pct,
+       {_r('abs((m * 1.0 + es) * 1000000.0)', 2)} AS cvar_usd, CAST(NULL AS BIGINT) AS breaches_last_year,
+       {_r('(1.0 - 0.99) * 252.0 / 1.0', 1)} AS expected_breaches
+FROM par
+UNION ALL
+SELECT portfolio_id, calculation_date, 'historical_simulation', CAST(500 AS BIGINT),
+       {_r('abs(xk * 1000000.0)', 2)}, {_r('abs(xk) * 100.0', 4)},
+       {_r('abs(list_avg(list_slice(xs, 1, k + 1))) * 1000000.0', 2)},
+       CAST(len(list_filter(xs, lambda x: x < xk)) AS BIGINT),
+       {_r('(1.0 - 0.99) * 500.0', 1)}
+FROM his
+"""
+
+# Actual against expected breaches for every trailing VaR row, newest first.
+VAR_BREACH_HISTORY_SQL = f"""
+SELECT portfolio_id, calculation_date, method, 0.99 AS confidence_level, var_usd, cvar_usd, breaches_last_year,
+       expected_breaches,
+       CASE WHEN breaches_last_year IS NOT NULL AND expected_breaches <> 0
+            THEN {_r('CAST(breaches_last_year AS DOUBLE) / expected_breaches', 2)} END AS breach_ratio
+FROM ({TRAILING_VAR_SQL}) t
+ORDER BY calculation_date DESC, method, portfolio_id
+"""
+
+# Trailing parametric VaR tested against the next complete date's return.
+VAR_BACKTEST_SQL = f"""
+WITH pr AS (
+  SELECT portfolio_id, price_date AS calculation_date,
+         lead(portfolio_return) OVER (PARTITION BY portfolio_id ORDER BY price_date) AS nxt
+  FROM ({PORTFOLIO_RETURNS_SQL}) p
+), t AS (SELECT * FROM ({TRAILING_VAR_SQL}) x WHERE method = 'parametric')
+SELECT t.portfolio_id, count(*) AS n_tests, count(*) FILTER (WHERE pr.nxt * 1000000.0 < -t.var_usd) AS exceptions,
+       (1.0 - 0.99) * CAST(count(*) AS DOUBLE) AS expected_exceptions,
+       CAST(count(*) FILTER (WHERE pr.nxt * 1000000.0 < -t.var_usd) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS exception_rate
+FROM t JOIN pr USING (portfolio_id, calculation_date)
+WHERE pr.nxt IS NOT NULL
+GROUP BY t.portfolio_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_prices": CLEAN_PRICES_SQL,
     "clean_fx_rates": CLEAN_FX_RATES_SQL,
@@ -624,4 +683,7 @@ ORACLE_SQL: dict[str, str] = {
     "contract_worst_case": CONTRACT_WORST_CASE_SQL,
     "ingest_contracts": INGEST_CONTRACTS_SQL,
     "margin_history": MARGIN_HISTORY_SQL,
+    "trailing_var": TRAILING_VAR_SQL,
+    "var_breach_history": VAR_BREACH_HISTORY_SQL,
+    "var_backtest": VAR_BACKTEST_SQL,
 }

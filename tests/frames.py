@@ -36,7 +36,10 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+        items = v.tolist()
+        if not isinstance(items, list):
+            return _norm(items)
+        return tuple(items)
     if isinstance(v, (list, tuple)):
         return tuple(v)
     if hasattr(v, "item"):
