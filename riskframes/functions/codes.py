@@ -1,4 +1,4 @@
-"""Reference domains: commodity codes, currencies, contract types, margin rates.
+"""Fixed domains: commodity codes, currencies, contract types, margin rates.
 
 The domains are tiny and fixed, so lookups are plain ``CASE``/``IN``
 expressions evaluated inside the scan's codegen stage rather than joins.

@@ -1,6 +1,6 @@
-"""The notebook-style table pipeline on its published sample: three days of six
-commodities and ten desk contracts (values as published with the original
-notebooks), with the commodity join done on codes."""
+"""The table pipeline on the desk's three-day sample: six commodities, ten desk
+contracts, full commodity names in the feed and the join done on codes. The
+expected values were worked out by hand from the formulas."""
 
 import pytest
 
