@@ -68,20 +68,23 @@ def margin_schedule_df(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "commodity string, base_rate double, buffer_rate double")
 
 
-def schedule_rates(commodity: Column | str) -> tuple[Column, Column]:
-    """Base and buffer rate of the schedule for a commodity code column.
-
-    The schedule has six entries, so it is inlined as ``CASE`` expressions: no
-    join, no shuffle, no broadcast.
+def schedule_rates(
+    commodity: Column | str,
+    schedule: dict[str, tuple[float, float]] | None = None,
+    default: tuple[float, float] = (DEFAULT_BASE_RATE, DEFAULT_BUFFER_RATE),
+) -> tuple[Column, Column]:
+    """Base and buffer rate of a margin schedule for a commodity code column.
+
+    ``schedule`` maps a code to ``(base_rate, buffer_rate)`` (default: the desk
+    schedule); codes outside it get ``default``. A schedule is a handful of
+    entries, so it is inlined as ``CASE`` expressions: no join, no shuffle, no
+    broadcast.
     """
     c = F.col(commodity) if isinstance(commodity, str) else commodity
     base = None
     buf = None
-    for code, (b, v) in MARGIN_SCHEDULE.items():
+    for code, (b, v) in (schedule or MARGIN_SCHEDULE).items():
         cond = c == F.lit(code)
         base = F.when(cond, F.lit(b)) if base is None else base.when(cond, F.lit(b))
         buf = F.when(cond, F.lit(v)) if buf is None else buf.when(cond, F.lit(v))
-    return (
-        base.otherwise(F.lit(DEFAULT_BASE_RATE)),
-        buf.otherwise(F.lit(DEFAULT_BUFFER_RATE)),
-    )
+    return base.otherwise(F.lit(default[0])), buf.otherwise(F.lit(default[1]))

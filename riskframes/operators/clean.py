@@ -28,11 +28,6 @@ def nulls_last(col: str) -> list[Column]:
     return [F.col(col).isNull(), F.col(col)]
 
 
-def nulls_first_desc(col: str) -> list[Column]:
-    """Ordering fields that, under ``max``, prefer NULL and then the largest value."""
-    return [F.col(col).isNull(), F.col(col)]
-
-
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column], columns: list[str], pick=F.min) -> DataFrame:
     """One row per ``keys``: the row that is smallest (``pick=F.min``) or largest
     (``F.max``) by ``order``; ties fall through to the payload columns."""

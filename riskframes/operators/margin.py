@@ -93,6 +93,7 @@ def margin_impacts(
     threshold: float = MARGIN_CALL_THRESHOLD,
     keep: list[str] | None = None,
     book_keys: list[str] | None = None,
+    schedule: dict[str, tuple[float, float]] | None = None,
 ) -> DataFrame:
     """Mark each contract to market and compute its margin figures.
 
@@ -102,6 +103,7 @@ def margin_impacts(
     ``book``). A missing price counts as 0 and a missing rate as 1.0, flagged
     by ``price_missing`` / ``fx_missing``. Exposure shares are taken within
     ``book_keys`` (default: the portfolio, NULL ids forming one book).
+    ``schedule`` replaces the default base and buffer rates per commodity.
     """
     keep = keep or []
     dated = "calculation_date" in snapshot.columns
@@ -124,7 +126,7 @@ def margin_impacts(
     fx_rate = F.coalesce(F.col("_fx"), F.lit(1.0))
     q = F.col("notional_volume_tonnes")
     strike = F.coalesce(F.nullif(F.col("strike_price_usd"), F.lit(0.0)), price)
-    base_rate, buffer_rate = schedule_rates("commodity")
+    base_rate, buffer_rate = schedule_rates("commodity", schedule)
     base = F.coalesce(F.nullif(F.col("margin_pct"), F.lit(0.0)), base_rate)
     raw = priced.select(
         "contract_id",

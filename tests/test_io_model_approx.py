@@ -15,7 +15,6 @@ from riskframes.schemas import CONTRACTS
 from riskframes.sources.csv import read_contracts_csv, write_csv
 from riskframes.sources.feeds import read_feed
 from tests.builders import contracts
-from tests.conftest import data_root
 
 
 def test_csv_round_trip_keeps_every_value(spark):

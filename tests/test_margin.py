@@ -161,3 +161,9 @@ def test_weekday_fill(spark):
     assert sorted(grid) == [date(2026, 1, 2), date(2026, 1, 5), date(2026, 1, 6)]
     assert grid[date(2026, 1, 2)].is_filled is False
     assert grid[date(2026, 1, 5)].rate_to_usd == 1.3 and grid[date(2026, 1, 5)].is_filled is True
+
+
+def test_schedule_is_replaceable(spark):
+    book = clean_contracts(contracts(spark, [BASE]))
+    out = margin.margin_impacts(book, snapshot(spark), AS_OF, schedule={"Ni": (0.30, 0.10)}).collect()[0]
+    assert out.margin_buffer_usd == 200_000.0 and out.margin_required_usd == 800_000.0
