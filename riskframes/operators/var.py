@@ -431,7 +431,8 @@ def _sliding_order_stats(window: int, k: int):
         xk = part[:, k]
         lowest = np.sort(part[:, : k + 1], axis=1)
         tail_mean = lowest.mean(axis=1)
-        breaches = (views < xk[:, None]).sum(axis=1)
+        # Every value strictly below the k-th order statistic is among the k+1 lowest.
+        breaches = (lowest < xk[:, None]).sum(axis=1)
         return pd.DataFrame(
             {
                 "portfolio_id": pdf["portfolio_id"].iloc[0],

@@ -642,6 +642,21 @@ WHERE pr.nxt IS NOT NULL
 GROUP BY t.portfolio_id
 """
 
+# Row counts of the four bronze tables: the raw feeds, every row kept.
+BRONZE_INGEST_SQL = """
+SELECT 'commodity_prices' AS table_name, count(*) AS row_count FROM commodity_quotes
+UNION ALL SELECT 'fx_rates', count(*) FROM fx_quotes
+UNION ALL SELECT 'contracts', count(*) FROM contracts
+UNION ALL SELECT 'desk_contracts', count(*) FROM desk_trades
+"""
+
+# Row counts of the three silver tables.
+SILVER_TRANSFORM_SQL = f"""
+SELECT 'prices_cleaned' AS table_name, count(*) AS row_count FROM ({CLEAN_PRICES_SQL}) a
+UNION ALL SELECT 'fx_rates', count(*) FROM ({CLEAN_FX_RATES_SQL}) b
+UNION ALL SELECT 'contracts_cleaned', count(*) FROM ({ENRICH_CONTRACTS_SQL}) c
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_prices": CLEAN_PRICES_SQL,
     "clean_fx_rates": CLEAN_FX_RATES_SQL,
@@ -686,4 +701,6 @@ ORACLE_SQL: dict[str, str] = {
     "trailing_var": TRAILING_VAR_SQL,
     "var_breach_history": VAR_BREACH_HISTORY_SQL,
     "var_backtest": VAR_BACKTEST_SQL,
+    "bronze_ingest": BRONZE_INGEST_SQL,
+    "silver_transform": SILVER_TRANSFORM_SQL,
 }
