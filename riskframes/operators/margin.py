@@ -86,30 +86,20 @@ def snapshots_at_dates(prices: DataFrame, fx_rates: DataFrame, dates: list[date]
     )
 
 
-def margin_impacts(
-    book: DataFrame,
-    snapshot: DataFrame,
-    calculation_date: Column | date,
-    threshold: float = MARGIN_CALL_THRESHOLD,
-    keep: list[str] | None = None,
-    book_keys: list[str] | None = None,
-    schedule: dict[str, tuple[float, float]] | None = None,
-) -> DataFrame:
-    """Mark each contract to market and compute its margin figures.
-
-    ``book`` holds clean contracts. ``snapshot`` holds ``(kind, code, value)``
-    rows, optionally with ``calculation_date`` when ``book`` carries one row
-    per contract and date (then ``calculation_date`` must be a column of
-    ``book``). A missing price counts as 0 and a missing rate as 1.0, flagged
-    by ``price_missing`` / ``fx_missing``. Exposure shares are taken within
-    ``book_keys`` (default: the portfolio, NULL ids forming one book).
-    ``schedule`` replaces the default base and buffer rates per commodity.
+def attach_market_data(book: DataFrame, snapshot: DataFrame, calculation_date: Column | date | None = None) -> DataFrame:
+    """Look up each contract's market price (missing → 0) and FX rate (missing → 1.0).
+
+    ``snapshot`` holds ``(kind, code, value)`` rows, optionally with
+    ``calculation_date`` when ``book`` carries one row per contract and date.
+    Adds ``calculation_date`` (when not dated), ``_price``/``_fxv`` working
+    columns and the ``price_missing``/``fx_missing`` flags. Snapshots are keyed
+    by code (and date), bounded by the code domains times the dates asked for,
+    so both lookups are broadcast and the book is never shuffled for them.
     """
-    keep = keep or []
     dated = "calculation_date" in snapshot.columns
     join_keys = ["calculation_date"] if dated else []
     px = snapshot.filter(F.col("kind") == "commodity").select(
-        *join_keys, F.col("code").alias("commodity"), F.col("value").alias("_price")
+        *join_keys, F.col("code").alias("commodity"), F.col("value").alias("_px")
     )
     fx = snapshot.filter(F.col("kind") == "currency").select(
         *join_keys, F.col("code").alias("currency"), F.col("value").alias("_fx")
@@ -118,54 +108,113 @@ def margin_impacts(
         book = book.withColumn(
             "calculation_date", calculation_date if isinstance(calculation_date, Column) else F.lit(calculation_date)
         )
-    # Snapshots are keyed by code (and date): bounded by the code domains times the dates asked for.
     priced = book.join(F.broadcast(px), on=[*join_keys, "commodity"], how="left").join(
         F.broadcast(fx), on=[*join_keys, "currency"], how="left"
     )
-    price = F.coalesce(F.col("_price"), F.lit(0.0))
-    fx_rate = F.coalesce(F.col("_fx"), F.lit(1.0))
+    return (
+        priced.withColumn("price_missing", F.col("_px").isNull())
+        .withColumn("fx_missing", F.col("_fx").isNull())
+        .withColumn("_price", F.coalesce(F.col("_px"), F.lit(0.0)))
+        .withColumn("_fxv", F.coalesce(F.col("_fx"), F.lit(1.0)))
+        .drop("_px", "_fx")
+    )
+
+
+def mark_to_market(priced: DataFrame) -> DataFrame:
+    """Notional at the market price, mark-to-market against the strike, and P&L.
+
+    A NULL or zero strike counts as the market price; every contract is
+    treated as linear and long. P&L is mark-to-market times the FX rate.
+    Working columns ``_notional``, ``_mtm``, ``_pnl`` are unrounded.
+    """
     q = F.col("notional_volume_tonnes")
+    price = F.col("_price")
     strike = F.coalesce(F.nullif(F.col("strike_price_usd"), F.lit(0.0)), price)
+    return (
+        priced.withColumn("_notional", q * price)
+        .withColumn("_mtm", (price - strike) * q)
+        .withColumn("_pnl", F.col("_mtm") * F.col("_fxv"))
+    )
+
+
+def margin_requirement(marked: DataFrame, schedule: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Initial margin plus volatility buffer; the total includes the buffer.
+
+    The contract's own rate applies unless NULL or zero, else the schedule's
+    base rate; the buffer rate always comes from the schedule.
+    """
     base_rate, buffer_rate = schedule_rates("commodity", schedule)
     base = F.coalesce(F.nullif(F.col("margin_pct"), F.lit(0.0)), base_rate)
-    raw = priced.select(
+    return marked.withColumn("_buffer", F.col("_notional") * buffer_rate).withColumn(
+        "_required", F.col("_notional") * base + F.col("_buffer")
+    )
+
+
+def margin_call(margined: DataFrame, threshold: float = MARGIN_CALL_THRESHOLD) -> DataFrame:
+    """Flag a loss beyond ``threshold`` of the total margin (strict, on unrounded amounts)."""
+    return margined.withColumn("margin_call_triggered", F.col("_pnl") < F.lit(-threshold) * F.col("_required"))
+
+
+def exposure_contribution(df: DataFrame, book_keys: list[str] | None = None) -> DataFrame:
+    """Each contract's percent of its book's notional at its calculation date.
+
+    Book totals are a partial aggregate joined back on the book key (NULL ids
+    form one book); a zero total is replaced by 1.0.
+    """
+    group = [*(book_keys or ["portfolio_id"]), "calculation_date"]
+    totals = df.groupBy(*group).agg(F.sum("_notional").alias("_book_notional"))
+    cond = [df[k].eqNullSafe(totals[k]) for k in group]
+    joined = df.join(totals, on=cond, how="inner").select(df["*"], totals["_book_notional"])
+    total = F.when(F.col("_book_notional") == 0, F.lit(1.0)).otherwise(F.col("_book_notional"))
+    pct = round_half_away(round_half_away(F.col("_notional"), 2) / total * F.lit(100.0), 2)
+    return joined.withColumn("exposure_contribution_pct", pct).drop("_book_notional")
+
+
+def margin_impacts(
+    book: DataFrame,
+    snapshot: DataFrame,
+    calculation_date: Column | date | None = None,
+    threshold: float = MARGIN_CALL_THRESHOLD,
+    keep: list[str] | None = None,
+    book_keys: list[str] | None = None,
+    schedule: dict[str, tuple[float, float]] | None = None,
+) -> DataFrame:
+    """Mark each contract to market and compute its margin figures.
+
+    ``book`` holds clean contracts; ``keep`` names book columns to carry
+    through (e.g. counterparty) so reports need no join back to the book.
+    The steps are :func:`attach_market_data`, :func:`mark_to_market`,
+    :func:`margin_requirement`, :func:`margin_call` and
+    :func:`exposure_contribution`; amounts are rounded half away from zero to
+    cents only on output.
+    """
+    keep = keep or []
+    slim = book.select(
         "contract_id",
         "commodity",
         "portfolio_id",
-        "calculation_date",
-        *keep,
-        (q * price).alias("_notional"),
-        ((price - strike) * q).alias("_mtm"),
-        F.col("_price").isNull().alias("price_missing"),
-        F.col("_fx").isNull().alias("fx_missing"),
-        base.alias("_base"),
-        buffer_rate.alias("_buffer_rate"),
-        fx_rate.alias("_fxv"),
-    )
-    raw = (
-        raw.withColumn("_pnl", F.col("_mtm") * F.col("_fxv"))
-        .withColumn("_buffer", F.col("_notional") * F.col("_buffer_rate"))
-        .withColumn("_required", F.col("_notional") * F.col("_base") + F.col("_buffer"))
+        "currency",
+        "notional_volume_tonnes",
+        "strike_price_usd",
+        "margin_pct",
+        *(["calculation_date"] if "calculation_date" in book.columns else []),
+        *[c for c in keep if c not in {"currency"}],
     )
-    keys = book_keys or ["portfolio_id"]
-    group = [*keys, "calculation_date"]
-    totals = raw.groupBy(*group).agg(F.sum("_notional").alias("_book_notional"))
-    cond = [raw[k].eqNullSafe(totals[k]) for k in group]
-    joined = raw.join(totals, on=cond, how="inner").select(raw["*"], totals["_book_notional"])
-    book_total = F.when(F.col("_book_notional") == 0, F.lit(1.0)).otherwise(F.col("_book_notional"))
-    notional_r = round_half_away(F.col("_notional"), 2)
-    return joined.select(
+    steps = attach_market_data(slim, snapshot, calculation_date)
+    steps = margin_call(margin_requirement(mark_to_market(steps), schedule), threshold)
+    steps = exposure_contribution(steps, book_keys)
+    return steps.select(
         "contract_id",
         "commodity",
         "portfolio_id",
         "calculation_date",
-        notional_r.alias("notional_usd"),
+        round_half_away(F.col("_notional"), 2).alias("notional_usd"),
         round_half_away(F.col("_mtm"), 2).alias("mark_to_market_usd"),
         round_half_away(F.col("_pnl"), 2).alias("unrealized_pnl_usd"),
         round_half_away(F.col("_required"), 2).alias("margin_required_usd"),
         round_half_away(F.col("_buffer"), 2).alias("margin_buffer_usd"),
-        (F.col("_pnl") < F.lit(-threshold) * F.col("_required")).alias("margin_call_triggered"),
-        round_half_away(notional_r / book_total * F.lit(100.0), 2).alias("exposure_contribution_pct"),
+        "margin_call_triggered",
+        "exposure_contribution_pct",
         "price_missing",
         "fx_missing",
         *keep,

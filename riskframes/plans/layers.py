@@ -23,7 +23,7 @@ BRONZE_TABLES = {
 }
 
 
-def _counts(lake: Lake, layer: str, names: list[str]) -> DataFrame:
+def table_counts(lake: Lake, layer: str, names: list[str]) -> DataFrame:
     """One row per table: ``(table_name, row_count)`` from the published tables."""
     frames = [
         lake.read(f"{layer}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -41,7 +41,7 @@ def bronze_stage(ctx: RiskContext) -> DataFrame:
     """Load the four raw feeds with declared schemas into bronze tables, unchanged."""
     for feed, table in BRONZE_TABLES.items():
         ctx.lake.write(ctx.feed(feed), f"bronze/{table}")
-    return _counts(ctx.lake, "bronze", list(BRONZE_TABLES.values()))
+    return table_counts(ctx.lake, "bronze", list(BRONZE_TABLES.values()))
 
 
 SILVER_TABLES = ["prices_cleaned", "fx_rates", "contracts_cleaned"]
@@ -58,7 +58,7 @@ def silver_stage(ctx: RiskContext, from_bronze: bool = False) -> DataFrame:
     ctx.lake.write(clean.stamp_silver(clean.clean_prices(quotes)), "silver/prices_cleaned")
     ctx.lake.write(clean.stamp_silver(clean.clean_fx_rates(fx_quotes)), "silver/fx_rates")
     ctx.lake.write(clean.stamp_silver(clean.enrich_contracts(desk)), "silver/contracts_cleaned")
-    return _counts(ctx.lake, "silver", SILVER_TABLES)
+    return table_counts(ctx.lake, "silver", SILVER_TABLES)
 
 
 def gold_stage(ctx: RiskContext) -> DataFrame:
