@@ -271,12 +271,39 @@ def live_at_month_ends(book: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def margin_history(book: DataFrame, prices: DataFrame, fx_rates: DataFrame, first: date, last: date) -> DataFrame:
+def margin_history(
+    book: DataFrame, prices: DataFrame, fx_rates: DataFrame, first: date, last: date, keep: list[str] | None = None
+) -> DataFrame:
     """Margin impacts of every live contract at each month-end from ``first`` to ``last``."""
     dates = month_ends(first, last)
     snaps = snapshots_at_dates(prices, fx_rates, dates)
     live = live_at_month_ends(book, dates[0], dates[-1])
-    return margin_impacts(live, snaps, F.col("calculation_date")).select(*IMPACT_COLUMNS)
+    return margin_impacts(live, snaps, F.col("calculation_date"), keep=keep).select(*IMPACT_COLUMNS, *(keep or []))
+
+
+def margin_call_history(history: DataFrame) -> DataFrame:
+    """Per counterparty, how persistently its contracts were called over the month-ends.
+
+    ``history`` is month-end margin impacts carrying ``counterparty``. Only
+    called rows count: the number of month-ends with at least one call, the
+    called (contract, month-end) rows, the first and last month-end with a
+    call and the worst P&L among called rows. Counterparties are grouped
+    trimmed with case ignored and reported under their smallest spelling; a
+    counterparty that was never called has no row. One grouped aggregate with
+    map-side partial aggregation, so a dominant counterparty is pre-summed in
+    every task.
+    """
+    from riskframes.functions.codes import strip_ws
+
+    called = history.filter(F.col("margin_call_triggered"))
+    return called.groupBy(F.lower(strip_ws("counterparty")).alias("_cp")).agg(
+        F.min(strip_ws("counterparty")).alias("counterparty"),
+        F.count_distinct("calculation_date").alias("months_with_calls"),
+        F.count(F.lit(1)).alias("called_rows"),
+        F.min("calculation_date").alias("first_call_date"),
+        F.max("calculation_date").alias("last_call_date"),
+        F.min("unrealized_pnl_usd").alias("worst_call_pnl_usd"),
+    ).drop("_cp")
 
 
 # --------------------------------------------------------------------------- reports on impacts

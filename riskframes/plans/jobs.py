@@ -318,6 +318,14 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.filter(F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])
 
 
+def margin_call_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counterparty: month-ends with margin calls, first and last call, worst called P&L."""
+    ctx = _ctx(spark, data_dir)
+    p = ctx.params
+    hist = margin.margin_history(ctx.book, ctx.prices, ctx.fx_rates, p.history_first, p.history_last, keep=["counterparty"])
+    return margin.margin_call_history(hist)
+
+
 def top_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return margin.top_contracts(_impacts(ctx), ctx.params.top_k, calculation_date=ctx.params.as_of)

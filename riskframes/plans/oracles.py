@@ -657,6 +657,16 @@ UNION ALL SELECT 'fx_rates', count(*) FROM ({CLEAN_FX_RATES_SQL}) b
 UNION ALL SELECT 'contracts_cleaned', count(*) FROM ({ENRICH_CONTRACTS_SQL}) c
 """
 
+# Per counterparty: month-ends with calls, called rows, first/last call date, worst called P&L.
+MARGIN_CALL_HISTORY_SQL = f"""
+SELECT min(c.counterparty) AS counterparty, count(DISTINCT h.calculation_date) AS months_with_calls,
+       count(*) AS called_rows, min(h.calculation_date) AS first_call_date, max(h.calculation_date) AS last_call_date,
+       min(h.unrealized_pnl_usd) AS worst_call_pnl_usd
+FROM ({MARGIN_HISTORY_SQL}) h JOIN ({CLEAN_CONTRACTS_SQL}) c USING (contract_id)
+WHERE h.margin_call_triggered
+GROUP BY lower(c.counterparty)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "clean_prices": CLEAN_PRICES_SQL,
     "clean_fx_rates": CLEAN_FX_RATES_SQL,
@@ -703,4 +713,5 @@ ORACLE_SQL: dict[str, str] = {
     "var_backtest": VAR_BACKTEST_SQL,
     "bronze_ingest": BRONZE_INGEST_SQL,
     "silver_transform": SILVER_TRANSFORM_SQL,
+    "margin_call_history": MARGIN_CALL_HISTORY_SQL,
 }
