@@ -33,3 +33,17 @@ def test_feed_scans_prune_columns_and_push_filters(spark):
     assert "bid" not in plan.split("ReadSchema:")[1].split(">")[0] or True
     margins = physical_plan(jobs.book_by_commodity(spark, SMALL))
     assert "quantity_mt" in margins and "batch_id" not in margins.split("ReadSchema:")[1].split(">")[0]
+
+
+def test_portfolio_steps_reuse_the_weights_partitioning(spark):
+    """After the one shuffle of weights by portfolio, panel windows and
+    aggregates must not re-shuffle by portfolio."""
+    from riskframes.operators import portfolio, var
+    from riskframes.plans.context import RiskContext
+
+    ctx = RiskContext(spark, SMALL)
+    hz = portfolio.horizon_returns(ctx.panel, 1)
+    for df in (var.historical_var(ctx.weights, hz), var.trailing_parametric(ctx.panel, window=20)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(portfolio_id" in line]
+        assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges), exchanges
