@@ -39,7 +39,8 @@ def strip_ws(col: Column | str) -> Column:
     Spark's ``trim`` only strips the space character; feeds pad with tabs too.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    # Space, tab, newline, vertical tab, form feed, carriage return: the white-space class of \s.
+    return F.btrim(c, F.lit(" \t\n\u000b\f\r"))
 
 
 def commodity_code(col: Column | str) -> Column:
