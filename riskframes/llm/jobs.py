@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframes.llm import bpe, licenses, packing, quality, sharding, token_counts
+from riskframes.llm import bpe, licenses, packing, quality, sharding, token_counts, warc
+from riskframes.llm.work import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +42,12 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram tokens of every document."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, and report what reading them back gives."""
+    path = work_dir(spark, "warc")
+    warc.write_archive(_table(spark, data_dir, "pages"), path)
+    page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).cast("long")
+    read = warc.reassemble(warc.read_records(spark, path))
+    return read.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), "intact")
