@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframes.llm import bpe, licenses, packing, quality, sharding, token_counts, warc
+from riskframes.llm import bpe, licenses, near_text, near_vectors, packing, quality, sharding, token_counts, toxicity, warc
 from riskframes.llm.work import work_dir
 
 
@@ -48,6 +48,24 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives in the shared folder, and report what reading them back gives."""
     path = work_dir(spark, "warc")
     warc.write_archive(_table(spark, data_dir, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).cast("long")
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).cast("long")
+
     read = warc.reassemble(warc.read_records(spark, path))
     return read.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"), "intact")
+
+
+def group_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_text.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group and number of links of every embedding."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the labelled examples behind it."""
+    return toxicity.toxicity_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
