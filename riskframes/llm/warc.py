@@ -83,6 +83,12 @@ def page_records(name: str, uri: str | None, payload: bytes, refers_to: str | No
     return out
 
 
+def _runs(batch: pa.RecordBatch, rows: int = 64) -> Iterator[list[tuple]]:
+    """The rows of a batch as Python values, a few at a time, since each may hold a whole page."""
+    for start in range(0, len(batch), rows):
+        yield list(zip(*(c.to_pylist() for c in batch.slice(start, rows).columns), strict=True))
+
+
 def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html", min_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write one page per row to gzip-compressed archive files in the new folder ``path``.
 
@@ -101,22 +107,31 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns, strict=True):
-                key, uri, payload, first = (x.as_py() for x in row)
-                refers_to = None if first is None else f"urn:page:{first}"
-                yield pa.RecordBatch.from_arrays([pa.array(page_records(f"urn:page:{key}", uri, payload, refers_to, date, segment_bytes), pa.binary())], ["record"])
+            for part in _runs(batch):
+                found = [page_records(f"urn:page:{key}", uri, payload, first if first is None else f"urn:page:{first}", date, segment_bytes) for key, uri, payload, first in part]
+                yield pa.RecordBatch.from_arrays([pa.array([r for records in found for r in records], pa.binary())], ["record"])
 
     records = placed.select("page_id", "url", "payload", "first").mapInArrow(run, "record binary")
     records.select(F.col("record").cast("string")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
-def _parse(raw: bytes) -> tuple:
-    """One record's fields, in the order of RECORD."""
-    head, _, rest = raw.removeprefix(VERSION + b"\r\n").partition(b"\r\n\r\n")
-    fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
-    size = int(fields.get("content-length", -1))
-    if not 0 <= size <= len(rest) or rest[size:].strip(b"\r\n"):
-        raise ValueError(f"record {fields.get('warc-record-id')} has {len(rest)} bytes where its header says {size}")
+def _parse(raw: bytes) -> Iterator[tuple]:
+    """Fields of each record in ``raw``, in the order of RECORD.
+
+    There is usually one. A record's length is always taken from its header, so
+    records that the file's reader has left together still come apart.
+    """
+    while raw := raw.lstrip(b"\r\n"):
+        head, _, rest = raw.removeprefix(VERSION + b"\r\n").partition(b"\r\n\r\n")
+        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
+        size = int(fields.get("content-length", -1))
+        raw = rest[size:]
+        if not 0 <= size <= len(rest) or raw.strip(b"\r\n") and not raw.startswith(f"{END}{VERSION.decode()}\r\n".encode()):
+            raise ValueError(f"record {fields.get('warc-record-id')} has {len(rest)} bytes where its header says {size}")
+        yield _fields(fields, rest[:size])
+
+
+def _fields(fields: dict[str, str], block: bytes) -> tuple:
     name = fields["warc-record-id"].strip("<>")
     segment, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
     return (
@@ -128,7 +143,7 @@ def _parse(raw: bytes) -> tuple:
         total and int(total),
         fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
         fields.get("warc-refers-to", "").strip("<>") or None,
-        rest[:size],
+        block,
     )
 
 
@@ -159,9 +174,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for raw in batch.column(0):
-                if (data := raw.as_py()).strip(b"\r\n"):
-                    yield _arrow([_parse(data)], RECORD_ARROW)
+            for part in _runs(batch):
+                if rows := [record for (raw,) in part for record in _parse(raw)]:
+                    yield _arrow(rows, RECORD_ARROW)
 
     lines = spark.read.option("lineSep", f"{END}{VERSION.decode()}\r\n").text(path)
     return lines.select(F.col("value").cast("binary")).mapInArrow(run, RECORD)
@@ -188,8 +203,7 @@ def reassemble(records: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns, strict=True):
-                name, kind, uri, refers_to, stated, total, blocks = (x.as_py() for x in row)
-                yield _arrow([(name, kind, uri, refers_to, *_payload(kind, b"".join(blocks), total, stated))], PAGE_ARROW)
+            for part in _runs(batch):
+                yield _arrow([(*about, *_payload(about[1], b"".join(blocks), total, stated)) for *about, stated, total, blocks in part], PAGE_ARROW)
 
     return single.unionByName(grouped).mapInArrow(run, PAGE)

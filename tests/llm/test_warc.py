@@ -52,3 +52,9 @@ def test_chunk_framing():
     assert warc.dechunk(warc.chunked(b"a" * 40000)) == b"a" * 40000
     assert warc.dechunk(b"5;name=x\r\nhello\r\n0\r\n\r\n") == b"hello"
     assert warc.dechunk(b"5\r\nhel") is None and warc.dechunk(b"zz\r\n") is None
+
+
+def test_records_left_together_come_apart():
+    first = warc.page_records("urn:page:1", None, b"a\r\n\r\n" * 9, None, "2020-01-01T00:00:00Z")[0]
+    second = warc.page_records("urn:page:2", None, b"", None, "2020-01-01T00:00:00Z")[0]
+    assert [r[0] for r in warc._parse(b"\r\n\r\n".join([first, second, b""]))] == ["urn:page:1", "urn:page:2"]
