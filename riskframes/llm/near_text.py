@@ -6,10 +6,12 @@ pair of halves keys one table. 2 x 7 halves of 3 hashes give 49 tables of 6
 hashes from 42 hash functions instead of 294. Candidates are confirmed on the
 full shingle sets.
 
-Texts with equal sets are merged first. Then every text is compared with one
-promising partner, and only texts that are still apart after that are compared
-with all their other candidates; so a group of thousands of near copies costs
-about one comparison per member, and no link between different groups is lost.
+Texts with equal sets are merged first. A text with too many shingles that no
+other candidate has cannot be linked at all and drops out. Every other text is
+compared with one promising partner, and only texts that are still apart after
+that are compared with all their other candidates; so a group of thousands of
+near copies costs about one comparison per member, and no link between different
+groups is lost.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframes.llm.components import connected_components
@@ -34,9 +37,9 @@ MIN_SHARED = 25
 _random = np.random.default_rng(77)
 FLIP, SPREAD = _random.integers(0, 1 << 63, (2, HASHES), dtype=np.uint64)
 SPREAD |= np.uint64(1)
-TABLE = _random.integers(0, 1 << 63, (HALVES, HALVES), dtype=np.uint64)
+TABLE = np.arange(HALVES * HALVES, dtype=np.uint64).reshape(HALVES, HALVES)
 
-SKETCH = "n_shingles long, set_a long, set_b long, halves binary, marks binary"
+SKETCH = "n_shingles long, set_a long, set_b long, halves array<long>, marks binary"
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -58,11 +61,11 @@ def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 least = _signature(shingles)
                 sizes.append(len(shingles))
                 prints.append((shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
-                halves.append(mix((mix(least).reshape(-1, HALF_HASHES) * fold).sum(1, dtype=np.uint64)).tobytes())
+                halves.append(mix((mix(least).reshape(-1, HALF_HASHES) * fold).sum(1, dtype=np.uint64)).view(np.int64))
                 marks.append((mix(least) & np.uint64(255)).astype(np.uint8).tobytes())
             pair = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]), pa.array(halves, pa.binary()), pa.array(marks, pa.binary())],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]), pa.array(halves, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
                 ["doc_id", "n_shingles", "set_a", "set_b", "halves", "marks"],
             )
 
@@ -71,33 +74,84 @@ def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _table_keys(nodes: DataFrame) -> DataFrame:
-    """One row ``(key, node)`` per text and table."""
+    """One row ``(key, node)`` per text and table; the last six bits of a key number its table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            half = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(-1, 2, HALVES)
-            keys = mix(half[:, 0, :, None] * np.uint64(0x9E3779B97F4A7C15) + half[:, 1, None, :] ^ TABLE)
+            half = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, 2, HALVES)
+            keys = mix(half[:, 0, :, None] * np.uint64(0x9E3779B97F4A7C15) + half[:, 1, None, :]) & ~np.uint64(63) | TABLE
             node = np.repeat(np.arange(len(half)), HALVES * HALVES)
             yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), batch.column(0).take(pa.array(node))], ["key", "node"])
 
     return nodes.select("node", "halves").mapInArrow(run, f"key long, node {nodes.schema['node'].dataType.simpleString()}")
 
 
+def _linkable(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that can have a link at all, with the number of their shingles ``common`` to another text.
+
+    Shingles of its own count against a text in every comparison, so one with
+    too many of them is similar to nothing.
+    """
+    kind = nodes.schema["node"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, shingles in enumerate(shingle_sets(batch.column(1))):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), batch.column(0).take(pa.array(np.full(len(shingles), at)))], ["shingle", "node"])
+
+    holders = texts.select("node", "text").mapInArrow(run, f"shingle long, node {kind}").groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return nodes.join(own, "node", "left").withColumn("common", common).drop("own").where(100 * F.col("common") >= PERCENT * F.col("n_shingles"))
+
+
+def _may_link(n_a: str, common_a: str, n_b: str, common_b: str) -> Column:
+    """Whether two texts could be similar enough, by set sizes and common shingles alone."""
+    most = F.least(common_a, common_b)
+    return 100 * most >= PERCENT * (F.col(n_a) + F.col(n_b) - most)
+
+
 def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs that may be similar enough by their sizes and MinHashes, with the number of hashes they ``share``."""
-    side = lambda s: nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("marks").alias(f"marks_{s}"))
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
 
-    @F.pandas_udf("int")
-    def shared(left, right):
-        import pandas as pd
+    def side(s: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("common").alias(f"common_{s}"), F.col("marks").alias(f"marks_{s}"))
 
+    @F.pandas_udf("int")
+    def shared(left: pd.Series, right: pd.Series) -> pd.Series:
         rows = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, HASHES) for x in (left, right)]
         return pd.Series((rows[0] == rows[1]).sum(1).astype(np.int32))
 
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("n_a", "common_a", "n_b", "common_b"))
     return sized.withColumn("share", shared("marks_a", "marks_b")).where(F.col("share") >= MIN_SHARED).select("a", "b", "share")
 
 
+def _across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Candidate pairs ``(a, b)`` of different groups, each once.
+
+    In a bucket where groups meet, the largest group is not paired with itself.
+    Two texts that share several tables are paired in the first of them: the one
+    of the first halves that they have in common.
+    """
+    placed = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("key", "largest")
+    meeting = store(placed.join(mixed, "key").join(nodes.drop("marks"), "node"), "meeting")
+
+    def side(s: str) -> DataFrame:
+        return meeting.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "largest", "n_shingles", "common", "halves")))
+
+    def first(start: int) -> Column:
+        return F.coalesce(*(F.when(F.col("halves_x")[start + k] == F.col("halves_y")[start + k], k) for k in range(HALVES)))
+
+    table = F.col("key").bitwiseAND(63)
+    once = (F.col("component_y") == F.col("largest_y")) | (F.col("node_x") < F.col("node_y"))
+    met = side("x").where("component_x <> largest_x").join(side("y"), "key").where(
+        (F.col("component_x") != F.col("component_y")) & once & (table == first(0) * HALVES + first(HALVES)) & _may_link("n_shingles_x", "common_x", "n_shingles_y", "common_y")
+    )
+    return met.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
+
+
 def _shingles(text: bytes) -> set:
     words = text.lower().split()  # for bytes: A-Z only, and ASCII white space only
     return set(zip(*(words[k:] for k in range(WORDS)), strict=False)) if len(words) >= WORDS else {tuple(words)}
@@ -105,7 +159,6 @@ def _shingles(text: bytes) -> set:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    side = lambda s: texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
     kind = pairs.schema["a"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +173,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 keep.append(100 * both >= PERCENT * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(keep)) for i in (0, 1)], ["a", "b"])
 
+    def side(s: str) -> DataFrame:
+        return texts.select(F.col("node").alias(s), F.col("text").alias(f"text_{s}"))
+
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     return both.select("a", "b", F.col("text_a").cast("binary"), F.col("text_b").cast("binary")).mapInArrow(run, f"a {kind}, b {kind}")
 
@@ -138,26 +194,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     nodes = known.where("own IS NOT NULL").select("node", "n_shingles", "own.*").dropDuplicates(["node"])
 
     keys = _table_keys(nodes)
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key", "first")
+    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
     buckets = store(keys.join(shared, "key"), "buckets")
     suspects = store(buckets.select("node").distinct(), "suspects")
     texts = store(rows.join(suspects, rows.doc_id == suspects.node, "left_semi").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"]), "texts")
-    marks = store(nodes.join(suspects, "node", "left_semi").drop("halves"), "marks")
+    able = store(_linkable(texts, nodes.join(suspects, "node", "left_semi")), "linkable")
+    buckets = buckets.select("key", "node").join(able.select("node"), "node")
 
     # First the likeliest partner of each text among the smallest ids of its buckets.
-    stars = buckets.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    best = _promising(stars, marks).groupBy("b").agg(F.max_by("a", "share").alias("a"))
+    pivots = buckets.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("key", "a")
+    stars = buckets.join(pivots, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    best = _promising(stars, able).groupBy("b").agg(F.max_by("a", "share").alias("a"))
     links = store(_confirmed(best.select("a", "b"), texts), "links")
-    groups = connected_components(links, "a", "b")
 
-    # Then, in buckets where groups meet, all pairs across groups: the largest group is not paired with itself.
-    placed = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("key", "largest")
-    meeting = store(placed.join(mixed, "key"), "meeting")
-    left, right = meeting.where("component <> largest").select("key", F.col("node").alias("x"), F.col("component").alias("of_x")), meeting.select("key", F.col("node").alias("y"), F.col("component").alias("of_y"))
-    across = left.join(right, "key").where("of_x <> of_y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = _confirmed(_promising(across, marks).select("a", "b"), texts)
+    # Then all candidates that are not in one group yet.
+    groups = connected_components(links, "a", "b")
+    more = _confirmed(_promising(_across(buckets, groups, able), able).select("a", "b"), texts)
 
     final = store(connected_components(links.union(more), "a", "b"), "groups")
     found = known.join(final, "node", "left").withColumn("component_id", F.coalesce("component", "node", "doc_id"))
