@@ -12,6 +12,10 @@ the version and the highest ``batch_id`` (or stream epoch) it includes. A
 merge whose commit id is not above the last commit is a no-op, which makes
 re-applying a batch idempotent; a run stopped before its commit row leaves
 no visible change and the next run resumes from the last commit.
+
+Rows that come from a stream are committed by the files they were read from
+instead: a file that the log names is never merged again, whatever checkpoint
+the stream has, and a new file always is.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from riskframes.operators.validate import CONTRACT_COLUMNS
 
+COMMIT_SCHEMA = "version int, commit_id long, file string"
 UPSERT_COLUMNS = CONTRACT_COLUMNS + ["versions"]
 
 
@@ -73,7 +78,7 @@ class ContractTable:
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(self._commits)):
             return None
         row = (
-            self.spark.read.parquet(self._commits)
+            self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
             .agg(F.max(F.struct("version", "commit_id")).alias("c"))
             .first()["c"]
         )
@@ -97,16 +102,32 @@ class ContractTable:
         state, version, last_id = self._state()
         if commit_id <= last_id:
             return False
+        self._write(valid_rows, state, version + 1)
+        self._commit(self.spark.createDataFrame([(version + 1, commit_id, None)], COMMIT_SCHEMA))
+        return True
+
+    def _write(self, valid_rows: DataFrame, state: DataFrame | None, version: int) -> None:
         incoming = best_versions(valid_rows)
         if state is not None:
             incoming = state.unionByName(incoming).groupBy("contract_id").agg(
                 F.max("_best").alias("_best"), F.sum("versions").alias("versions")
             )
-        new_version = version + 1
-        incoming.write.mode("overwrite").parquet(f"{self.path}/version={new_version}")
-        self.spark.createDataFrame([(new_version, commit_id)], "version int, commit_id long").write.mode(
-            "append"
-        ).parquet(self._commits)
+        incoming.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+
+    def _commit(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self._commits)
+
+    def merge_files(self, valid_rows: DataFrame, file: str) -> bool:
+        """Merge rows of files not merged before, named by column ``file``; False if there are none."""
+        state, version, last_id = self._state()
+        if state is not None:
+            merged = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).select(F.col("file").alias(file))
+            valid_rows = valid_rows.join(merged, file, "left_anti")
+        files = valid_rows.select(F.lit(version + 1).alias("version"), F.lit(last_id).cast("long").alias("commit_id"), F.col(file).alias("file")).distinct()
+        if files.isEmpty():
+            return False
+        self._write(valid_rows, state, version + 1)
+        self._commit(files.coalesce(1))
         return True
 
     def merge_batches(self, validated: DataFrame, through_batch: int | None = None) -> int | None:

@@ -270,7 +270,7 @@ def historical_var(
         round_half_away(F.abs(F.col("tail_mean")) * V, 2).alias("cvar_usd"),
         round_half_away(-F.col("xk") * V, 2).alias("loss_usd"),
         F.when(F.col("n") > 0, F.col("breaches")).cast("bigint").alias("breaches_last_year"),
-        round_half_away(F.lit(1.0 - confidence) * F.col("n").cast("double"), 1).alias("expected_breaches"),
+        F.when(F.col("n") > 0, round_half_away(F.lit(1.0 - confidence) * F.col("n").cast("double"), 1)).alias("expected_breaches"),
     )
 
 

@@ -298,8 +298,9 @@ def contract_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin impacts of the clean book at the as-of date, stored by calculation date."""
     ctx = _ctx(spark, data_dir)
     impacts = _impacts(ctx)
-    ctx.lake.write(impacts, "gold/margin_impacts", partition_by=["calculation_date"])
-    stored = ctx.lake.read("gold/margin_impacts", schema=impacts.schema).filter(F.col("calculation_date") == F.lit(ctx.params.as_of))
+    impacts = impacts.withColumn("scope", F.lit("book"))
+    ctx.lake.write(impacts, "gold/margin_impacts", partition_by=["scope", "calculation_date"])
+    stored = ctx.lake.read("gold/margin_impacts", schema=impacts.schema).filter((F.col("scope") == "book") & (F.col("calculation_date") == F.lit(ctx.params.as_of)))
     return stored.select(*margin.IMPACT_COLUMNS).orderBy(F.col("notional_usd").desc(), "contract_id")
 
 
@@ -312,10 +313,11 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     p = ctx.params
     hist = margin.margin_history(ctx.book, ctx.prices, ctx.fx_rates, p.history_first, p.history_last)
-    ctx.lake.write(hist, "gold/margin_impacts", partition_by=["calculation_date"], cluster_by=["contract_id"])
+    hist = hist.withColumn("scope", F.lit("live"))
+    ctx.lake.write(hist, "gold/margin_impacts", partition_by=["scope", "calculation_date"], cluster_by=["contract_id"])
     stored = ctx.lake.read("gold/margin_impacts", schema=hist.schema)
     dates = margin.month_ends(p.history_first, p.history_last)
-    return stored.filter(F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])
+    return stored.filter((F.col("scope") == "live") & F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])
 
 
 def margin_call_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,7 +501,7 @@ def incremental_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskframes.streaming import incremental_ingest
 
     ctx = _ctx(spark, data_dir)
-    table, checkpoint = _stream_paths(ctx, "commodity_prices")
+    table, checkpoint = _stream_paths(ctx, "price_quotes")
     q = incremental_ingest(
         spark, data_dir, COMMODITY_QUOTES, "price_id", table, checkpoint, file_glob="commodity_quotes.parquet"
     )
@@ -513,7 +515,7 @@ def incremental_fx_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskframes.streaming import incremental_ingest
 
     ctx = _ctx(spark, data_dir)
-    table, checkpoint = _stream_paths(ctx, "fx_rates")
+    table, checkpoint = _stream_paths(ctx, "fx_quotes")
     q = incremental_ingest(spark, data_dir, FX_QUOTES, "fx_id", table, checkpoint, file_glob="fx_quotes.parquet")
     q.awaitTermination()
     return spark.read.schema(FX_QUOTES).parquet(table)

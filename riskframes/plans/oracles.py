@@ -242,7 +242,7 @@ SELECT p.portfolio_id, 'historical_simulation' AS method, 0.99 AS confidence_lev
        DATE '2026-12-31' AS calculation_date, 1000000.0 AS portfolio_value_usd, coalesce(xk.n, 0) AS n_obs,
        {_r('abs(xk.xk * 1000000.0)', 2)} AS var_usd, {_r('abs(xk.xk) * 100.0', 4)} AS var_pct,
        {_r('abs(xk.tail) * 1000000.0', 2)} AS cvar_usd, {_r('-xk.xk * 1000000.0', 2)} AS loss_usd,
-       b.breaches AS breaches_last_year, {_r('(1.0 - 0.99) * CAST(coalesce(xk.n, 0) AS DOUBLE)', 1)} AS expected_breaches
+       b.breaches AS breaches_last_year, CASE WHEN xk.n > 0 THEN {_r('(1.0 - 0.99) * CAST(xk.n AS DOUBLE)', 1)} END AS expected_breaches
 FROM p LEFT JOIN xk USING (portfolio_id) LEFT JOIN b USING (portfolio_id)
 """
 

@@ -59,10 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Folder under which published tables live."""
+    """Folder under which published tables live.
+
+    On a cluster it must be named: the default warehouse folder may be on one machine only.
+    """
     configured = spark.conf.get(LAKE_CONF, None)
     if configured:
         return configured.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(f"set {LAKE_CONF} to a shared folder before running riskframes jobs")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/riskframes"
 

@@ -6,8 +6,8 @@ processes everything that has arrived and stops, and a restart resumes from
 the checkpoint without losing or repeating rows.
 """
 
-from riskframes.streaming.ingest import dedupe_within, incremental_ingest
+from riskframes.streaming.ingest import incremental_ingest, new_rows
 from riskframes.streaming.latest import latest_price_stream
 from riskframes.streaming.upsert import contract_upsert_stream
 
-__all__ = ["contract_upsert_stream", "dedupe_within", "incremental_ingest", "latest_price_stream"]
+__all__ = ["contract_upsert_stream", "incremental_ingest", "latest_price_stream", "new_rows"]

@@ -1,121 +1,56 @@
 """Append newly arrived quotes to a bronze table, dropping re-sent copies.
 
 A row is dropped when a kept row with the same id arrived at most ``window``
-earlier (or at the same instant); a copy re-sent later than that is kept as
-a further row. The rule depends on the previous *kept* row, so it needs
-state. Ids are hashed into a fixed number of buckets and
-``applyInPandasWithState`` runs once per bucket and micro-batch: each call
-handles that bucket's rows as one pandas frame (ids seen once, the common
-case, are decided without a Python loop) and keeps as state the ids whose
-last kept copy is recent enough to matter. Entries older than the watermark
-plus the window are pruned, so state is bounded by the ids seen within about
-one window, not by the size of the feed.
+earlier, or at the same instant; a copy sent later than that is kept as a
+further row. The table itself is the memory: every micro-batch is held against
+the rows already kept around its own arrival times. So files may come in any
+order, however late, and nothing is lost; and rows that are read again, after a
+failure or with a new checkpoint, find themselves in the table and are dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-BUCKETS_PER_PARTITION = 4
+FILES_PER_BATCH = 256
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64").to_numpy()
+def _kept_times(arrivals: Column, window: timedelta) -> Column:
+    """Of one id's sorted ``(time, kept)`` arrivals, the times of the new rows to keep."""
+    start = F.struct(F.lit(None).cast("timestamp").alias("last"), F.array().cast("array<timestamp>").alias("new"))
 
+    def step(state: Column, row: Column) -> Column:
+        late_enough = state["last"].isNull() | (row["time"] > state["last"] + F.lit(window))
+        return (
+            F.when(row["kept"], F.struct(row["time"].alias("last"), state["new"].alias("new")))
+            .when(late_enough, F.struct(row["time"].alias("last"), F.array_append(state["new"], row["time"]).alias("new")))
+            .otherwise(state)
+        )
 
-def keep_mask(ids: np.ndarray, us: np.ndarray, recent: dict, window_us: int) -> np.ndarray:
-    """Which rows to keep, for rows already sorted by (id, time); updates ``recent`` in place.
+    return F.aggregate(arrivals, start, step, lambda state: state["new"])
 
-    ``recent`` maps an id to the arrival time of its last kept copy.
-    """
-    n = len(ids)
-    keep = np.zeros(n, dtype=bool)
-    if n == 0:
-        return keep
-    starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-    ends = np.r_[starts[1:], n]
-    single = (ends - starts) == 1
-    for s, e, one in zip(starts.tolist(), ends.tolist(), single.tolist()):
-        key = ids[s]
-        last = recent.get(key)
-        if one:
-            if last is None or us[s] > last + window_us:
-                keep[s] = True
-                recent[key] = int(us[s])
-            continue
-        for i in range(s, e):
-            if last is None or us[i] > last + window_us:
-                keep[i] = True
-                last = int(us[i])
-        recent[key] = last
-    return keep
-
-
-def dedupe_within(
-    stream: DataFrame,
-    key: str,
-    ts_col: str = "ingestion_ts",
-    window: timedelta = timedelta(hours=24),
-    buckets: int | None = None,
-) -> DataFrame:
-    """Drop rows whose ``key`` was kept at most ``window`` earlier (stream or batch input).
-
-    ``buckets`` defaults to a few per shuffle partition, so each pandas call
-    sees a slice of a micro-batch that shrinks as the cluster grows; the
-    number is part of the checkpointed state layout and must stay fixed for
-    the life of a checkpoint.
+
+def new_rows(batch: DataFrame, table: DataFrame, key: str, ts_col: str = "ingestion_ts", window: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The rows of ``batch`` to append to ``table``, by the rule above.
+
+    Of several rows with one id and arrival time, one is kept. Only ids and
+    times are grouped: equal times of an id count once.
     """
-    if buckets is None:
-        buckets = BUCKETS_PER_PARTITION * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    window_us = int(window.total_seconds() * 1_000_000)
-    schema: StructType = stream.schema
-    columns = schema.fieldNames()
-
-    def step(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        recent = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        if pdf.empty:
-            return
-        pdf["_us"] = _micros(pdf[ts_col])
-        pdf = pdf.sort_values([key, "_us"], kind="stable")
-        keep = keep_mask(pdf[key].to_numpy(), pdf["_us"].to_numpy(), recent, window_us)
-        watermark_ms = state.getCurrentWatermarkMs()
-        horizon = watermark_ms * 1000 - window_us if watermark_ms > 0 else None
-        if horizon is not None:
-            recent = {k: v for k, v in recent.items() if v >= horizon}
-        newest = max(recent.values()) if recent else int(pdf["_us"].max())
-        state.update((list(recent.keys()), [int(v) for v in recent.values()]))
-        # Event-time timeouts are in epoch milliseconds.
-        state.setTimeoutTimestamp((newest + window_us) // 1000 + 1)
-        kept = pdf.loc[keep, columns]
-        if not kept.empty:
-            yield kept
-
-    delay = f"{int(window.total_seconds())} seconds"
-    return (
-        stream.withWatermark(ts_col, delay)
-        .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            step,
-            outputStructType=schema,
-            stateStructType="ids array<string>, last_us array<long>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    seen = batch.agg(F.min(ts_col).alias("first"), F.max(ts_col).alias("last")).first()
+    if seen["first"] is None:
+        return batch.limit(0)
+    near = table.where(F.col(ts_col).between(seen["first"] - window, seen["last"]))
+    # kept rows sort before new ones of the same time
+    fresh = batch.select(F.col(key).alias("_id"), F.col(ts_col).alias("time"), F.lit(False).alias("kept")).distinct()
+    stored = near.select(F.col(key).alias("_id"), F.col(ts_col).alias("time"), F.lit(True).alias("kept")).join(fresh.select("_id").distinct(), "_id", "left_semi")
+    arrivals = fresh.union(stored).groupBy("_id").agg(F.collect_list(F.struct("time", (~F.col("kept")).alias("new"), "kept")).alias("rows"))
+    keep = arrivals.select("_id", F.explode(_kept_times(F.sort_array("rows"), window)).alias("_time"))
+    return batch.dropDuplicates([key, ts_col]).join(keep, (F.col(key) == F.col("_id")) & (F.col(ts_col) == F.col("_time")), "left_semi")
 
 
 def incremental_ingest(
@@ -126,21 +61,20 @@ def incremental_ingest(
     table_path: str,
     checkpoint: str,
     window: timedelta = timedelta(hours=24),
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     file_glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream files under ``source`` into the bronze table at ``table_path``.
-
-    The Parquet file sink commits each micro-batch atomically in its own log,
-    so together with the checkpoint a restart neither loses nor repeats rows.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """Stream files under ``source`` into the bronze table at ``table_path``."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    deduped = dedupe_within(reader.parquet(source), key, window=window)
-    writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    spark.createDataFrame([], schema).write.mode("append").parquet(table_path)  # so that there is a table to look at
+
+    def append(batch: DataFrame, epoch_id: int) -> None:
+        table = batch.sparkSession.read.schema(schema).parquet(table_path)
+        new_rows(batch, table, key, window=window).write.mode("append").parquet(table_path)
+
+    writer = reader.parquet(source).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
-    return writer.start(table_path)
+    return writer.start()

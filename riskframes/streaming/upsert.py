@@ -1,13 +1,14 @@
 """Keep the contract table current from the contract feed read as a stream.
 
-Each micro-batch's valid rows are merged into a :class:`ContractTable` with
-the batch's epoch id as commit id, so a micro-batch replayed after a failure
-is recognised and skipped: merging twice changes nothing.
+Each micro-batch's valid rows are merged into a :class:`ContractTable`, which
+records the files they came from. Files that are read again, after a failure or
+with a new checkpoint, are recognised and skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframes.operators.upsert import ContractTable
@@ -24,10 +25,10 @@ def contract_upsert_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    valid = check_contracts(reader.parquet(source)).filter("is_valid").select(*CONTRACT_COLUMNS)
+    valid = check_contracts(reader.parquet(source).withColumn("_file", F.col("_metadata.file_path"))).filter("is_valid").select(*CONTRACT_COLUMNS, "_file")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch, epoch_id)
+        table.merge_files(batch, "_file")
 
     return (
         valid.writeStream.option("checkpointLocation", checkpoint)

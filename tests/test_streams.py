@@ -4,7 +4,7 @@ reading of the rule."""
 
 import os
 import tempfile
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -15,6 +15,7 @@ from riskframes.operators.validate import CONTRACT_COLUMNS, check_contracts
 from riskframes.schemas import COMMODITY_QUOTES, CONTRACTS
 from riskframes.sources.feeds import read_feed
 from riskframes.streaming import contract_upsert_stream, incremental_ingest, latest_price_stream
+from riskframes.streaming.ingest import new_rows
 from riskframes.streaming.latest import latest_prices
 from tests.conftest import data_root
 
@@ -127,11 +128,37 @@ def test_contract_upsert_stream_matches_batch(spark):
 def test_dedupe_rule_on_made_up_resends(spark, window_hours):
     # Made-up arrivals of one quote id: a repeat in the same refresh, a resend
     # within the window of the first copy, and one after it.
-    from riskframes.streaming.ingest import keep_mask
-
-    hour = 3_600_000_000
-    ids = pd.Series(["q"] * 4).to_numpy()
-    us = pd.Series([0, 0, 20 * hour, 30 * hour]).to_numpy()
-    recent = {}
-    mask = keep_mask(ids, us, recent, window_hours * hour).tolist()
-    assert mask == ([True, False, True, True] if window_hours == 1 else [True, False, False, True])
+    t0 = datetime(2026, 3, 1)
+    arrivals = [t0 + timedelta(hours=h) for h in (0, 0, 20, 30)]
+    rows = spark.createDataFrame([("q", t) for t in arrivals], "price_id string, ingestion_ts timestamp")
+    kept = new_rows(rows, rows.limit(0), "price_id", window=timedelta(hours=window_hours))
+    hours = sorted((r.ingestion_ts - t0).total_seconds() / 3600 for r in kept.collect())
+    assert hours == ([0, 20, 30] if window_hours == 1 else [0, 30])
+
+
+def test_late_files_and_new_checkpoints_lose_and_repeat_nothing(spark):
+    # Made-up quotes: the file with b and an old copy of a arrives last, days late.
+    t0 = datetime(2026, 3, 10)
+    files = [[("a", 0), ("a", 1), ("c", 2)], [("a", 25), ("c", 3)], [("b", -72), ("a", -72), ("a", -71), ("c", 2)]]
+    src, table = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="bronze-") + "/t"
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+    blank = dict.fromkeys(COMMODITY_QUOTES.fieldNames())
+    for i, rows in enumerate(files):
+        chunk = spark.createDataFrame([{**blank, "price_id": k, "batch_id": i, "ingestion_ts": t0 + timedelta(hours=h)} for k, h in rows], COMMODITY_QUOTES)
+        drop(spark, chunk, src, i, COMMODITY_QUOTES)
+        incremental_ingest(spark, src, COMMODITY_QUOTES, "price_id", table, ckpt).awaitTermination()
+        if i == 1:
+            ckpt = tempfile.mkdtemp(prefix="ckpt-")  # reads all files again
+    got = sorted((r.price_id, (r.ingestion_ts - t0).total_seconds() / 3600) for r in spark.read.parquet(table).collect())
+    assert got == [("a", -72), ("a", 0), ("a", 25), ("b", -72), ("c", 2)]
+
+
+def test_contract_stream_with_a_new_checkpoint_merges_each_file_once(spark):
+    src, chunks = split_feed(spark, "contracts", 2)
+    table = ContractTable(spark, tempfile.mkdtemp(prefix="contracts-") + "/t")
+    for i, chunk in enumerate(chunks):
+        drop(spark, chunk, src, i, CONTRACTS)
+        contract_upsert_stream(spark, src, table, tempfile.mkdtemp(prefix="ckpt-")).awaitTermination()
+    checked = check_contracts(read_feed(spark, SMALL, "contracts"))
+    expected = latest_valid_versions(checked.filter("is_valid").select(*CONTRACT_COLUMNS))
+    assert sorted(table.read().collect()) == sorted(expected.collect())
