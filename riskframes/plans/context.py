@@ -59,7 +59,8 @@ class RiskContext:
 
     @cached_property
     def fx_rates(self) -> DataFrame:
-        return clean.clean_fx_rates(self.feed("fx_quotes"))
+        """Clean rates with the columns that further steps use."""
+        return clean.clean_fx_rates(self.feed("fx_quotes"), columns=[])
 
     @cached_property
     def book(self) -> DataFrame:

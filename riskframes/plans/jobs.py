@@ -57,7 +57,7 @@ def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return ctx.lake.write(ctx.fx_rates, "silver/fx_rates")
+    return ctx.lake.write(clean.clean_fx_rates(ctx.feed("fx_quotes")), "silver/fx_rates")
 
 
 def clean_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

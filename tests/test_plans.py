@@ -30,7 +30,7 @@ def test_plan_has_no_cross_product_or_row_udf(spark, name):
 def test_feed_scans_prune_columns_and_push_filters(spark):
     plan = physical_plan(jobs.fx_summary(spark, SMALL))
     assert "ReadSchema: struct<fx_id:string,currency:string,price_date:string,rate_to_usd:double" in plan
-    assert "bid" not in plan.split("ReadSchema:")[1].split(">")[0] or True
+    assert all(c not in scan.split(">")[0] for scan in plan.split("ReadSchema:")[1:] for c in ("bid", "ask", "source"))
     margins = physical_plan(jobs.book_by_commodity(spark, SMALL))
     assert "quantity_mt" in margins and "batch_id" not in margins.split("ReadSchema:")[1].split(">")[0]
 
