@@ -557,3 +557,15 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = 100_000) -> Data
     stats = returns.filter(r.isNotNull()).groupBy("commodity").agg(F.count(F.lit(1)).alias("n_returns"), q.alias("_q"))
     names = ["p01", "p05", "p50", "p95", "p99"]
     return stats.select("commodity", "n_returns", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def var_by_portfolio_size(results: DataFrame, weights: DataFrame) -> DataFrame:
+    """Mean VaR per number of weighted commodities and method, also per unit of gross weight."""
+    sizes = weights.groupBy("portfolio_id").agg(F.count("weight").cast("int").alias("n"), F.sum(F.abs("weight")).alias("gross"))
+    sized = results.join(sizes, "portfolio_id", "left")
+    return sized.groupBy(F.coalesce("n", F.lit(0)).alias("n_commodities"), "method").agg(
+        F.count(F.lit(1)).alias("portfolios"),
+        F.count("var_pct").alias("measured"),
+        F.avg("var_pct").alias("avg_var_pct"),
+        F.avg(F.when(F.col("gross") > 0, F.col("var_pct") / F.col("gross"))).alias("avg_unit_var_pct"),
+    )

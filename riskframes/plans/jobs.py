@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframes.operators import clean, exposure, fx, margin, model, portfolio, series, validate, var
 from riskframes.operators.upsert import ContractTable
+from riskframes.plans import layers
 from riskframes.plans.context import RiskContext, RiskParams
 
 
@@ -278,6 +279,12 @@ def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return var.var_backtest(rows, panel, p.confidence, p.portfolio_value)
 
 
+def var_by_portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How VaR falls with the number of commodities that a portfolio weights."""
+    ctx = _ctx(spark, data_dir)
+    return var.var_by_portfolio_size(_var_results(ctx), ctx.weights)
+
+
 def approx_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return var.approx_historical_var(ctx.panel, ctx.params.confidence, ctx.params.portfolio_value)
@@ -370,6 +377,14 @@ def normalize_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.normalize_fx(ctx.book, ctx.fx_rates)
 
 
+def contract_exposure_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notional and P&L by contract currency, each contract at the FX rate of its own date."""
+    ctx = _ctx(spark, data_dir)
+    rated = fx.normalize_fx(ctx.book, ctx.fx_rates, keep=["commodity", "notional_volume_tonnes", "strike_price_usd"])
+    priced = margin.attach_market_data(rated, ctx.snapshot, ctx.params.as_of).withColumn("_fxv", F.coalesce("rate_to_usd", F.lit(1.0)))
+    return exposure.exposure_by_currency(margin.mark_to_market(priced))
+
+
 def fx_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return fx.fx_daily_fill(ctx.fx_rates, ctx.params.as_of)
@@ -400,36 +415,16 @@ def fit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.model_coefficients(fitted, split)
 
 
-def score_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = _ctx(spark, data_dir)
-    split, fitted = _fit(ctx)
-    preds = ctx.lake.write(model.predict(fitted, split), "model/margin_predictions")
-    return model.score_predictions(preds)
-
-
 def margin_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and score the margin model; record parameters and scores in one row."""
     ctx = _ctx(spark, data_dir)
-    split, fitted = _fit(ctx)
-    preds = ctx.lake.write(model.predict(fitted, split), "model/margin_predictions")
-    coefs = model.model_coefficients(fitted, split).first()
-    scores = model.score_predictions(preds).first()
-    run = spark.createDataFrame(
-        [(coefs.intercept, coefs.coef_quantity_mt, coefs.coef_contract_price, scores.rmse, scores.r2, coefs.n_train, scores.n_test)],
-        "intercept double, coef_quantity_mt double, coef_contract_price double, rmse double, r2 double, "
-        "n_train bigint, n_test bigint",
-    )
-    recorded = run.withColumns(
-        {
-            "features": F.array(*[F.lit(f) for f in model.FEATURES]),
-            "model_type": F.lit("LinearRegression(solver=normal)"),
-            "label": F.lit(model.LABEL),
-            "model_path": F.lit(ctx.lake.path("model/margin_model")),
-            "trained_at": F.current_timestamp(),
-        }
-    )
-    ctx.lake.write(recorded, "model/margin_model_runs", mode="append")
-    return run
+    return layers.model_stage(ctx, ctx.enriched)
+
+
+def score_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out scores of a newly trained margin model, recorded with its run."""
+    margin_model_training(spark, data_dir)
+    return model.score_predictions(_ctx(spark, data_dir).lake.read("model/margin_predictions"))
 
 
 # ----------------------------------------------------------------- results validation
@@ -540,3 +535,19 @@ def stream_contract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ContractTable(spark, path)
     contract_upsert_stream(spark, data_dir, table, checkpoint, file_glob="contracts.parquet").awaitTermination()
     return table.read()
+
+
+# ----------------------------------------------------------------- risk reports
+
+
+def risk_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store portfolio VaR and margin results for the run's date, then rebuild the risk reports.
+
+    Returns the row count of each table written. Running a date again replaces
+    its rows; results of other dates stay.
+    """
+    lake = _ctx(spark, data_dir).lake
+    counts = [("var_results", portfolio_var(spark, data_dir).count()), ("margin_impacts", contract_margins(spark, data_dir).count())]
+    for report in (top_contracts, var_summary, volatility_summary, fx_summary, margin_call_alerts, pnl_by_commodity, var_breach_history):
+        counts.append((report.__name__, lake.write(report(spark, data_dir), f"reports/{report.__name__}").count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

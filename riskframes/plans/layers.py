@@ -70,19 +70,34 @@ def gold_stage(ctx: RiskContext) -> DataFrame:
     return ctx.lake.write(var.contract_risk(enriched, cvar), "gold/contract_risk")
 
 
-def model_stage(ctx: RiskContext) -> DataFrame:
-    """Fit, save and score the margin model on the silver desk contracts."""
-    split = ctx.lake.write(model.split_train_test(ctx.lake.read("silver/contracts_cleaned")), "model/margin_split")
+def model_stage(ctx: RiskContext, contracts: DataFrame | None = None) -> DataFrame:
+    """Fit, save and score the margin model; record parameters and scores as a row of ``model/margin_model_runs``.
+
+    Trains on the silver desk contracts unless ``contracts`` are given.
+    """
+    contracts = ctx.lake.read("silver/contracts_cleaned") if contracts is None else contracts
+    split = ctx.lake.write(model.split_train_test(contracts), "model/margin_split")
     fitted = model.fit_margin_model(split)
     fitted.write().overwrite().save(ctx.lake.path("model/margin_model"))
     preds = ctx.lake.write(model.predict(fitted, split), "model/margin_predictions")
     coefs = model.model_coefficients(fitted, split).first()
     scores = model.score_predictions(preds).first()
-    return ctx.spark.createDataFrame(
+    run = ctx.spark.createDataFrame(
         [(coefs.intercept, coefs.coef_quantity_mt, coefs.coef_contract_price, scores.rmse, scores.r2, coefs.n_train, scores.n_test)],
         "intercept double, coef_quantity_mt double, coef_contract_price double, rmse double, r2 double, "
         "n_train bigint, n_test bigint",
     )
+    recorded = run.withColumns(
+        {
+            "features": F.array(*[F.lit(f) for f in model.FEATURES]),
+            "model_type": F.lit("LinearRegression(solver=normal)"),
+            "label": F.lit(model.LABEL),
+            "model_path": F.lit(ctx.lake.path("model/margin_model")),
+            "trained_at": F.current_timestamp(),
+        }
+    )
+    ctx.lake.write(recorded, "model/margin_model_runs", mode="append")
+    return run
 
 
 REPORTS = ["contracts_by_worst_case", "var_by_commodity", "book_by_commodity"]
