@@ -447,21 +447,18 @@ def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four raw feeds unchanged into bronze tables; row count per table."""
-    from riskframes.plans import layers
 
     return layers.bronze_stage(_ctx(spark, data_dir))
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean prices, FX and desk contracts into silver tables; row count per table."""
-    from riskframes.plans import layers
 
     return layers.silver_stage(_ctx(spark, data_dir))
 
 
 def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold tables, then the three dashboard reports as ``(report, row)`` lines."""
-    from riskframes.plans import layers
 
     ctx = _ctx(spark, data_dir)
     layers.silver_stage(ctx)
@@ -471,7 +468,6 @@ def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-stage refresh in order; a log of the tables each stage published."""
-    from riskframes.plans import layers
 
     return layers.refresh(spark, data_dir)
 

@@ -127,15 +127,15 @@ def report_stage(ctx: RiskContext) -> DataFrame:
 
 
 REPORT_ORDER = {
-    "contracts_by_worst_case": [F.col("worst_case_usd").desc_nulls_last(), F.col("contract_id")],
-    "var_by_commodity": [F.col("var_95_pct").desc_nulls_last(), F.col("commodity")],
-    "book_by_commodity": [F.col("total_notional").desc_nulls_last(), F.col("commodity").asc_nulls_last()],
+    "contracts_by_worst_case": ["worst_case_usd DESC NULLS LAST", "contract_id"],
+    "var_by_commodity": ["var_95_pct DESC NULLS LAST", "commodity"],
+    "book_by_commodity": ["total_notional DESC NULLS LAST", "commodity ASC NULLS LAST"],
 }
 
 
 def read_report(lake: Lake, name: str) -> DataFrame:
     """A published dashboard report in its display order."""
-    return lake.read(f"reports/{name}").orderBy(*REPORT_ORDER[name])
+    return lake.spark.sql(f"SELECT * FROM {{report}} ORDER BY {', '.join(REPORT_ORDER[name])}", report=lake.read(f"reports/{name}"))
 
 
 def refresh(spark: SparkSession, data_dir: str, params: RiskParams | None = None) -> DataFrame:

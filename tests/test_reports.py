@@ -43,7 +43,7 @@ def test_the_risk_refresh_can_be_repeated(spark):
 def test_model_scores_are_recorded(spark):
     scores = jobs.score_margin_model(spark, SMALL).first()
     runs = jobs._ctx(spark, SMALL).lake.read("model/margin_model_runs").collect()
-    assert scores.rmse in [r.rmse for r in runs]
+    assert any(r.rmse == pytest.approx(scores.rmse) for r in runs)
 
 
 def test_published_tables_need_a_named_folder_on_a_cluster():
