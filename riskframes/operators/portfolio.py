@@ -9,6 +9,8 @@ no matter how many steps follow.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,9 +65,20 @@ def wide_weights(weights: DataFrame) -> DataFrame:
     return w.withColumn("_sig", sig)
 
 
-def return_panel(weights: DataFrame, returns: DataFrame) -> DataFrame:
+def _recent_dates(dates: DataFrame, first: date, last: date, look_back: int) -> DataFrame:
+    """Of each commodity set, the dates from ``first`` to ``last`` and the ``look_back`` complete dates before them."""
+    earlier = F.col("price_date") < F.lit(first)
+    newest = Window.partitionBy("_sig", "_earlier").orderBy(F.col("price_date").desc())
+    ranked = dates.where(F.col("price_date") <= F.lit(last)).withColumn("_earlier", earlier).withColumn("_back", F.row_number().over(newest))
+    return ranked.where(~F.col("_earlier") | (F.col("_back") <= look_back)).drop("_earlier", "_back")
+
+
+def return_panel(weights: DataFrame, returns: DataFrame, between: tuple[date, date] | None = None, look_back: int = 0) -> DataFrame:
     """One row per portfolio and complete date.
 
+    ``between`` (first and last date) limits the panel to those dates and the
+    ``look_back`` complete dates before them, which trailing windows need.
+
     Columns: ``portfolio_id, price_date, portfolio_return, n_assets`` and, for
     each commodity code, its return (``r_<code>``), NULL where the portfolio
     does not hold it. A date is complete when every weighted commodity has a
@@ -78,9 +91,11 @@ def return_panel(weights: DataFrame, returns: DataFrame) -> DataFrame:
     commodity order; nothing is aggregated after the join.
     """
     ww = wide_weights(weights)
+    dates = complete_dates_by_set(returns)
+    if between:
+        dates = _recent_dates(dates, *between, look_back)
     # Bounded by 63 commodity sets times the calendar.
-    dates = F.broadcast(complete_dates_by_set(returns))
-    joined = ww.join(dates, on="_sig", how="inner")
+    joined = ww.join(F.broadcast(dates), on="_sig", how="inner")
     # On a complete date every held commodity has a return; unheld ones add an exact 0.0.
     total = None
     for c in COMMODITY_CODES:

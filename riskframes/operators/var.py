@@ -149,16 +149,19 @@ def parametric_measures(
     }
 
 
-def _portfolio_moments(weights: DataFrame, panel: DataFrame) -> DataFrame:
-    """Every portfolio with a usable weight, with n, mean, deviation and cov(r_i, r_p)."""
-    aggs = [
+def _moments() -> list[Column]:
+    """Aggregates of a portfolio's panel rows: n, mean, deviation and cov(r_i, r_p)."""
+    return [
         F.count(F.lit(1)).alias("n_obs"),
         F.avg("portfolio_return").alias("mean"),
         F.stddev_samp("portfolio_return").alias("sd"),
+        *(F.covar_samp(f"r_{code}", "portfolio_return").alias(f"cov_{code}") for code in COMMODITY_CODES),
     ]
-    for code in COMMODITY_CODES:
-        aggs.append(F.covar_samp(f"r_{code}", "portfolio_return").alias(f"cov_{code}"))
-    moments = panel.groupBy("portfolio_id").agg(*aggs)
+
+
+def _portfolio_moments(weights: DataFrame, panel: DataFrame) -> DataFrame:
+    """Every portfolio with a usable weight, with n, mean, deviation and cov(r_i, r_p)."""
+    moments = panel.groupBy("portfolio_id").agg(*_moments())
     portfolios = weights.select("portfolio_id").distinct()
     return portfolios.join(moments, on="portfolio_id", how="left").withColumn(
         "n_obs", F.coalesce(F.col("n_obs"), F.lit(0)).cast("bigint")
@@ -174,21 +177,31 @@ def parametric_var(
     calculation_date: date = date(2026, 12, 31),
 ) -> DataFrame:
     """Normal (variance-covariance) VaR and expected shortfall of every portfolio."""
-    m = _portfolio_moments(weights, panel)
+    columns = _parametric_columns(confidence, horizon, value, calculation_date)
+    measures = parametric_measures(F.col("n_obs"), F.col("mean"), F.col("sd"), confidence, horizon, value)
+    shortfall = measures["expected_shortfall_usd"].alias("expected_shortfall_usd")
+    return _portfolio_moments(weights, panel).select("portfolio_id", *columns, shortfall)
+
+
+def _parametric_columns(confidence: float, horizon: int, value: float, calculation_date: date) -> list[Column]:
     meas = parametric_measures(F.col("n_obs"), F.col("mean"), F.col("sd"), confidence, horizon, value)
-    return m.select(
-        "portfolio_id",
+    return [
         F.lit(PARAMETRIC).alias("method"),
         *_param_cols(confidence, horizon, value, calculation_date),
-        "n_obs",
+        F.col("n_obs"),
         meas["var_usd"].alias("var_usd"),
         meas["var_pct"].alias("var_pct"),
         meas["cvar_usd"].alias("cvar_usd"),
         meas["loss_usd"].alias("loss_usd"),
         F.lit(None).cast("bigint").alias("breaches_last_year"),
         meas["expected_breaches"].alias("expected_breaches"),
-        meas["expected_shortfall_usd"].alias("expected_shortfall_usd"),
-    )
+    ]
+
+
+def _component(cov: Column, weight: Column, confidence: float, horizon: int, value: float) -> Column:
+    """``z·cov(r_i, r_p)·√h·w_i·V``."""
+    z, _ = normal_constants(confidence)
+    return F.lit(z) * cov * F.lit(math.sqrt(horizon)) * weight * F.lit(float(value))
 
 
 def component_var(
@@ -204,11 +217,10 @@ def component_var(
     ``euler_var_usd`` divides by σ so a portfolio's parts add up to
     ``z·σ·√h·V``.
     """
-    z, _ = normal_constants(confidence)
     m = _portfolio_moments(weights, panel)
     cov = F.coalesce(*[F.when(F.col("commodity") == F.lit(c), F.col(f"cov_{c}")) for c in COMMODITY_CODES])
     joined = weights.join(m, on="portfolio_id", how="inner")
-    base = F.lit(z) * cov * F.lit(math.sqrt(horizon)) * F.col("weight") * F.lit(float(value))
+    base = _component(cov, F.col("weight"), confidence, horizon, value)
     ok = F.col("n_obs") >= 2
     return joined.select(
         "portfolio_id",
@@ -242,26 +254,38 @@ def historical_var(
     return. The window sort and the final aggregate share the same
     partitioning, so there is one exchange.
     """
-    ranked = Window.partitionBy("portfolio_id").orderBy("horizon_return")
+    stats = _ranked(horizon_rets, confidence).groupBy("portfolio_id").agg(*_tail())
+    portfolios = weights.select("portfolio_id").distinct()
+    out = portfolios.join(stats, on="portfolio_id", how="left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return out.select("portfolio_id", *_historical_columns(confidence, horizon, value, calculation_date))
+
+
+def _ranked(horizon_rets: DataFrame, confidence: float) -> DataFrame:
+    """Adds each return's rank in its portfolio and the VaR return ``_xk``; null returns rank last and don't count."""
+    lowest = Window.partitionBy("portfolio_id").orderBy(F.col("horizon_return").asc_nulls_last())
     whole = Window.partitionBy("portfolio_id")
-    x = F.col("horizon_return")
-    with_rank = (
-        horizon_rets.withColumn("_rn", F.row_number().over(ranked))
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
+    return (
+        horizon_rets.withColumn("_rn", F.row_number().over(lowest))
+        .withColumn("_n", F.count("horizon_return").over(whole))
         .withColumn("_k", tail_index(F.col("_n"), confidence))
-        .withColumn("_xk", F.max(F.when(F.col("_rn") == F.col("_k") + 1, x)).over(whole))
+        .withColumn("_xk", F.max(F.when(F.col("_rn") == F.col("_k") + 1, F.col("horizon_return"))).over(whole))
     )
-    stats = with_rank.groupBy("portfolio_id").agg(
+
+
+def _tail() -> list[Column]:
+    """Aggregates of a portfolio's ranked returns: VaR return, tail mean, breaches and count."""
+    x = F.col("horizon_return")
+    return [
         F.first("_xk").alias("xk"),
         F.avg(F.when(F.col("_rn") <= F.col("_k") + 1, x)).alias("tail_mean"),
         F.count_if(x < F.col("_xk")).alias("breaches"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    portfolios = weights.select("portfolio_id").distinct()
+        F.count(x).alias("n"),
+    ]
+
+
+def _historical_columns(confidence: float, horizon: int, value: float, calculation_date: date) -> list[Column]:
     V = F.lit(float(value))
-    out = portfolios.join(stats, on="portfolio_id", how="left").withColumn("n", F.coalesce("n", F.lit(0)))
-    return out.select(
-        "portfolio_id",
+    return [
         F.lit(HISTORICAL).alias("method"),
         *_param_cols(confidence, horizon, value, calculation_date),
         F.col("n").cast("bigint").alias("n_obs"),
@@ -271,7 +295,7 @@ def historical_var(
         round_half_away(-F.col("xk") * V, 2).alias("loss_usd"),
         F.when(F.col("n") > 0, F.col("breaches")).cast("bigint").alias("breaches_last_year"),
         F.when(F.col("n") > 0, round_half_away(F.lit(1.0 - confidence) * F.col("n").cast("double"), 1)).alias("expected_breaches"),
-    )
+    ]
 
 
 VAR_RESULT_COLUMNS = [
@@ -291,14 +315,39 @@ VAR_RESULT_COLUMNS = [
 ]
 
 
-def var_results(parametric: DataFrame, historical: DataFrame, components: DataFrame) -> DataFrame:
-    """The VaR results table: both methods per portfolio, with component maps on parametric rows."""
-    comp_map = components.groupBy("portfolio_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("commodity", "component_var_usd"))).alias("component_var")
+def var_results(
+    weights: DataFrame,
+    panel: DataFrame,
+    confidence: float = 0.99,
+    horizon: int = 1,
+    value: float = 1_000_000.0,
+    calculation_date: date = date(2026, 12, 31),
+) -> DataFrame:
+    """The VaR results table: both methods per portfolio, with component maps on parametric rows.
+
+    The panel is built and aggregated once for all measures; the rows equal
+    those of ``parametric_var``, ``component_var`` and ``historical_var``.
+    """
+    by_date = Window.partitionBy("portfolio_id").orderBy("price_date")
+    full = F.row_number().over(by_date) >= horizon
+    summed = F.sum("portfolio_return").over(by_date.rowsBetween(1 - horizon, 0))
+    stats = _ranked(panel.withColumn("horizon_return", F.when(full, summed)), confidence).groupBy("portfolio_id").agg(*_moments(), *_tail())
+    # At most one weight per commodity.
+    held = weights.groupBy("portfolio_id").agg(F.map_from_entries(F.collect_list(F.struct("commodity", "weight"))).alias("_weights"))
+    known = held.join(stats, on="portfolio_id", how="left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_obs", "n")})
+
+    covariances = F.create_map(*(x for c in COMMODITY_CODES for x in (F.lit(c), F.col(f"cov_{c}"))))
+    parts = F.transform_values(
+        "_weights",
+        lambda code, weight: F.when(F.col("n_obs") >= 2, round_half_away(_component(F.col("_cov")[code], weight, confidence, horizon, value), 2)),
+    )
+    no_parts = F.lit(None).cast("map<string,double>")
+    both = F.array(
+        F.struct(*_parametric_columns(confidence, horizon, value, calculation_date), parts.alias("component_var")),
+        F.struct(*_historical_columns(confidence, horizon, value, calculation_date), no_parts.alias("component_var")),
     )
-    p = parametric.join(comp_map, on="portfolio_id", how="left")
-    h = historical.withColumn("component_var", F.lit(None).cast("map<string,double>"))
-    return p.select(*VAR_RESULT_COLUMNS).unionByName(h.select(*VAR_RESULT_COLUMNS))
+    rows = known.withColumn("_cov", covariances).select("portfolio_id", F.explode(both).alias("_row"))
+    return rows.select("portfolio_id", "_row.*").select(*VAR_RESULT_COLUMNS)
 
 
 def latest_snapshot(df: DataFrame, date_col: str = "calculation_date", known: date | None = None) -> DataFrame:
@@ -350,21 +399,28 @@ def trailing_parametric(
     Returns are centred on the portfolio's own mean and the running sums are
     accumulated as DECIMAL, which is exact: the window sum, a difference of
     two running sums, then carries no cancellation error, and the moments
-    match a direct two-pass computation to double precision. Dates without a
-    full window get no row.
+    match a direct two-pass computation to double precision. They are first
+    divided by a power of two near the portfolio's largest return, which loses
+    nothing and keeps any size of weights within the DECIMAL's range. Dates
+    without a full window get no row. ``next_return`` is the return of the next
+    complete date, null on the last one.
     """
     ordered = Window.partitionBy("portfolio_id").orderBy("price_date")
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("portfolio_id")
     r = F.col("portfolio_return")
-    centred = panel.select(
-        "portfolio_id", "price_date", r.alias("_r"), F.avg(r).over(whole).alias("_c")
-    ).withColumn("_x", F.col("_r") - F.col("_c"))
+    centred = (
+        panel.select("portfolio_id", "price_date", r.alias("_r"), F.avg(r).over(whole).alias("_c"), F.max(F.abs(r)).over(whole).alias("_most"))
+        .withColumn("_unit", F.when(F.col("_most") > 0, F.pow(F.lit(2.0), F.ceil(F.log2("_most")))).otherwise(F.lit(1.0)))
+        .withColumn("_x", (F.col("_r") - F.col("_c")) / F.col("_unit"))
+    )
     exact = "decimal(38,28)"
     sums = centred.select(
         "portfolio_id",
         "price_date",
         "_c",
+        "_unit",
+        F.lead("_r").over(ordered).alias("next_return"),
         F.row_number().over(ordered).alias("_i"),
         F.sum(F.col("_x").cast(exact)).over(running).alias("_s1"),
         F.sum((F.col("_x") * F.col("_x")).cast(exact)).over(running).alias("_s2"),
@@ -374,19 +430,22 @@ def trailing_parametric(
     framed = sums.select(
         "portfolio_id",
         "price_date",
+        "next_return",
         "_c",
+        "_unit",
         "_i",
         (F.col("_s1") - F.coalesce(F.lag("_s1", window).over(ordered), zero)).cast("double").alias("_w1"),
         (F.col("_s2") - F.coalesce(F.lag("_s2", window).over(ordered), zero)).cast("double").alias("_w2"),
     ).filter(F.col("_i") >= window)
-    mean = F.col("_w1") / F.lit(n) + F.col("_c")
+    mean = F.col("_w1") * F.col("_unit") / F.lit(n) + F.col("_c")
     var_ = (F.col("_w2") - F.col("_w1") * F.col("_w1") / F.lit(n)) / F.lit(n - 1.0)
     rolled = framed.select(
         "portfolio_id",
         F.col("price_date").alias("calculation_date"),
         F.lit(window).cast("bigint").alias("n_obs"),
         mean.alias("_mean"),
-        F.sqrt(F.greatest(var_, F.lit(0.0))).alias("_sd"),
+        (F.sqrt(F.greatest(var_, F.lit(0.0))) * F.col("_unit")).alias("_sd"),
+        "next_return",
     )
     meas = parametric_measures(F.col("n_obs"), F.col("_mean"), F.col("_sd"), confidence, horizon, value)
     return rolled.select(
@@ -399,6 +458,7 @@ def trailing_parametric(
         meas["cvar_usd"].alias("cvar_usd"),
         F.lit(None).cast("bigint").alias("breaches_last_year"),
         meas["expected_breaches"].alias("expected_breaches"),
+        "next_return",
     )
 
 
@@ -500,25 +560,16 @@ def var_breach_history(history: DataFrame, confidence: float = 0.99) -> DataFram
     ).orderBy(F.col("calculation_date").desc(), "method", "portfolio_id")
 
 
-def var_backtest(trailing_parametric_rows: DataFrame, panel: DataFrame, confidence: float = 0.99, value: float = 1_000_000.0) -> DataFrame:
+def var_backtest(trailing_parametric_rows: DataFrame, confidence: float = 0.99, value: float = 1_000_000.0) -> DataFrame:
     """Back-test trailing parametric VaR against the next complete date's return.
 
-    The next return comes from a ``lead`` over each portfolio's complete
-    dates; the VaR rows join on (portfolio, date), both sides partitioned by
-    portfolio.
+    Each VaR row already carries that return, so there is no join and no
+    exchange beyond the one of the trailing windows.
     """
-    nxt = Window.partitionBy("portfolio_id").orderBy("price_date")
-    realised = panel.select(
-        "portfolio_id",
-        F.col("price_date").alias("calculation_date"),
-        F.lead("portfolio_return").over(nxt).alias("_next"),
-    ).filter(F.col("_next").isNotNull())
-    tests = trailing_parametric_rows.select("portfolio_id", "calculation_date", "var_usd").join(
-        realised, on=["portfolio_id", "calculation_date"], how="inner"
-    )
-    exception = (F.col("_next") * F.lit(float(value))) < -F.col("var_usd")
+    exception = (F.col("next_return") * F.lit(float(value))) < -F.col("var_usd")
     return (
-        tests.groupBy("portfolio_id")
+        trailing_parametric_rows.where("next_return IS NOT NULL")
+        .groupBy("portfolio_id")
         .agg(F.count(F.lit(1)).alias("n_tests"), F.count_if(exception).alias("exceptions"))
         .withColumn("expected_exceptions", F.lit(1.0 - confidence) * F.col("n_tests").cast("double"))
         .withColumn("exception_rate", F.col("exceptions").cast("double") / F.col("n_tests").cast("double"))

@@ -8,9 +8,8 @@ computed after it.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,36 +196,16 @@ def component_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return var.component_var(ctx.weights, ctx.panel, p.confidence, p.horizon, p.portfolio_value)
 
 
-@contextmanager
-def _persisted(*frames: DataFrame):
-    """Keep frames that one write reads several times in memory (spilling to disk)
-    for the duration of that write. Cached blocks lost with an executor are
-    recomputed from lineage, and the frames keep their partitioning."""
-    for f in frames:
-        f.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield frames
-    finally:
-        for f in frames:
-            f.unpersist()
-
-
-def _historical(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
+def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir)
     p = ctx.params
-    hz = portfolio.horizon_returns(ctx.panel if panel is None else panel, p.horizon)
+    hz = portfolio.horizon_returns(ctx.panel, p.horizon)
     return var.historical_var(ctx.weights, hz, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
 
 
-def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _historical(_ctx(spark, data_dir))
-
-
-def _var_results(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
+def _var_results(ctx: RiskContext) -> DataFrame:
     p = ctx.params
-    panel = ctx.panel if panel is None else panel
-    param = var.parametric_var(ctx.weights, panel, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
-    comps = var.component_var(ctx.weights, panel, p.confidence, p.horizon, p.portfolio_value)
-    return var.var_results(param, _historical(ctx, panel), comps)
+    return var.var_results(ctx.weights, ctx.panel, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
 
 
 def portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,38 +224,45 @@ def var_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return var.var_summary(_var_results(ctx), calculation_date=ctx.params.calculation_date)
 
 
-def _trailing(ctx: RiskContext, panel: DataFrame | None = None) -> DataFrame:
+def _trailing(ctx: RiskContext, between: tuple[date, date] | None = None) -> DataFrame:
     p = ctx.params
-    panel = ctx.panel if panel is None else panel
+    look_back = max(p.parametric_window, p.historical_window + p.horizon)
+    panel = portfolio.return_panel(ctx.weights, ctx.returns, between, look_back)
     hz = portfolio.horizon_returns(panel, p.horizon)
-    return var.trailing_var(panel, hz, p.parametric_window, p.historical_window, p.confidence, p.horizon, p.portfolio_value)
+    rows = var.trailing_var(panel, hz, p.parametric_window, p.historical_window, p.confidence, p.horizon, p.portfolio_value)
+    return rows.where(F.col("calculation_date").between(*between)) if between else rows
 
 
-def trailing_var(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing-window VaR on every date, appended to the history by calculation date."""
+VAR_HISTORY = "gold/var_history"
+
+
+def trailing_var(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Trailing-window VaR, stored by calculation date.
+
+    Computes every date, or only those from ``first`` to ``last`` (default: the
+    same day) with the returns that their windows need. Stored rows of other
+    dates stay.
+    """
     ctx = _ctx(spark, data_dir)
-    # The range partitioning of the write samples its input first; persisting the
-    # computed rows keeps that sample from recomputing the windows.
-    with _persisted(_trailing(ctx)) as (rows,):
-        history = ctx.lake.write(
-            rows, "gold/var_history", partition_by=["calculation_date"], cluster_by=["portfolio_id", "method"]
-        )
-    return history.select(
-        *var.TRAILING_COLUMNS
-    )
+    between = (first, last or first) if first else None
+    history = ctx.lake.write(_trailing(ctx, between), VAR_HISTORY, partition_by=["calculation_date"], gather=True)
+    rows = history.select(*var.TRAILING_COLUMNS)
+    return rows.where(F.col("calculation_date").between(*between)) if between else rows
 
 
 def var_breach_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches of every stored VaR result; the history is computed first if there is none."""
     ctx = _ctx(spark, data_dir)
-    return var.var_breach_history(_trailing(ctx), ctx.params.confidence)
+    if not ctx.lake.exists(VAR_HISTORY):
+        trailing_var(spark, data_dir)
+    return var.var_breach_history(ctx.lake.read(VAR_HISTORY, schema=_trailing(ctx).schema), ctx.params.confidence)
 
 
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     p = ctx.params
-    panel = ctx.panel
-    rows = var.trailing_parametric(panel, p.parametric_window, p.confidence, 1, p.portfolio_value)
-    return var.var_backtest(rows, panel, p.confidence, p.portfolio_value)
+    rows = var.trailing_parametric(ctx.panel, p.parametric_window, p.confidence, 1, p.portfolio_value)
+    return var.var_backtest(rows, p.confidence, p.portfolio_value)
 
 
 def var_by_portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +307,7 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     p = ctx.params
     hist = margin.margin_history(ctx.book, ctx.prices, ctx.fx_rates, p.history_first, p.history_last)
     hist = hist.withColumn("scope", F.lit("live"))
-    ctx.lake.write(hist, "gold/margin_impacts", partition_by=["scope", "calculation_date"], cluster_by=["contract_id"])
+    ctx.lake.write(hist, "gold/margin_impacts", partition_by=["scope", "calculation_date"], gather=True)
     stored = ctx.lake.read("gold/margin_impacts", schema=hist.schema)
     dates = margin.month_ends(p.history_first, p.history_last)
     return stored.filter((F.col("scope") == "live") & F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])
@@ -542,7 +528,10 @@ def risk_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the row count of each table written. Running a date again replaces
     its rows; results of other dates stay.
     """
-    lake = _ctx(spark, data_dir).lake
+    ctx = _ctx(spark, data_dir)
+    lake = ctx.lake
+    if lake.exists(VAR_HISTORY):
+        trailing_var(spark, data_dir, ctx.params.calculation_date)
     counts = [("var_results", portfolio_var(spark, data_dir).count()), ("margin_impacts", contract_margins(spark, data_dir).count())]
     for report in (top_contracts, var_summary, volatility_summary, fx_summary, margin_call_alerts, pnl_by_commodity, var_breach_history):
         counts.append((report.__name__, lake.write(report(spark, data_dir), f"reports/{report.__name__}").count()))

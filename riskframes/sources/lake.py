@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Lake:
         name: str,
         mode: str = "overwrite",
         partition_by: list[str] | None = None,
-        cluster_by: list[str] | None = None,
+        gather: bool = False,
     ) -> DataFrame:
         """Write ``df`` as table ``name`` and return a scan of what was written.
 
@@ -37,14 +38,13 @@ class Lake:
         ``df``. Returning the scan cuts the lineage, so later stages read the
         stored table instead of recomputing it.
 
-        With ``cluster_by``, rows are first range-partitioned on the partition
-        columns followed by ``cluster_by``: each task then writes a contiguous
-        run of partitions (a few files per partition instead of one per task
-        and partition), and a large partition still spreads over several tasks.
+        With ``gather``, the rows of a partition first meet in one task, so a
+        table of many partitions gets a file for each instead of one per task
+        and partition. Adaptive execution splits a partition that is too large
+        for one task.
         """
-        if partition_by and cluster_by:
-            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = df.repartitionByRange(parts, *partition_by, *cluster_by)
+        if partition_by and gather:
+            df = df.hint("rebalance", *(F.col(c) for c in partition_by))
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
