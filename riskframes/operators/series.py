@@ -53,32 +53,53 @@ def rolling_volatility(returns: DataFrame, window_rows: int = 4) -> DataFrame:
     )
 
 
-def commodity_volatility(returns: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
-    """Whole-series daily and annualised volatility per commodity (unrounded)."""
-    return returns.groupBy("commodity").agg(
-        F.count("daily_return").alias("n_returns"),
-        F.stddev_samp("daily_return").alias("daily_vol"),
+def volatility(returns: DataFrame, key: str = "commodity", value: str = "daily_return", trading_days: int = TRADING_DAYS) -> DataFrame:
+    """Whole-series daily and annualised volatility of every ``key`` (unrounded).
+
+    Null returns don't count; fewer than two returns give null.
+    """
+    return returns.groupBy(key).agg(
+        F.count(value).alias("n_returns"),
+        F.stddev_samp(value).alias("daily_vol"),
     ).withColumn("annualized_vol", F.col("daily_vol") * F.lit(math.sqrt(trading_days)))
 
 
-def _drawdowns(prices: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
-    peak = F.max("price_usd").over(w)
-    return prices.withColumn("_dd", (peak - F.col("price_usd")) / peak)
+def _drawdowns(prices: DataFrame, key: str, value: str = "price_usd") -> DataFrame:
+    w = Window.partitionBy(key).orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(value).over(w)
+    return prices.withColumn("_dd", (peak - F.col(value)) / peak)
 
 
-def max_drawdown(prices: DataFrame) -> DataFrame:
-    """Largest fall from a running peak per commodity, as a positive fraction.
+def max_drawdown(prices: DataFrame, key: str = "commodity", value: str = "price_usd") -> DataFrame:
+    """Largest fall from a running peak of every ``key``, as a positive fraction.
 
     The running peak is a cumulative ``max`` window, evaluated in one pass.
     """
     return (
-        _drawdowns(prices, ["commodity"])
-        .groupBy("commodity")
+        _drawdowns(prices, key, value)
+        .groupBy(key)
         .agg(F.count(F.lit(1)).alias("n_prices"), F.max("_dd").alias("max_drawdown"))
     )
 
 
+def portfolio_swings(panel: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
+    """Volatility of every portfolio and the largest fall of its compounded value from a peak.
+
+    A portfolio starts at a value of 1, which counts as its first peak. A loss
+    of the whole value or more leaves a drawdown of 1 or more.
+    """
+    by_date = Window.partitionBy("portfolio_id").orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
+    valued = panel.select("portfolio_id", "price_date", "portfolio_return", F.product(1 + F.col("portfolio_return")).over(by_date).alias("_value"))
+    peak = F.greatest(F.lit(1.0), F.max("_value").over(by_date))
+    sd = F.stddev_samp("portfolio_return")
+    return valued.withColumn("_dd", (peak - F.col("_value")) / peak).groupBy("portfolio_id").agg(
+        F.count("portfolio_return").alias("n_returns"),
+        sd.alias("daily_vol"),
+        (sd * F.lit(math.sqrt(trading_days))).alias("annualized_vol"),
+        F.max("_dd").alias("max_drawdown"),
+    )
+
+
 def volatility_summary(returns: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
     """Per-commodity return statistics and price change, most volatile first.
 
@@ -130,7 +151,7 @@ def risk_metrics(
     )
     recent = Window.partitionBy("commodity").orderBy(F.col("price_date").desc())
     window = eligible.withColumn("_rn", F.row_number().over(recent)).filter(F.col("_rn") <= window_days)
-    with_dd = _drawdowns(window, ["commodity"])
+    with_dd = _drawdowns(window, "commodity")
     sd = F.stddev_samp("daily_return")
     return with_dd.groupBy("commodity").agg(
         F.lit(calculation_date).alias("calculation_date"),

@@ -99,7 +99,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commodity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.commodity_volatility(_ctx(spark, data_dir).returns)
+    return series.volatility(_ctx(spark, data_dir).returns)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +174,11 @@ def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.portfolio_returns(_ctx(spark, data_dir).panel)
 
 
+def portfolio_swings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility and largest drawdown of every portfolio."""
+    return series.portfolio_swings(_ctx(spark, data_dir).panel)
+
+
 def horizon_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return portfolio.horizon_returns(ctx.panel, ctx.params.horizon_returns_days)

@@ -1,7 +1,7 @@
 """Readers for the raw feeds and writers for published tables."""
 
-from riskframes.sources.csv import read_contracts_csv, write_csv
+from riskframes.sources.csv import read_feed_csv, write_csv
 from riskframes.sources.feeds import read_feed
 from riskframes.sources.lake import Lake
 
-__all__ = ["Lake", "read_contracts_csv", "read_feed", "write_csv"]
+__all__ = ["Lake", "read_feed_csv", "read_feed", "write_csv"]

@@ -1,14 +1,15 @@
-"""Headed, quoted CSV files in the contract layout.
+"""Headed CSV files of the feeds.
 
-Layout: one header line; strings quoted with embedded quotes doubled; NULL
+Layout: one header line; strings quoted where they need it, with embedded quotes doubled; NULL
 as an empty unquoted field and the empty string as ``""``; ISO dates;
 ISO timestamps with microseconds and a UTC offset. Reading never infers
-types: the declared contract schema is imposed.
+types: the declared schema of the feed is imposed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframes.schemas import CONTRACTS
@@ -28,7 +29,7 @@ _COMMON = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` in the headed CSV layout (strings always quoted)."""
+    """Write ``df`` in the headed CSV layout (strings quoted where they need it)."""
     (
         df.write.mode("overwrite")
         .options(**_COMMON)
@@ -42,10 +43,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_contracts_csv(
+def read_feed_csv(
     spark: SparkSession, path: str, schema: T.StructType = CONTRACTS, on_malformed: str = "fail"
 ) -> DataFrame | tuple[DataFrame, DataFrame]:
-    """Read contract CSV files under ``path`` with the declared schema.
+    """Read CSV files of one feed under ``path`` with its declared schema.
+
+    The header says which columns the files hold and in what order; columns of
+    the schema that they lack are null. A column that the schema doesn't know
+    is an error, since its values would be lost.
 
     ``on_malformed="fail"`` (default) fails the read on the first malformed
     line. ``on_malformed="reject"`` returns ``(rows, rejects)`` where
@@ -61,11 +66,16 @@ def read_contracts_csv(
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "false")
     )
+    header = spark.read.options(**_COMMON).csv(path).columns
+    if unknown := [c for c in header if c not in schema.names]:
+        raise ValueError(f"columns that the feed doesn't have: {', '.join(unknown)}")
+    held = T.StructType([schema[c] for c in header])
+    columns = [F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
     if on_malformed == "fail":
-        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+        return reader.schema(held).option("mode", "FAILFAST").csv(path).select(*columns)
     if on_malformed != "reject":
         raise ValueError("on_malformed must be 'fail' or 'reject'")
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+    with_corrupt = T.StructType(held.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     raw = (
         reader.schema(with_corrupt)
         .option("mode", "PERMISSIVE")
@@ -73,6 +83,6 @@ def read_contracts_csv(
         .csv(path)
         .cache()
     )
-    good = raw.filter(raw[CORRUPT_COLUMN].isNull()).drop(CORRUPT_COLUMN)
+    good = raw.filter(raw[CORRUPT_COLUMN].isNull()).select(*columns)
     rejects = raw.filter(raw[CORRUPT_COLUMN].isNotNull()).select(CORRUPT_COLUMN)
     return good, rejects

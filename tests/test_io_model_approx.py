@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframes.operators import clean, exposure, model, portfolio, series, var
-from riskframes.schemas import CONTRACTS
-from riskframes.sources.csv import read_contracts_csv, write_csv
+from riskframes.schemas import COMMODITY_QUOTES, CONTRACTS, FX_QUOTES
+from riskframes.sources.csv import read_feed_csv, write_csv
 from riskframes.sources.feeds import read_feed
 from tests.builders import contracts
 
@@ -30,7 +30,7 @@ def test_csv_round_trip_keeps_every_value(spark):
     )
     folder = tempfile.mkdtemp(prefix="csv-") + "/contracts"
     write_csv(rows, folder)
-    back = read_contracts_csv(spark, folder)
+    back = read_feed_csv(spark, folder)
     assert back.schema == CONTRACTS
     assert sorted(back.collect()) == sorted(rows.collect())
 
@@ -43,8 +43,8 @@ def test_csv_malformed_line_fails_or_is_rejected(spark):
     with open(os.path.join(folder, "part.csv"), "w") as f:
         f.write("\n".join([header, good, bad]) + "\n")
     with pytest.raises(Exception):
-        read_contracts_csv(spark, folder).collect()
-    rows, rejects = read_contracts_csv(spark, folder, on_malformed="reject")
+        read_feed_csv(spark, folder).collect()
+    rows, rejects = read_feed_csv(spark, folder, on_malformed="reject")
     assert [r.contract_id for r in rows.collect()] == ["C1"]
     assert rejects.count() == 1
 
@@ -53,7 +53,7 @@ def test_csv_round_trip_of_the_contract_feed(spark, data_dir):
     feed = read_feed(spark, data_dir, "contracts")
     folder = tempfile.mkdtemp(prefix="csv-") + "/contracts"
     write_csv(feed, folder)
-    back = read_contracts_csv(spark, folder)
+    back = read_feed_csv(spark, folder)
     assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
 
 
@@ -136,3 +136,29 @@ def test_notional_total_is_order_independent(spark, data_dir):
     a = margin.margin_summary(impacts).collect()
     b = margin.margin_summary(impacts.repartition(13).sortWithinPartitions(F.rand(3))).collect()
     assert sorted(a, key=str) == sorted(b, key=str)
+
+
+@pytest.mark.parametrize(
+    "schema, lines, expected",
+    [
+        (COMMODITY_QUOTES, ["price_id,commodity,price_date,price_usd,unit,volume,open_usd,high_usd,low_usd,close_usd,source", "Q1,Ni,2026-01-05,17000.50,USD/t,900,1,2,3,4,desk"], {"price_usd": 17000.5, "price_date": "2026-01-05", "batch_id": None}),
+        (FX_QUOTES, ["fx_id,currency,price_date,rate_to_usd,bid,ask,source", "F1,AUD,2026-01-05,0.65,0.64,0.66,desk"], {"rate_to_usd": 0.65, "ingestion_ts": None}),
+        (CONTRACTS, ["contract_id,contract_type,commodity,notional_volume_tonnes,strike_price_usd,current_price_usd,contract_date,maturity_date,counterparty,currency,fx_rate,margin_pct,status", "C1,forward,Co,500.00,32000,33500,2026-01-05,2026-09-30,Acme,USD,1.00,0.15,active"], {"maturity_date": date(2026, 9, 30), "margin_pct": 0.15, "portfolio_id": None}),
+    ],
+)
+def test_csv_files_may_lack_columns_of_the_feed(spark, schema, lines, expected):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")  # made-up rows
+    rows = read_feed_csv(spark, folder, schema)
+    assert rows.schema == schema
+    row = rows.first().asDict()
+    assert {name: row[name] for name in expected} == expected
+
+
+def test_csv_files_with_an_unknown_column_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("fx_id,colour\nF1,red\n")
+    with pytest.raises(ValueError, match="colour"):
+        read_feed_csv(spark, folder, FX_QUOTES)

@@ -40,6 +40,17 @@ def test_the_risk_refresh_can_be_repeated(spark):
     assert {r.table_name: r.row_count for r in jobs.risk_reports_refresh(spark, SMALL).collect()} == first
 
 
+def test_joint_var_results_equal_the_single_measures(spark):
+    joint = {(r.portfolio_id, r.method): r for r in jobs.portfolio_var(spark, SMALL).collect()}
+    single = [*jobs.parametric_var(spark, SMALL).collect(), *jobs.historical_var(spark, SMALL).collect()]
+    assert len(joint) == len(single)
+    for r in single:
+        both = joint[r.portfolio_id, r.method]
+        assert (both.n_obs, both.var_usd, both.cvar_usd, both.breaches_last_year) == (r.n_obs, r.var_usd, r.cvar_usd, r.breaches_last_year)
+    for r in jobs.component_var(spark, SMALL).collect():
+        assert joint[r.portfolio_id, "parametric"].component_var[r.commodity] == r.component_var_usd
+
+
 def test_model_scores_are_recorded(spark):
     scores = jobs.score_margin_model(spark, SMALL).first()
     runs = jobs._ctx(spark, SMALL).lake.read("model/margin_model_runs").collect()
