@@ -187,3 +187,18 @@ def test_trailing_historical_matches_brute_force(spark):
         k = min(max(math.floor((1.0 - 0.9) * 20), 0), 19)
         assert row.var_usd == pytest.approx(abs(window[k]) * 1_000_000, abs=0.011)
         assert row.breaches_last_year == sum(1 for x in window if x < window[k])
+
+
+def test_trailing_var_of_one_date_equals_the_full_run(spark):
+    rng = np.random.default_rng(3)
+    returns = series(spark, {code: list(rng.normal(0, 0.01, 40)) for code in ("Ni", "Co")})
+    held = weights(spark, [("a", "Ni", 1.0), ("b", "Ni", 5e6), ("b", "Co", -2.0)])  # weights may be of any size
+    day = date(2026, 1, 31)
+
+    def run(between=None):
+        panel = portfolio.return_panel(held, returns, between, look_back=16)
+        rows = var.trailing_var(panel, portfolio.horizon_returns(panel, 1), parametric_window=10, historical_window=15)
+        return {(r.portfolio_id, r.method): r for r in rows.where(rows.calculation_date == day).collect()}
+
+    full = run()
+    assert len(full) == 4 and run((day, day)) == full
