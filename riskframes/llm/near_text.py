@@ -4,7 +4,9 @@ Candidates come from MinHash with tensored banding: instead of one fresh band of
 hashes per table, two small collections of half-bands are computed and every
 pair of halves keys one table. 2 x 7 halves of 3 hashes give 49 tables of 6
 hashes from 42 hash functions instead of 294. Candidates are confirmed on the
-full shingle sets.
+full shingle sets, after a bound on their differences has ruled out most of those
+just below the threshold: each set keeps the parity of its shingle count in 1,024
+cells, and two sets differ in at least as many shingles as cells.
 
 Texts with equal sets are merged first. A text with too many shingles that no
 other candidate has cannot be linked at all and drops out. Every other text is
@@ -39,7 +41,10 @@ FLIP, SPREAD = _random.integers(0, 1 << 63, (2, HASHES), dtype=np.uint64)
 SPREAD |= np.uint64(1)
 TABLE = np.arange(HALVES * HALVES, dtype=np.uint64).reshape(HALVES, HALVES)
 
-SKETCH = "n_shingles long, set_a long, set_b long, halves array<long>, marks binary"
+PARITY_WORDS = 16
+PARITY_CELLS = np.uint64(64 * PARITY_WORDS - 1)
+
+SKETCH = "n_shingles long, set_a long, set_b long, halves array<long>, marks binary, parity array<long>"
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -50,23 +55,30 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit per cell: whether an odd number of the set's shingles fall there."""
+    odd = np.bincount((shingles & PARITY_CELLS).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, half-band keys and one byte of each MinHash."""
+    """Per document: set size, a 128-bit fingerprint of the set, half-band keys, one byte of each MinHash and cell parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fold = np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, HALF_HASHES + 1, dtype=np.uint64)
         for batch in batches:
-            sizes, prints, halves, marks = [], [], [], []
+            sizes, prints, halves, marks, parity = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 least = _signature(shingles)
                 sizes.append(len(shingles))
                 prints.append((shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
                 halves.append(mix((mix(least).reshape(-1, HALF_HASHES) * fold).sum(1, dtype=np.uint64)).view(np.int64))
                 marks.append((mix(least) & np.uint64(255)).astype(np.uint8).tobytes())
+                parity.append(_parity(shingles))
             pair = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]), pa.array(halves, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "halves", "marks"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(pair[:, 0]), pa.array(pair[:, 1]), pa.array(halves, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(parity, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "halves", "marks", "parity"],
             )
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -105,24 +117,29 @@ def _linkable(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return nodes.join(own, "node", "left").withColumn("common", common).drop("own").where(100 * F.col("common") >= PERCENT * F.col("n_shingles"))
 
 
-def _may_link(n_a: str, common_a: str, n_b: str, common_b: str) -> Column:
-    """Whether two texts could be similar enough, by set sizes and common shingles alone."""
-    most = F.least(common_a, common_b)
-    return 100 * most >= PERCENT * (F.col(n_a) + F.col(n_b) - most)
+def _may_link(a: str, b: str) -> Column:
+    """Whether two texts could be similar enough, by set sizes, common shingles and cell parities alone.
+
+    ``a`` and ``b`` are the endings of the two sides' column names.
+    """
+    total = F.col(f"n_shingles_{a}") + F.col(f"n_shingles_{b}")
+    most = F.least(f"common_{a}", f"common_{b}")
+    cells = sum(F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(PARITY_WORDS))
+    return (100 * most >= PERCENT * (total - most)) & ((100 + PERCENT) * cells <= (100 - PERCENT) * total)
 
 
 def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs that may be similar enough by their sizes and MinHashes, with the number of hashes they ``share``."""
 
     def side(s: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("common").alias(f"common_{s}"), F.col("marks").alias(f"marks_{s}"))
+        return nodes.select(F.col("node").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("n_shingles", "common", "parity", "marks")))
 
     @F.pandas_udf("int")
     def shared(left: pd.Series, right: pd.Series) -> pd.Series:
         rows = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, HASHES) for x in (left, right)]
         return pd.Series((rows[0] == rows[1]).sum(1).astype(np.int32))
 
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("n_a", "common_a", "n_b", "common_b"))
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("a", "b"))
     return sized.withColumn("share", shared("marks_a", "marks_b")).where(F.col("share") >= MIN_SHARED).select("a", "b", "share")
 
 
@@ -139,7 +156,7 @@ def _across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFram
     meeting = store(placed.join(mixed, "key").join(nodes.drop("marks"), "node"), "meeting")
 
     def side(s: str) -> DataFrame:
-        return meeting.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "largest", "n_shingles", "common", "halves")))
+        return meeting.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "largest", "n_shingles", "common", "halves", "parity")))
 
     def first(start: int) -> Column:
         return F.coalesce(*(F.when(F.col("halves_x")[start + k] == F.col("halves_y")[start + k], k) for k in range(HALVES)))
@@ -147,7 +164,7 @@ def _across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFram
     table = F.col("key").bitwiseAND(63)
     once = (F.col("component_y") == F.col("largest_y")) | (F.col("node_x") < F.col("node_y"))
     met = side("x").where("component_x <> largest_x").join(side("y"), "key").where(
-        (F.col("component_x") != F.col("component_y")) & once & (table == first(0) * HALVES + first(HALVES)) & _may_link("n_shingles_x", "common_x", "n_shingles_y", "common_y")
+        (F.col("component_x") != F.col("component_y")) & once & (table == first(0) * HALVES + first(HALVES)) & _may_link("x", "y")
     )
     return met.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
 
@@ -190,7 +207,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     made = store(sketches(rows, "doc_id", "text"), "sketches")
     equal = made.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    known = store(made.join(equal, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "node", F.when(F.col("doc_id") == F.col("node"), F.struct("halves", "marks")).alias("own")), "sets")
+    known = store(made.join(equal, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "node", F.when(F.col("doc_id") == F.col("node"), F.struct("halves", "marks", "parity")).alias("own")), "sets")
     nodes = known.where("own IS NOT NULL").select("node", "n_shingles", "own.*").dropDuplicates(["node"])
 
     keys = _table_keys(nodes)
