@@ -271,6 +271,39 @@ def live_at_month_ends(book: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def live_at(book: DataFrame, day: date) -> DataFrame:
+    """The contracts that are live on ``day``."""
+    return book.where((F.col("contract_date") <= F.lit(day)) & (F.col("maturity_date") >= F.lit(day)))
+
+
+def live_notionals(book: DataFrame, snapshot: DataFrame, day: date) -> DataFrame:
+    """``(portfolio_id, commodity, notional_usd)`` of every contract that is live on ``day``, at its market price."""
+    slim = live_at(book, day).select("portfolio_id", "commodity", "currency", "notional_volume_tonnes", "strike_price_usd")
+    marked = mark_to_market(attach_market_data(slim, snapshot, day))
+    return marked.select("portfolio_id", "commodity", round_half_away("_notional", 2).alias("notional_usd"))
+
+
+PRICE_SHOCKS = (-20, -10, 0, 10, 20)
+
+
+def margin_stress(book: DataFrame, snapshot: DataFrame, day: date, shocks: tuple[int, ...] = PRICE_SHOCKS) -> DataFrame:
+    """Totals of each book's live contracts on ``day`` if all commodity prices moved by each of ``shocks`` percent.
+
+    FX rates stay. Contracts without a book form one of their own. A contract
+    becomes one row per shock, which each task sums up before the shuffle.
+    """
+    slim = live_at(book, day).select("portfolio_id", "commodity", "currency", "notional_volume_tonnes", "strike_price_usd", "margin_pct")
+    shocked = attach_market_data(slim, snapshot, day).withColumn("price_shock_pct", F.explode(F.array(*map(F.lit, shocks))))
+    shocked = shocked.withColumn("_price", F.col("_price") * (1 + F.col("price_shock_pct") / 100))
+    return margin_call(margin_requirement(mark_to_market(shocked))).groupBy("portfolio_id", "price_shock_pct").agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.count_if("margin_call_triggered").alias("margin_calls"),
+        money_sum(round_half_away("_notional", 2)).alias("total_notional_usd"),
+        money_sum(round_half_away("_pnl", 2)).alias("total_unrealized_pnl_usd"),
+        money_sum(round_half_away("_required", 2)).alias("total_margin_required_usd"),
+    )
+
+
 def margin_history(
     book: DataFrame, prices: DataFrame, fx_rates: DataFrame, first: date, last: date, keep: list[str] | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframes.functions.codes import COMMODITY_CODES
+from riskframes.functions.codes import COMMODITY_CODES, strip_ws
 from riskframes.functions.rounding import round_half_away
 
 TRADING_DAYS = 252
@@ -163,3 +163,53 @@ def risk_metrics(
         F.kurtosis("daily_return").alias("kurtosis"),
         (F.lit(100.0) * F.max("_dd")).alias("max_drawdown_pct"),
     )
+
+
+def portfolio_risk_metrics(panel: DataFrame, calculation_date: date, window_days: int = TRADING_DAYS, trading_days: int = TRADING_DAYS) -> DataFrame:
+    """Trailing-window risk statistics of every portfolio, as ``risk_metrics`` has them per commodity.
+
+    The window is a portfolio's last ``window_days`` returns dated on or before
+    the calculation date. Its value is 1 on the window's first date and grows by
+    each later return; a portfolio whose value ever reaches 0 is lost, with a
+    drawdown of 100.
+    """
+    by_date = Window.partitionBy("portfolio_id").orderBy("price_date")
+    newest = Window.partitionBy("portfolio_id").orderBy(F.col("price_date").desc())
+    dated = panel.where(F.col("price_date") <= F.lit(calculation_date)).select("portfolio_id", "price_date", "portfolio_return")
+    window = dated.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= window_days)
+    growth = F.when(F.row_number().over(by_date) == 1, F.lit(1.0)).otherwise(1 + F.col("portfolio_return"))
+    valued = window.withColumn("_growth", growth).withColumn("_value", F.product("_growth").over(by_date.rowsBetween(Window.unboundedPreceding, 0)))
+    return _drawdowns(valued, "portfolio_id", "_value").groupBy("portfolio_id").agg(
+        F.lit(calculation_date).alias("calculation_date"),
+        F.lit(window_days).cast("int").alias("window_days"),
+        F.count(F.lit(1)).alias("n_obs"),
+        (F.lit(100.0 * math.sqrt(trading_days)) * F.stddev_samp("portfolio_return")).alias("daily_volatility"),
+        F.avg("portfolio_return").alias("mean_return"),
+        F.skewness("portfolio_return").alias("skewness"),
+        F.kurtosis("portfolio_return").alias("kurtosis"),
+        F.when(F.min("_value") <= 0, F.lit(100.0)).otherwise(100 * F.max("_dd")).alias("max_drawdown_pct"),
+    )
+
+
+def with_price_per_tonne(prices: DataFrame) -> DataFrame:
+    """Add ``is_per_kg`` and ``price_per_tonne``; only the unit USD/kg, in any case, counts as per kilogram."""
+    per_kg = F.coalesce(F.lower(strip_ws("unit")) == "usd/kg", F.lit(False))
+    return prices.withColumn("is_per_kg", per_kg).withColumn("price_per_tonne", F.when(per_kg, F.col("price_usd") * 1000).otherwise(F.col("price_usd")))
+
+
+def price_unit_audit(prices: DataFrame, trading_days: int = TRADING_DAYS) -> DataFrame:
+    """Volatility and drawdown of each commodity at the prices as quoted and at prices per tonne.
+
+    ``prices`` is the result of :func:`with_price_per_tonne`. Both measures come
+    from one pass over each commodity's series.
+    """
+    by_date = _by_commodity()
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    measures = []
+    for value, ending in (("price_usd", ""), ("price_per_tonne", "_per_tonne")):
+        before, peak = F.lag(value).over(by_date), F.max(value).over(so_far)
+        prices = prices.withColumn(f"_return{ending}", (F.col(value) - before) / before).withColumn(f"_dd{ending}", (peak - F.col(value)) / peak)
+        measures.append((F.stddev_samp(f"_return{ending}") * F.lit(math.sqrt(trading_days))).alias(f"annualized_vol{ending}"))
+        measures.append(F.max(f"_dd{ending}").alias(f"max_drawdown{ending}"))
+    found = prices.groupBy("commodity").agg(F.count(F.lit(1)).alias("n_prices"), F.count_if("is_per_kg").alias("n_per_kg"), *measures)
+    return found.select("commodity", "n_prices", "n_per_kg", "annualized_vol", "annualized_vol_per_tonne", "max_drawdown", "max_drawdown_per_tonne")

@@ -18,9 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframes.functions.codes import COMMODITY_CODES
+from riskframes.functions.codes import COMMODITY_CODES, commodity_code
 from riskframes.functions.normal import normal_constants
-from riskframes.functions.rounding import round_half_away
+from riskframes.functions.rounding import money_sum, round_half_away
+from riskframes.operators.portfolio import return_panel
 
 PARAMETRIC = "parametric"
 HISTORICAL = "historical_simulation"
@@ -107,8 +108,12 @@ def contract_risk(enriched: DataFrame, cvar: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- per portfolio
 
 
+def _usd(value: float | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(float(value))
+
+
 def _param_cols(
-    confidence: float, horizon: int, value: float, calculation_date: date | Column
+    confidence: float, horizon: int, value: float | Column, calculation_date: date | Column
 ) -> list[Column]:
     return [
         F.lit(confidence).alias("confidence_level"),
@@ -116,12 +121,12 @@ def _param_cols(
         (calculation_date if isinstance(calculation_date, Column) else F.lit(calculation_date)).alias(
             "calculation_date"
         ),
-        F.lit(float(value)).alias("portfolio_value_usd"),
+        _usd(value).alias("portfolio_value_usd"),
     ]
 
 
 def parametric_measures(
-    n: Column, mean: Column, sd: Column, confidence: float, horizon: int, value: float
+    n: Column, mean: Column, sd: Column, confidence: float, horizon: int, value: float | Column
 ) -> dict[str, Column]:
     """Normal VaR measures from the moments of the portfolio return.
 
@@ -136,7 +141,7 @@ def parametric_measures(
     ok = n >= 2
     loss = F.lit(z) * sd * F.lit(sqrt_h) - mean * F.lit(float(horizon))
     shortfall_scale = sd * F.lit(sqrt_h) * F.lit(phi) / F.lit(tail)
-    V = F.lit(float(value))
+    V = _usd(value)
     return {
         "var_usd": F.when(ok, round_half_away(F.abs(loss * V), 2)),
         "var_pct": F.when(ok, round_half_away(F.abs(loss) * F.lit(100.0), 4)),
@@ -173,7 +178,7 @@ def parametric_var(
     panel: DataFrame,
     confidence: float = 0.99,
     horizon: int = 1,
-    value: float = 1_000_000.0,
+    value: float | Column = 1_000_000.0,
     calculation_date: date = date(2026, 12, 31),
 ) -> DataFrame:
     """Normal (variance-covariance) VaR and expected shortfall of every portfolio."""
@@ -183,7 +188,7 @@ def parametric_var(
     return _portfolio_moments(weights, panel).select("portfolio_id", *columns, shortfall)
 
 
-def _parametric_columns(confidence: float, horizon: int, value: float, calculation_date: date) -> list[Column]:
+def _parametric_columns(confidence: float, horizon: int, value: float | Column, calculation_date: date) -> list[Column]:
     meas = parametric_measures(F.col("n_obs"), F.col("mean"), F.col("sd"), confidence, horizon, value)
     return [
         F.lit(PARAMETRIC).alias("method"),
@@ -198,10 +203,10 @@ def _parametric_columns(confidence: float, horizon: int, value: float, calculati
     ]
 
 
-def _component(cov: Column, weight: Column, confidence: float, horizon: int, value: float) -> Column:
+def _component(cov: Column, weight: Column, confidence: float, horizon: int, value: float | Column) -> Column:
     """``z·cov(r_i, r_p)·√h·w_i·V``."""
     z, _ = normal_constants(confidence)
-    return F.lit(z) * cov * F.lit(math.sqrt(horizon)) * weight * F.lit(float(value))
+    return F.lit(z) * cov * F.lit(math.sqrt(horizon)) * weight * _usd(value)
 
 
 def component_var(
@@ -209,7 +214,7 @@ def component_var(
     panel: DataFrame,
     confidence: float = 0.99,
     horizon: int = 1,
-    value: float = 1_000_000.0,
+    value: float | Column = 1_000_000.0,
 ) -> DataFrame:
     """Each weighted commodity's contribution to its portfolio's parametric VaR.
 
@@ -243,7 +248,7 @@ def historical_var(
     horizon_rets: DataFrame,
     confidence: float = 0.99,
     horizon: int = 1,
-    value: float = 1_000_000.0,
+    value: float | Column = 1_000_000.0,
     calculation_date: date = date(2026, 12, 31),
 ) -> DataFrame:
     """Historical-simulation VaR, tail mean and breach count of every portfolio.
@@ -283,8 +288,8 @@ def _tail() -> list[Column]:
     ]
 
 
-def _historical_columns(confidence: float, horizon: int, value: float, calculation_date: date) -> list[Column]:
-    V = F.lit(float(value))
+def _historical_columns(confidence: float, horizon: int, value: float | Column, calculation_date: date) -> list[Column]:
+    V = _usd(value)
     return [
         F.lit(HISTORICAL).alias("method"),
         *_param_cols(confidence, horizon, value, calculation_date),
@@ -315,12 +320,20 @@ VAR_RESULT_COLUMNS = [
 ]
 
 
+def _both_stats(panel: DataFrame, confidence: float, horizon: int) -> DataFrame:
+    """What both VaR methods need of each portfolio's returns, in one pass."""
+    by_date = Window.partitionBy("portfolio_id").orderBy("price_date")
+    full = F.row_number().over(by_date) >= horizon
+    summed = F.sum("portfolio_return").over(by_date.rowsBetween(1 - horizon, 0))
+    return _ranked(panel.withColumn("horizon_return", F.when(full, summed)), confidence).groupBy("portfolio_id").agg(*_moments(), *_tail())
+
+
 def var_results(
     weights: DataFrame,
     panel: DataFrame,
     confidence: float = 0.99,
     horizon: int = 1,
-    value: float = 1_000_000.0,
+    value: float | Column = 1_000_000.0,
     calculation_date: date = date(2026, 12, 31),
 ) -> DataFrame:
     """The VaR results table: both methods per portfolio, with component maps on parametric rows.
@@ -328,10 +341,7 @@ def var_results(
     The panel is built and aggregated once for all measures; the rows equal
     those of ``parametric_var``, ``component_var`` and ``historical_var``.
     """
-    by_date = Window.partitionBy("portfolio_id").orderBy("price_date")
-    full = F.row_number().over(by_date) >= horizon
-    summed = F.sum("portfolio_return").over(by_date.rowsBetween(1 - horizon, 0))
-    stats = _ranked(panel.withColumn("horizon_return", F.when(full, summed)), confidence).groupBy("portfolio_id").agg(*_moments(), *_tail())
+    stats = _both_stats(panel, confidence, horizon)
     # At most one weight per commodity.
     held = weights.groupBy("portfolio_id").agg(F.map_from_entries(F.collect_list(F.struct("commodity", "weight"))).alias("_weights"))
     known = held.join(stats, on="portfolio_id", how="left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_obs", "n")})
@@ -350,6 +360,59 @@ def var_results(
     return rows.select("portfolio_id", "_row.*").select(*VAR_RESULT_COLUMNS)
 
 
+def book_positions(contracts: DataFrame) -> DataFrame:
+    """Contracts and notional of every book and commodity; ``book`` names the book, also that of contracts without one."""
+    book = F.coalesce(F.concat(F.lit("="), "portfolio_id"), F.lit("")).alias("book")
+    return contracts.groupBy(book, "portfolio_id", "commodity").agg(F.count(F.lit(1)).alias("contracts"), money_sum("notional_usd").alias("notional_usd"))
+
+
+def book_var(
+    positions: DataFrame, returns: DataFrame, confidence: float = 0.99, horizon: int = 1, calculation_date: date = date(2026, 12, 31)
+) -> DataFrame:
+    """Both VaR methods for every book, weighted by what it holds and in USD of its own notional.
+
+    ``positions`` is a stored result of :func:`book_positions`: it is read twice.
+    A book without notional has no observations.
+    """
+    books = positions.groupBy("book", "portfolio_id").agg(F.sum("contracts").alias("contracts"), money_sum("notional_usd").alias("_value"))
+    share = F.col("notional_usd") / F.sum("notional_usd").over(Window.partitionBy("book"))
+    # Each weight fans out into a row per trading day, so the count of partitions is stated.
+    parts = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weights = positions.where("notional_usd > 0").repartition(parts, "book").select(F.col("book").alias("portfolio_id"), "commodity", share.alias("weight"))
+    stats = _both_stats(return_panel(weights, returns), confidence, horizon).withColumnRenamed("portfolio_id", "book")
+    known = books.join(stats, "book", "left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_obs", "n")})
+    methods = (columns(confidence, horizon, F.col("_value"), calculation_date) for columns in (_parametric_columns, _historical_columns))
+    rows = known.select("portfolio_id", "contracts", F.explode(F.array(*(F.struct(*m) for m in methods))).alias("_row"))
+    return rows.select("portfolio_id", "_row.method", "_row.calculation_date", "contracts", *(f"_row.{c}" for c in ("portfolio_value_usd", "n_obs", "var_usd", "var_pct", "cvar_usd", "loss_usd")))
+
+
+def equal_weight_var(
+    portfolio_weights: DataFrame,
+    returns: DataFrame,
+    given: DataFrame,
+    confidence: float = 0.99,
+    horizon: int = 1,
+    value: float = 1_000_000.0,
+    calculation_date: date = date(2026, 12, 31),
+) -> DataFrame:
+    """VaR of every portfolio at equal weights, beside ``given``, its ``var_results`` at its own.
+
+    Equal weights leave only the set of commodities to matter, so the VaR is
+    computed once per set (63 at most) and broadcast to the portfolios.
+    """
+    coded = portfolio_weights.select("portfolio_id", commodity_code("commodity").alias("commodity")).where("commodity IS NOT NULL")
+    held = coded.groupBy("portfolio_id").agg(F.sort_array(F.collect_set("commodity")).alias("_codes"))
+    held = held.select("portfolio_id", "_codes", F.size("_codes").alias("n_assets"), F.concat_ws("+", "_codes").alias("_set"))
+    sets = held.select("_set", "_codes", "n_assets").distinct()
+    weights = sets.select(F.col("_set").alias("portfolio_id"), F.explode("_codes").alias("commodity"), (1 / F.col("n_assets")).alias("weight"))
+    by_set = var_results(weights, return_panel(weights, returns), confidence, horizon, value, calculation_date)
+    by_set = by_set.select(F.col("portfolio_id").alias("_set"), "method", "n_obs", "var_usd", "cvar_usd")
+    own = given.select("portfolio_id", "method", F.col("var_usd").alias("given_var_usd"))
+    return held.join(F.broadcast(by_set), "_set").join(own, ["portfolio_id", "method"], "left").select(
+        "portfolio_id", "method", "n_assets", "n_obs", "var_usd", "cvar_usd", "given_var_usd"
+    )
+
+
 def latest_snapshot(df: DataFrame, date_col: str = "calculation_date", known: date | None = None) -> DataFrame:
     """Rows at the table-wide latest ``date_col`` (a one-row broadcast semi join),
     or at ``known`` when the caller already knows the latest date."""
@@ -390,7 +453,7 @@ TRAILING_COLUMNS = [
 
 
 def trailing_parametric(
-    panel: DataFrame, window: int = 252, confidence: float = 0.99, horizon: int = 1, value: float = 1_000_000.0
+    panel: DataFrame, window: int = 252, confidence: float = 0.99, horizon: int = 1, value: float | Column = 1_000_000.0
 ) -> DataFrame:
     """Parametric VaR on every complete date from exactly the last ``window`` returns.
 
@@ -507,12 +570,12 @@ def _sliding_order_stats(window: int, k: int):
 
 
 def trailing_historical(
-    horizon_rets: DataFrame, window: int = 500, confidence: float = 0.99, value: float = 1_000_000.0
+    horizon_rets: DataFrame, window: int = 500, confidence: float = 0.99, value: float | Column = 1_000_000.0
 ) -> DataFrame:
     """Historical VaR on every date from exactly the last ``window`` horizon returns."""
     k = int(min(max(math.floor((1.0 - confidence) * float(window)), 0), window - 1))
     raw = horizon_rets.groupBy("portfolio_id").applyInPandas(_sliding_order_stats(window, k), _TRAILING_RAW_SCHEMA)
-    V = F.lit(float(value))
+    V = _usd(value)
     return raw.select(
         "portfolio_id",
         "calculation_date",
@@ -533,7 +596,7 @@ def trailing_var(
     historical_window: int = 500,
     confidence: float = 0.99,
     horizon: int = 1,
-    value: float = 1_000_000.0,
+    value: float | Column = 1_000_000.0,
 ) -> DataFrame:
     """VaR history: parametric and historical rows for every date with a full window."""
     p = trailing_parametric(panel, parametric_window, confidence, horizon, value)
@@ -560,13 +623,13 @@ def var_breach_history(history: DataFrame, confidence: float = 0.99) -> DataFram
     ).orderBy(F.col("calculation_date").desc(), "method", "portfolio_id")
 
 
-def var_backtest(trailing_parametric_rows: DataFrame, confidence: float = 0.99, value: float = 1_000_000.0) -> DataFrame:
+def var_backtest(trailing_parametric_rows: DataFrame, confidence: float = 0.99, value: float | Column = 1_000_000.0) -> DataFrame:
     """Back-test trailing parametric VaR against the next complete date's return.
 
     Each VaR row already carries that return, so there is no join and no
     exchange beyond the one of the trailing windows.
     """
-    exception = (F.col("next_return") * F.lit(float(value))) < -F.col("var_usd")
+    exception = (F.col("next_return") * _usd(value)) < -F.col("var_usd")
     return (
         trailing_parametric_rows.where("next_return IS NOT NULL")
         .groupBy("portfolio_id")
@@ -579,7 +642,7 @@ def var_backtest(trailing_parametric_rows: DataFrame, confidence: float = 0.99,
 # --------------------------------------------------------------------------- approximations
 
 
-def approx_historical_var(panel: DataFrame, confidence: float = 0.99, value: float = 1_000_000.0, accuracy: int = 100_000) -> DataFrame:
+def approx_historical_var(panel: DataFrame, confidence: float = 0.99, value: float | Column = 1_000_000.0, accuracy: int = 100_000) -> DataFrame:
     """One-day historical VaR from an approximate quantile, for very many portfolios.
 
     ``percentile_approx`` is a mergeable sketch aggregate: partial on the map
@@ -589,7 +652,7 @@ def approx_historical_var(panel: DataFrame, confidence: float = 0.99, value: flo
     r = F.col("portfolio_return")
     q = F.percentile_approx(r, 1.0 - confidence, accuracy)
     stats = panel.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("n_obs"), q.alias("_xk"))
-    V = F.lit(float(value))
+    V = _usd(value)
     return stats.select(
         "portfolio_id",
         "n_obs",

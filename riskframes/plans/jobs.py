@@ -110,6 +110,14 @@ def volatility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.volatility_summary(_ctx(spark, data_dir).returns)
 
 
+def price_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What prices per kilogram do to each commodity's figures; the prices concerned go to an audit table."""
+    ctx = _ctx(spark, data_dir)
+    prices = series.with_price_per_tonne(ctx.prices)
+    ctx.lake.write(prices.where("is_per_kg"), "audit/prices_per_kg")
+    return series.price_unit_audit(prices)
+
+
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_completeness(_ctx(spark, data_dir).prices)
 
@@ -276,6 +284,27 @@ def var_by_portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return var.var_by_portfolio_size(_var_results(ctx), ctx.weights)
 
 
+def book_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VaR of every contract book from the positions that it holds at the calculation date."""
+    ctx = _ctx(spark, data_dir)
+    p = ctx.params
+    held = margin.live_notionals(ctx.book, ctx.snapshot, p.calculation_date)
+    positions = ctx.lake.write(var.book_positions(held), "gold/book_positions")
+    return var.book_var(positions, ctx.returns, p.confidence, p.horizon, p.calculation_date)
+
+
+def equal_weight_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VaR of every portfolio at equal weights and at its own."""
+    ctx = _ctx(spark, data_dir)
+    p = ctx.params
+    return var.equal_weight_var(ctx.feed("portfolio_weights"), ctx.returns, _var_results(ctx), p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
+
+
+def portfolio_risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir)
+    return series.portfolio_risk_metrics(ctx.panel, ctx.params.calculation_date, ctx.params.risk_window_days)
+
+
 def approx_historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return var.approx_historical_var(ctx.panel, ctx.params.confidence, ctx.params.portfolio_value)
@@ -318,6 +347,12 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.filter((F.col("scope") == "live") & F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])
 
 
+def margin_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P&L, margin and margin calls of every book after a fall or rise of all commodity prices."""
+    ctx = _ctx(spark, data_dir)
+    return margin.margin_stress(ctx.book, ctx.snapshot, ctx.params.as_of)
+
+
 def margin_call_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counterparty: month-ends with margin calls, first and last call, worst called P&L."""
     ctx = _ctx(spark, data_dir)
@@ -418,6 +453,13 @@ def score_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score_predictions(_ctx(spark, data_dir).lake.read("model/margin_predictions"))
 
 
+def predict_missing_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins of the contracts that state none, by the model fitted on all desk contracts."""
+    ctx = _ctx(spark, data_dir)
+    fitted = model.fit_margin_model(model.split_train_test(ctx.enriched, test_percent=0))
+    return model.predict_missing_margins(fitted, ctx.book, ctx.snapshot)
+
+
 # ----------------------------------------------------------------- results validation
 
 

@@ -8,15 +8,30 @@ types: the declared schema of the feed is imposed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframes.schemas import CONTRACTS
+from riskframes.schemas import COMMODITY_QUOTES, CONTRACTS, FX_QUOTES
+from riskframes.sources.lake import Lake
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT_COLUMN = "_corrupt_record"
 
+def _until(schema: T.StructType, last: str) -> T.StructType:
+    """The schema's columns up to and including ``last``."""
+    return T.StructType(schema.fields[: schema.names.index(last) + 1])
+
+
+# What market desks send as files: the feeds without the columns that loading adds.
+LAYOUTS = {
+    "prices": _until(COMMODITY_QUOTES, "source"),
+    "contracts": _until(CONTRACTS, "status"),
+    "fx_rates": _until(FX_QUOTES, "source"),
+}
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -86,3 +101,16 @@ def read_feed_csv(
     good = raw.filter(raw[CORRUPT_COLUMN].isNull()).select(*columns)
     rejects = raw.filter(raw[CORRUPT_COLUMN].isNotNull()).select(CORRUPT_COLUMN)
     return good, rejects
+
+
+def ingest_csv(spark: SparkSession, paths: dict[str, str], lake: Lake) -> DataFrame:
+    """Load files of each layout in ``paths`` into a bronze table of its own, and return all records.
+
+    Records carry the name of their ``layout``; columns that it lacks are null.
+    Repeated records all stay. A malformed record fails the load.
+    """
+    loaded = [
+        lake.write(read_feed_csv(spark, path, LAYOUTS[layout]), f"bronze/csv_{layout}").select(F.lit(layout).alias("layout"), "*")
+        for layout, path in paths.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loaded)
