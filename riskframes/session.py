@@ -59,17 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Folder under which published tables live.
+    """Folder under which published tables live: the one named for them, or one in the warehouse folder.
 
-    On a cluster it must be named: the default warehouse folder may be on one machine only.
+    On a cluster one of the two must be set: the default warehouse folder is on the driver's machine only.
     """
     configured = spark.conf.get(LAKE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    if not _is_local(spark):
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    warehouse = (spark.conf.get("spark.sql.warehouse.dir", None) or default).rstrip("/")
+    if not _is_local(spark) and os.path.normpath(warehouse.removeprefix("file:")) == default:
         raise RuntimeError(f"set {LAKE_CONF} to a shared folder before running riskframes jobs")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/riskframes"
+    return warehouse + "/riskframes"
 
 
 def dataset_tag(data_dir: str) -> str:
