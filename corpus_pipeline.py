@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return near_text.keep_one_of_each(docs)
+    """One document of each group linked by a similarity of 0.8 or more."""
+    return near_text.keep_one_of_each(docs, percent=80)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

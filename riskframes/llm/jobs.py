@@ -57,8 +57,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate group of every document."""
-    return near_text.near_duplicates(_table(spark, data_dir, "documents"))
+    """Near-duplicate group of every document, linked by a similarity of 0.85 or more."""
+    return near_text.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
 
 
 def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Candidates come from MinHash with tensored banding: instead of one fresh band of
 hashes per table, two small collections of half-bands are computed and every
-pair of halves keys one table. 2 x 7 halves of 3 hashes give 49 tables of 6
-hashes from 42 hash functions instead of 294. Candidates are confirmed on the
+pair of halves keys one table. 2 x 10 halves of 3 hashes give 100 tables of 6
+hashes from 60 hash functions instead of 600. Candidates are confirmed on the
 full shingle sets, after a bound on their differences has ruled out most of those
 just below the threshold: each set keeps the parity of its shingle count in 1,024
 cells, and two sets differ in at least as many shingles as cells.
@@ -18,6 +18,7 @@ groups is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,15 +32,15 @@ from riskframes.llm.shingles import WORDS, mix, shingle_sets
 from riskframes.llm.work import store
 
 PERCENT = 85
-HALVES = 7
+LEAST_PERCENT = 80  # at this similarity 1 pair in 650 shares no table; below it, soon far more
+HALVES = 10
 HALF_HASHES = 3
 HASHES = 2 * HALVES * HALF_HASHES
-# Of 42 hashes, texts of similarity 0.85 share 36 on average, and fewer than 25 about once in 100,000 pairs.
-MIN_SHARED = 25
 _random = np.random.default_rng(77)
 FLIP, SPREAD = _random.integers(0, 1 << 63, (2, HASHES), dtype=np.uint64)
 SPREAD |= np.uint64(1)
 TABLE = np.arange(HALVES * HALVES, dtype=np.uint64).reshape(HALVES, HALVES)
+TABLE_BITS = 127
 
 PARITY_WORDS = 16
 PARITY_CELLS = np.uint64(64 * PARITY_WORDS - 1)
@@ -47,6 +48,14 @@ PARITY_CELLS = np.uint64(64 * PARITY_WORDS - 1)
 SKETCH = "n_shingles long, set_a long, set_b long, halves array<long>, marks binary, parity array<long>"
 
 
+def least_shared(percent: int) -> int:
+    """How many hashes texts of this similarity share at least, but for one pair in 100,000."""
+    p, below, n = percent / 100, 0.0, 0
+    while n < HASHES and (below := below + math.comb(HASHES, n) * p**n * (1 - p) ** (HASHES - n)) <= 1e-5:
+        n += 1
+    return n
+
+
 def _signature(shingles: np.ndarray) -> np.ndarray:
     """Smallest value of the set under each hash function."""
     least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
@@ -86,19 +95,19 @@ def sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def _table_keys(nodes: DataFrame) -> DataFrame:
-    """One row ``(key, node)`` per text and table; the last six bits of a key number its table."""
+    """One row ``(key, node)`` per text and table; the last seven bits of a key number its table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             half = batch.column(1).flatten().to_numpy().view(np.uint64).reshape(-1, 2, HALVES)
-            keys = mix(half[:, 0, :, None] * np.uint64(0x9E3779B97F4A7C15) + half[:, 1, None, :]) & ~np.uint64(63) | TABLE
+            keys = mix(half[:, 0, :, None] * np.uint64(0x9E3779B97F4A7C15) + half[:, 1, None, :]) & ~np.uint64(TABLE_BITS) | TABLE
             node = np.repeat(np.arange(len(half)), HALVES * HALVES)
             yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), batch.column(0).take(pa.array(node))], ["key", "node"])
 
     return nodes.select("node", "halves").mapInArrow(run, f"key long, node {nodes.schema['node'].dataType.simpleString()}")
 
 
-def _linkable(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def _linkable(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The nodes that can have a link at all, with the number of their shingles ``common`` to another text.
 
     Shingles of its own count against a text in every comparison, so one with
@@ -114,10 +123,10 @@ def _linkable(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     holders = texts.select("node", "text").mapInArrow(run, f"shingle long, node {kind}").groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
     own = holders.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
     common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    return nodes.join(own, "node", "left").withColumn("common", common).drop("own").where(100 * F.col("common") >= PERCENT * F.col("n_shingles"))
+    return nodes.join(own, "node", "left").withColumn("common", common).drop("own").where(100 * F.col("common") >= percent * F.col("n_shingles"))
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two texts could be similar enough, by set sizes, common shingles and cell parities alone.
 
     ``a`` and ``b`` are the endings of the two sides' column names.
@@ -125,10 +134,10 @@ def _may_link(a: str, b: str) -> Column:
     total = F.col(f"n_shingles_{a}") + F.col(f"n_shingles_{b}")
     most = F.least(f"common_{a}", f"common_{b}")
     cells = sum(F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(PARITY_WORDS))
-    return (100 * most >= PERCENT * (total - most)) & ((100 + PERCENT) * cells <= (100 - PERCENT) * total)
+    return (100 * most >= percent * (total - most)) & ((100 + percent) * cells <= (100 - percent) * total)
 
 
-def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be similar enough by their sizes and MinHashes, with the number of hashes they ``share``."""
 
     def side(s: str) -> DataFrame:
@@ -139,11 +148,11 @@ def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         rows = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, HASHES) for x in (left, right)]
         return pd.Series((rows[0] == rows[1]).sum(1).astype(np.int32))
 
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("a", "b"))
-    return sized.withColumn("share", shared("marks_a", "marks_b")).where(F.col("share") >= MIN_SHARED).select("a", "b", "share")
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link("a", "b", percent))
+    return sized.withColumn("share", shared("marks_a", "marks_b")).where(F.col("share") >= least_shared(percent)).select("a", "b", "share")
 
 
-def _across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+def _across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs ``(a, b)`` of different groups, each once.
 
     In a bucket where groups meet, the largest group is not paired with itself.
@@ -161,10 +170,10 @@ def _across(buckets: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFram
     def first(start: int) -> Column:
         return F.coalesce(*(F.when(F.col("halves_x")[start + k] == F.col("halves_y")[start + k], k) for k in range(HALVES)))
 
-    table = F.col("key").bitwiseAND(63)
+    table = F.col("key").bitwiseAND(TABLE_BITS)
     once = (F.col("component_y") == F.col("largest_y")) | (F.col("node_x") < F.col("node_y"))
     met = side("x").where("component_x <> largest_x").join(side("y"), "key").where(
-        (F.col("component_x") != F.col("component_y")) & once & (table == first(0) * HALVES + first(HALVES)) & _may_link("x", "y")
+        (F.col("component_x") != F.col("component_y")) & once & (table == first(0) * HALVES + first(HALVES)) & _may_link("x", "y", percent)
     )
     return met.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"))
 
@@ -174,7 +183,7 @@ def _shingles(text: bytes) -> set:
     return set(zip(*(words[k:] for k in range(WORDS)), strict=False)) if len(words) >= WORDS else {tuple(words)}
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     kind = pairs.schema["a"].dataType.simpleString()
 
@@ -187,7 +196,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 if left != last:
                     last, a = left, _shingles(left)
                 both = len(a & b)
-                keep.append(100 * both >= PERCENT * (len(a) + len(b) - both))
+                keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(keep)) for i in (0, 1)], ["a", "b"])
 
     def side(s: str) -> DataFrame:
@@ -197,13 +206,16 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", F.col("text_a").cast("binary"), F.col("text_b").cast("binary")).mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)``: groups of documents linked by a similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)``: groups of documents linked by a similarity of ``percent`` or more.
 
     The component is the smallest id that links reach, and the document of that
     id is kept. Null texts and texts without words have no shingles and stand
     alone. Repeated rows share a component. An empty table gives an empty result.
+    A ``percent`` under ``LEAST_PERCENT`` is refused: the tables would miss too many pairs.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100, not {percent}")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     made = store(sketches(rows, "doc_id", "text"), "sketches")
     equal = made.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
@@ -215,25 +227,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     buckets = store(keys.join(shared, "key"), "buckets")
     suspects = store(buckets.select("node").distinct(), "suspects")
     texts = store(rows.join(suspects, rows.doc_id == suspects.node, "left_semi").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"]), "texts")
-    able = store(_linkable(texts, nodes.join(suspects, "node", "left_semi")), "linkable")
+    able = store(_linkable(texts, nodes.join(suspects, "node", "left_semi"), percent), "linkable")
     buckets = buckets.select("key", "node").join(able.select("node"), "node")
 
     # First the likeliest partner of each text among the smallest ids of its buckets.
     pivots = buckets.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("key", "a")
     stars = buckets.join(pivots, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
-    best = _promising(stars, able).groupBy("b").agg(F.max_by("a", "share").alias("a"))
-    links = store(_confirmed(best.select("a", "b"), texts), "links")
+    best = _promising(stars, able, percent).groupBy("b").agg(F.max_by("a", "share").alias("a"))
+    links = store(_confirmed(best.select("a", "b"), texts, percent), "links")
 
     # Then all candidates that are not in one group yet.
     groups = connected_components(links, "a", "b")
-    more = _confirmed(_promising(_across(buckets, groups, able), able).select("a", "b"), texts)
+    more = _confirmed(_promising(_across(buckets, groups, able, percent), able, percent).select("a", "b"), texts, percent)
 
     final = store(connected_components(links.union(more), "a", "b"), "groups")
     found = known.join(final, "node", "left").withColumn("component_id", F.coalesce("component", "node", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The documents without all but the first of each near-duplicate group, columns unchanged."""
-    dropped = store(near_duplicates(docs, doc_id, text).where("NOT kept").select(F.col("doc_id").alias(doc_id)), "dropped")
+    dropped = store(near_duplicates(docs, doc_id, text, percent).where("NOT kept").select(F.col("doc_id").alias(doc_id)), "dropped")
     return docs.join(dropped, doc_id, "left_anti").select(*docs.columns)

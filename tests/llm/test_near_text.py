@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from riskframes.llm.near_text import keep_one_of_each, near_duplicates
 
 DOCS = "doc_id long, text string, node string, component string"
@@ -66,3 +67,15 @@ def test_no_documents_and_no_words(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     docs = spark.createDataFrame([(3, None, None, None), (4, None, None, None)], DOCS)
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()} == {(3, 0, 3, True), (4, 0, 4, True)}
+
+
+def test_the_pipeline_links_from_a_similarity_of_four_fifths(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(0, 600, 2):  # made-up pairs with 90 of 110 shingles in common: 0.818
+        words = [f"w{rng.randrange(10**9)}" for _ in range(104)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:94] + [f"x{rng.randrange(10**9)}" for _ in range(10)]))]
+    docs = spark.createDataFrame([(*r, None, None) for r in rows], DOCS)
+    assert keep_one_of_each(docs, percent=85).count() == 600
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert {i for i in range(0, 600, 2)} <= set(kept) and len(kept) <= 302
