@@ -1,13 +1,15 @@
 """Licence notices in documents, recognised sentence by sentence.
 
-Each sentence is normalised and looked up among known licence sentences; the
-identifiers found, in text order, are matched against rules that name a licence
+The text is normalised and searched for known licence sentences, which may stand
+on lines of their own without a full stop; the identifiers found, in text order, are matched against rules that name a licence
 by an ordered run of sentences. Everything is a DataFrame expression over one
 scan, without a shuffle.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +56,29 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4.0-notice"]),
 ]
 
-CUES = "(?i)licen[sc]e|permission|redistribut"
+
+def _cues(known: dict[str, str]) -> str:
+    """A pattern that every text with a known sentence matches: the longest word of each."""
+    words = {max(sentence.split(" "), key=len) for sentence in known}
+    return "|".join(sorted(re.escape(w) for w in words if not any(o != w and o in w for o in words)))
 
 
-def _sentences(text: Column, known: dict[str, str]) -> Column:
-    """Sentences end at punctuation, empty lines, and where a line opens like a known sentence."""
-    openings = "|".join(sorted({r"\s+".join(s.split(" ")[:2]) for s in known}))
-    return F.split(text, rf"(?<=[.!?;:])\s+|\n\s*\n|\n(?=\W*(?i:{openings})\b)")
+def _marked(text: Column) -> Column:
+    """Lower case letters and digits, with points kept inside version numbers.
+
+    ``E`` marks the end of a sentence or paragraph, ``L`` that of a line or clause.
+    """
+    ends = F.regexp_replace(F.lower(text), r"[.!?]\s+|\n\s*\n", "E")
+    lines = F.regexp_replace(ends, r"[;:]\s+|\n", "L")
+    plain = F.regexp_replace(lines, r"(?<![0-9])\.|\.(?![0-9])|[^a-z0-9.EL]+", " ")
+    return F.btrim(F.regexp_replace(F.regexp_replace(plain, " *([EL])[ EL]*", "$1"), " +", " "))
 
 
-def _normalized(sentence: Column) -> Column:
-    """Lower case; letters and digits only, with points kept inside version numbers."""
-    plain = F.regexp_replace(F.lower(sentence), r"(?<![0-9])\.|\.(?![0-9])|[^a-z0-9.]+", " ")
-    return F.btrim(F.regexp_replace(plain, " +", " "))
+def _found(text: Column, known: dict[str, str]) -> Column:
+    """Known sentences in text order: each starts and ends with a line, clause or sentence, and may run over lines and clauses."""
+    longest_first = sorted(known, key=lambda s: (-len(s), s))
+    sentences = "|".join(re.escape(s).replace("\\ ", "[ L]") for s in longest_first)
+    return F.transform(F.regexp_extract_all(_marked(text), F.lit(f"(?<![^EL])(?:{sentences})(?![^EL])"), F.lit(0)), lambda s: F.translate(s, "L", " "))
 
 
 def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sentences: dict[str, str] | None = None, rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
@@ -78,9 +90,9 @@ def find_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """
     known, ordered = sentences or SENTENCES, rules or RULES
     table = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    ids = F.filter(F.transform(_sentences(F.col(text), known), lambda s: table[_normalized(s)]), lambda i: i.isNotNull())
+    ids = F.transform(_found(F.col(text), known), lambda s: table[s])
     none = F.array().cast("array<string>")
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.when(F.col(text).rlike(CUES), ids).otherwise(none).alias("sentence_ids"))
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.when(F.lower(text).rlike(_cues(known)), ids).otherwise(none).alias("sentence_ids"))
 
     runs = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(f"|{'||'.join(run)}|").alias("run")) for name, run in ordered))
     line = F.concat(F.lit("|"), F.concat_ws("||", "sentence_ids"), F.lit("|"))

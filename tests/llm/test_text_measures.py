@@ -76,3 +76,13 @@ def test_licences_are_found_by_their_sentences_in_order(spark):
     docs = spark.createDataFrame([(i, t, None, "clash") for i, t in texts.items()], DOCS)
     got = {i: sorted(r.licenses) for i, r in rows_by(find_licenses(docs), "doc_id").items()}
     assert got == {1: ["Apache-2.0"], 2: ["MIT"], 3: ["BSD-2-Clause"], 4: ["BSD-3-Clause"], 5: ["CC-BY-NC-4.0", "GPL-3.0-only"], 6: [], 7: [], 8: []}
+
+
+def _licenses(spark, texts, **more):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licenses for r in find_licenses(docs, **more).orderBy("doc_id").collect()]
+
+
+def test_a_notice_without_a_full_stop_ends_with_its_line(spark):
+    texts = ["Released under the MIT License\nCopyright 2020 X", "# Page 3\n# Licensed under the Apache License,\n# Version 2.0\n# Next page", "Not released under the MIT License\nX"]
+    assert _licenses(spark, texts) == [["MIT"], ["Apache-2.0"], []]
