@@ -83,6 +83,28 @@ def _licenses(spark, texts, **more):
     return [r.licenses for r in find_licenses(docs, **more).orderBy("doc_id").collect()]
 
 
+def test_common_notices_name_their_licence(spark):
+    gnu = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation{} version {} of the License{}"
+    later = ", or\n(at your option) any later version."
+    notices = {
+        "Some prose. All rights reserved.": "All-Rights-Reserved",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": "MPL-2.0",
+        gnu.format(":", "General Public License", ", either", 3, later): "GPL-3.0-or-later",
+        gnu.format(";", "General Public License", "; either", 2, later): "GPL-2.0-or-later",
+        gnu.format(";", "General Public License", ";", 2, "."): "GPL-2.0-only",
+        gnu.format(":", "Affero General Public License", ", either", 3, later): "AGPL-3.0-or-later",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1-only",
+        "Released under the GPL v2.": "GPL-2.0-only",
+        "This work is licensed under CC0 1.0 Universal.": "CC0-1.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    assert _licenses(spark, notices) == [[name] for name in notices.values()]
+
+
+def test_added_sentences_need_no_word_of_the_built_in_ones(spark):
+    assert _licenses(spark, ["Free for all. Take it!", "Take"], sentences={"take it": "take"}, rules=[("Gift", ["take"])]) == [["Gift"], []]
+
+
 def test_a_notice_without_a_full_stop_ends_with_its_line(spark):
     texts = ["Released under the MIT License\nCopyright 2020 X", "# Page 3\n# Licensed under the Apache License,\n# Version 2.0\n# Next page", "Not released under the MIT License\nX"]
     assert _licenses(spark, texts) == [["MIT"], ["Apache-2.0"], []]
