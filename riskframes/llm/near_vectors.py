@@ -25,6 +25,7 @@ from riskframes.llm.work import store
 THRESHOLD = 0.93
 CODEWORDS = 128
 FILTERS_PER_VECTOR = 32
+LEAST_FILTERS = 16
 BLOCK = 1500
 SHELF = 16  # filters compared in one call
 
@@ -53,14 +54,19 @@ def list_filters(unit: np.ndarray) -> list[np.ndarray]:
     """Numbers of all filters that catch each unit vector, ascending.
 
     Only codewords that can still reach the height with the best one of the
-    other half are combined. A vector in no cap goes to its highest direction.
+    other half are combined. The height is lowered for a vector in few caps, so
+    that each enters its ``LEAST_FILTERS`` nearest at least.
     """
     first, second, height = code(unit.shape[1])
     a, b = unit @ first, unit @ second
     best_a, best_b = a.max(1), b.max(1)
+    # The highest sums are made of the highest scores of either half.
+    top_a, top_b = (np.partition(x, -LEAST_FILTERS, axis=1)[:, -LEAST_FILTERS:] for x in (a, b))
+    sums = (top_a[:, :, None] + top_b[:, None, :]).reshape(len(unit), LEAST_FILTERS**2)
+    heights = np.minimum(height, np.partition(sums, -LEAST_FILTERS, axis=1)[:, -LEAST_FILTERS])
     found = []
     for i in range(len(unit)):
-        least = min(height, best_a[i] + best_b[i])
+        least = heights[i]
         near_a, near_b = np.flatnonzero(a[i] + best_b[i] >= least), np.flatnonzero(b[i] + best_a[i] >= least)
         hit_a, hit_b = np.nonzero(a[i, near_a][:, None] + b[i, near_b] >= least)
         found.append((near_a[hit_a] * CODEWORDS + near_b[hit_b]).astype(np.int32))

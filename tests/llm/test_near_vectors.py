@@ -1,6 +1,6 @@
 import numpy as np
 
-from riskframes.llm.near_vectors import near_vectors
+from riskframes.llm.near_vectors import list_filters, near_vectors
 
 ROWS = "vec_id long, embedding array<float>, label int, node string, links string"
 
@@ -52,3 +52,15 @@ def test_links_and_groups_match_comparing_all_pairs(spark):
 
 def test_no_vectors(spark):
     assert near_vectors(spark.createDataFrame([], ROWS)).count() == 0
+
+
+def test_every_vector_has_filters_enough_to_meet_its_neighbours():
+    rng = np.random.default_rng(5)
+    one, other = rng.standard_normal((2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.93 * one + np.sqrt(1 - 0.93**2) * other
+    pairs = list(zip(list_filters(one), list_filters(near), strict=True))
+    assert min(len(f) for pair in pairs for f in pair) >= 16
+    assert np.mean([len(np.intersect1d(a, b)) == 0 for a, b in pairs]) < 0.01
