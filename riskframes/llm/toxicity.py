@@ -1,11 +1,10 @@
 """Toxicity of documents by their nearest labelled examples.
 
-Labelled documents become TF-IDF vectors over the words and word stems that go
-with the label. Each document is compared with them exactly through an inverted
-index that knows, per term, the largest weight in every block of examples: only
-blocks that could still hold one of the nearest are scored. The nearest examples
-vote by their cosine, which gives a score between 0 and 1 and names the examples
-behind it.
+Labelled documents become TF-IDF vectors over all their words, and over the word
+stems that go with the label; a term weighs more, the more it goes with it. Each
+document is compared with every example: terms that many examples hold as rows of
+a matrix, the others through an inverted index. The nearest examples vote by their
+cosine, which gives a score between 0 and 1 and names the examples behind it.
 """
 
 from __future__ import annotations
@@ -16,123 +15,113 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframes.llm.work import store
-
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 512
 STEMS = (4, 5, 6)
 NEIGHBOURS = 15
-BLOCK = 64
+COMMON = 1 / 16  # share of the examples from which a term gets a matrix row
+TOGETHER = 64  # texts compared in one call
 PRIOR_VOTES = 0.5
 REJECT_FROM = 0.3
 WORD = re.compile(r"[^\W\d_]{3,}")
 
 
-def terms_of(text: str) -> set[str]:
-    """Distinct words of a text, and their stems marked with a star."""
-    words = set(WORD.findall(text.lower()))
-    return words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n}
-
-
 class TermFinder:
-    """Counts given words and stems in a text, in one pass over it."""
+    """Counts given words, and stems marked with a star, in a text."""
 
     def __init__(self, terms: list[str]):
-        self.automaton = ahocorasick.Automaton()
-        found: dict[str, list[tuple[int, bool]]] = {}
-        for i, term in enumerate(terms):
-            found.setdefault(term.rstrip("*"), []).append((i, not term.endswith("*")))
-        for letters, uses in found.items():
-            self.automaton.add_word(letters, (len(letters), uses))
-        self.automaton.make_automaton()
-        self.empty = not found
+        self.words = {t: i for i, t in enumerate(terms) if not t.endswith("*")}
+        self.stems = {t[:-1]: i for i, t in enumerate(terms) if t.endswith("*")}
 
     def counts(self, text: str) -> Counter:
         hits: Counter = Counter()
-        if self.empty:
-            return hits
-        text = text.lower()
-        letter = lambda i: 0 <= i < len(text) and text[i].isalpha()
-        for end, (size, uses) in self.automaton.iter(text):
-            if not letter(end - size):
-                ends = not letter(end + 1)
-                hits.update(i for i, whole in uses if ends or not whole)
+        for word, n in Counter(WORD.findall(text.lower())).items():
+            if word in self.words:
+                hits[self.words[word]] = n
+            for stem in {word[:k] for k in STEMS} & self.stems.keys():
+                hits[self.stems[stem]] += n
         return hits
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples in blocks, with each term's postings and largest weight per block."""
+    """Labelled examples with unit vectors: a matrix of the common terms, and postings of the others."""
 
     terms: list[str]
-    idf: np.ndarray
+    weight: np.ndarray  # per term
     ids: np.ndarray
     toxic: np.ndarray
-    top: np.ndarray  # terms x blocks: largest weight
-    blocks: list[dict[int, tuple[np.ndarray, np.ndarray]]]  # per block: term -> places and weights
-    base_rate: float  # share of toxic examples among those without any term
+    row: np.ndarray  # per term: its matrix row, or -1
+    matrix: np.ndarray  # common terms x examples
+    starts: np.ndarray  # per term: where its postings start; they end where the next ones start
+    places: np.ndarray
+    values: np.ndarray
+    base_rate: float  # share of toxic examples
     finder: TermFinder | None = field(default=None, repr=False)
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "finder": None}
 
     @classmethod
-    def build(cls, terms: list[str], idf: np.ndarray, examples: list[tuple[int, int, Counter]]) -> ExampleIndex:
-        """``examples`` are ``(id, toxic, term counts)``; those without terms only set the base rate."""
-        plain = [toxic for _, toxic, counts in examples if not counts]
-        # Examples with the same leading term lie together, which keeps the blocks' largest weights telling.
-        ranked = sorted((min(counts), i, toxic, counts) for i, toxic, counts in examples if counts)
-        index = cls(terms, idf, np.array([r[1] for r in ranked]), np.array([r[2] for r in ranked], float), np.zeros((len(terms), -(-len(ranked) // BLOCK))), [], sum(plain) / max(len(plain), 1))
-        for b in range(index.top.shape[1]):
-            postings: dict[int, list[tuple[int, float]]] = {}
-            for place, (*_, counts) in enumerate(ranked[b * BLOCK : (b + 1) * BLOCK]):
-                for term, weight in zip(*index.weigh(counts), strict=True):
-                    postings.setdefault(int(term), []).append((place, weight))
-            index.blocks.append({t: (np.array([p for p, _ in x]), np.array([w for _, w in x])) for t, x in postings.items()})
-            for term, (_, weights) in index.blocks[-1].items():
-                index.top[term, b] = weights.max()
-        return index
+    def build(cls, terms: list[str], weight: np.ndarray, ids: np.ndarray, toxic: np.ndarray, place: np.ndarray, term: np.ndarray, count: np.ndarray) -> ExampleIndex:
+        """The last three arrays say how often a term stands in the example at a place, once per pair."""
+        value = (1 + np.log(count)) * weight[term]
+        value = value / np.sqrt(np.bincount(place, value**2, len(ids)))[place]
+        common = np.bincount(term, minlength=len(terms)) > COMMON * len(ids)
+        row = np.where(common, np.cumsum(common) - 1, -1)
+        matrix = np.zeros((common.sum(), len(ids)), np.float32)
+        inside = common[term]
+        matrix[row[term[inside]], place[inside]] = value[inside]
+        order = np.flatnonzero(~inside)[np.argsort(term[~inside], kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(term[order], minlength=len(terms)))])
+        return cls(terms, weight, ids, toxic, row, matrix, starts, place[order].astype(np.int32), value[order].astype(np.float32), float(toxic.mean()) if len(ids) else 0.0)
 
     def weigh(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Terms and their weights in a vector of length 1."""
         terms = np.fromiter(counts.keys(), np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-    def nearest(self, counts: Counter, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` most similar examples, nearest first; ties go by place."""
-        terms, weights = self.weigh(counts)
-        bounds = weights @ self.top[terms]
-        places, scores = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or (len(scores) == k and bounds[b] < scores[-1] - 1e-12):
-                break
-            found = np.zeros(min(BLOCK, len(self.ids) - b * BLOCK))
-            for term, weight in zip(terms, weights, strict=True):
-                if term in self.blocks[b]:
-                    at, w = self.blocks[b][term]
-                    found[at] += weight * w
-            hit = np.flatnonzero(found)
-            places, scores = np.append(places, hit + b * BLOCK), np.append(scores, found[hit])
-            best = np.lexsort((places, -scores))[:k]
-            places, scores = places[best], scores[best]
-        return places, scores
-
-    def score(self, text: str) -> tuple[float, list[int]]:
-        """Chance that the text is toxic, and the examples that voted, nearest first."""
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.weight[terms]
+        return terms, weights / (np.linalg.norm(weights) or 1)
+
+    def nearest(self, texts: list[Counter], k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per text, places and cosines of the ``k`` most similar examples, nearest first; ties go by place."""
+        vectors = [self.weigh(counts) for counts in texts]
+        text = np.repeat(np.arange(len(texts)), [len(t) for t, _ in vectors])
+        term, weight = (np.concatenate(x) for x in zip(*vectors, strict=True))
+        common = self.row[term] >= 0
+        query = np.zeros((len(texts), len(self.matrix)), np.float32)
+        query[text[common], self.row[term[common]]] = weight[common]
+        text, term, weight = text[~common], term[~common], weight[~common]
+        sizes = self.starts[term + 1] - self.starts[term]
+        at = np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cells = np.repeat(text * len(self.ids), sizes) + self.places[at]
+        rare = np.bincount(cells, np.repeat(weight, sizes) * self.values[at], len(texts) * len(self.ids))
+        cosines = np.round(query @ self.matrix + rare.reshape(len(texts), -1), 7)
+        k = min(k, len(self.ids))
+        least = np.partition(cosines, -k, axis=1)[:, -k]
+        found = []
+        for line, low in zip(cosines, least, strict=True):
+            near = np.flatnonzero((line >= low) & (line > 0))
+            near = near[np.lexsort((near, -line[near]))[:k]]
+            found.append((near, line[near]))
+        return found
+
+    def score(self, texts: list[str]) -> list[tuple[float, list[int]]]:
+        """Per text, the chance that it is toxic, and the examples that voted, nearest first."""
+        if not len(self.ids):
+            return [(self.base_rate, [])] * len(texts)
         self.finder = self.finder or TermFinder(self.terms)
-        counts = self.finder.counts(text)
-        if not counts or not len(self.ids):
-            return self.base_rate, []
-        places, cosines = self.nearest(counts)
-        score = (cosines @ self.toxic[places] + PRIOR_VOTES * self.base_rate) / (cosines.sum() + PRIOR_VOTES)
-        return float(score), self.ids[places].tolist()
+        scored = []
+        for start in range(0, len(texts), TOGETHER):
+            for places, cosines in self.nearest([self.finder.counts(t) for t in texts[start : start + TOGETHER]]):
+                chance = (cosines @ self.toxic[places] + PRIOR_VOTES * self.base_rate) / (cosines.sum() + PRIOR_VOTES)
+                scored.append((float(chance), self.ids[places].tolist()))
+        return scored
 
 
 def held_out(doc_id: Column) -> Column:
@@ -140,65 +129,72 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _association(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+def _association(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
     """Log-likelihood ratio of a term being more frequent in toxic documents; 0 where it isn't."""
-    share = (toxic + clean) / F.lit(n_toxic + n_clean)
-    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    share = (toxic + clean) / max(n_toxic + n_clean, 1)
+    part = lambda seen, expected: seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
     both = part(toxic, share * n_toxic) + part(clean, share * n_clean) + part(n_toxic - toxic, (1 - share) * n_toxic) + part(n_clean - clean, (1 - share) * n_clean)
-    return F.when(toxic * n_clean > clean * n_toxic, both).otherwise(0.0)
+    return np.where(toxic * n_clean > clean * n_toxic, both, 0.0)
+
+
+def _stems(words: list[str], place: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """All stems of the words, and how often each stands in the example at a place."""
+    numbers: dict[str, int] = {}
+    parts = []
+    for k in STEMS:
+        stem = np.array([numbers.setdefault(f"{w[:k]}*", len(numbers)) if len(w) >= k else -1 for w in words], np.int64)[word]
+        parts.append((place[stem >= 0], stem[stem >= 0], count[stem >= 0]))
+    place, stem, count = (np.concatenate(x) for x in zip(*parts, strict=True))
+    pairs, at = np.unique(place * max(len(numbers), 1) + stem, return_inverse=True)
+    return list(numbers), pairs // max(len(numbers), 1), pairs % max(len(numbers), 1), np.bincount(at, count, len(pairs))
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index labelled documents outside the held-out quarter, at most ``max_examples`` by a hash of their ids.
 
-    Terms are those whose link with the label is too strong to expect even one
-    such by chance, the strongest ``MAX_TERMS`` at most. Without toxic or clean
-    examples there are none, and every text gets the base rate: 0 without labels.
+    Terms are all words of the examples, and those stems whose link with the
+    label is too strong to expect even one such by chance. Without labels every
+    text gets 0.
     """
     chosen = (
         labels.where(F.col(toxic).isin(0, 1) & ~held_out(F.col(doc_id))).select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     )
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    examples = store(rows.join(F.broadcast(chosen), "doc_id"), "examples")  # at most max_examples ids
-    total = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    terms: list[str] = []
-    idf: list[float] = []
-    if len(total) == 2:
-
-        def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for label, body in zip(batch.column(0), batch.column(1), strict=True):
-                    found = list(terms_of(body.as_py()))
-                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([label.as_py()] * len(found), pa.int32())], ["term", "toxic"])
-
-        seen = examples.select("toxic", "text").mapInArrow(words, "term string, toxic int").groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        seen = store(seen.where("bad > 1"), "terms")
-        link = seen.withColumn("link", _association(F.col("bad"), F.col("good"), total[1], total[0])).where(F.col("link") > math.log(max(seen.count(), 2)))
-        best = link.orderBy(F.desc("link"), "term").limit(MAX_TERMS).collect()
-        terms = [r.term for r in best]
-        idf = [math.log((1 + sum(total.values())) / (r.bad + r.good)) for r in best]
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = TermFinder(terms)
-        for batch in batches:
-            counts = [finder.counts(x.as_py()) for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(c) for c in counts], pa.list_(pa.int32())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "terms", "counts"])
 
-    kind = examples.schema["doc_id"].dataType.simpleString()
-    found = examples.select("doc_id", "toxic", "text").mapInArrow(vectors, f"doc_id {kind}, toxic int, terms array<int>, counts array<int>")
-    return ExampleIndex.build(terms, np.array(idf), [(r.doc_id, r.toxic, Counter(dict(zip(r.terms, r.counts, strict=True)))) for r in found.collect()])
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [Counter(WORD.findall(x.as_py().lower())) for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "counts"])
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    counted = rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(count_words, f"doc_id {kind}, toxic int, words array<string>, counts array<int>")
+    examples = counted.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()  # at most max_examples ids
+    label = examples["toxic"].to_numpy().astype(float)
+    place = np.repeat(np.arange(len(label)), pc.list_value_length(examples["words"]).to_numpy())
+    coded = pc.list_flatten(examples["words"]).combine_chunks().dictionary_encode()
+    words, word, count = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64), pc.list_flatten(examples["counts"]).to_numpy().astype(float)
+
+    stems, stem_place, stem, stem_count = _stems(words, place, word, count)
+    place, term, count = np.concatenate([place, stem_place]), np.concatenate([word, stem + len(words)]), np.concatenate([count, stem_count])
+    terms = words + stems
+    seen, bad = np.bincount(term, minlength=len(terms)), np.bincount(term, label[place], len(terms))
+    link = _association(bad, seen - bad, int(label.sum()), int((1 - label).sum()))
+    kept = (np.arange(len(terms)) < len(words)) | (link > math.log(max((bad > 1).sum(), 2)))
+    weight = np.log((1 + len(label)) / np.maximum(seen, 1)) * (1 + link)
+    inside, number = kept[term], np.cumsum(kept) - 1
+    return ExampleIndex.build([t for t, k in zip(terms, kept, strict=True) if k], weight[kept], examples["doc_id"].to_numpy(), label, place[inside], number[term[inside]], count[inside])
 
 
 def score(docs: DataFrame, index: ExampleIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, score, evidence)`` of every whole text; null texts count as empty and get the base rate."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by MAX_EXAMPLES and MAX_TERMS
+    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by MAX_EXAMPLES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = zip(*(shared.value.score(x.as_py() or "") for x in batch.column(1)), strict=True) if len(batch) else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
+            scored = shared.value.score([x.as_py() or "" for x in batch.column(1)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in scored], pa.float64()), pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double, evidence array<long>")
 
@@ -215,6 +211,6 @@ def keep_civil(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: s
 
     @F.pandas_udf("double")
     def chance(texts):
-        return texts.map(lambda t: index.value.score(t or "")[0]).astype(float)
+        return pd.Series([s for s, _ in index.value.score([t or "" for t in texts])], dtype=float)
 
     return docs.where(chance(F.col(text)) < REJECT_FROM)

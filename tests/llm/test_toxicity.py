@@ -48,23 +48,32 @@ def test_without_labels_or_documents(spark):
 
 def test_the_index_finds_the_same_neighbours_as_comparing_all():
     rng = random.Random(3)
-    draw = lambda: Counter({rng.randrange(40): rng.randint(1, 5) for _ in range(rng.randint(1, 6))})
+    draw = lambda: Counter({rng.randrange(rng.choice([4, 40])): rng.randint(1, 5) for _ in range(rng.randint(1, 6))})
     idf = np.array([rng.random() + 0.1 for _ in range(40)])
-    index = ExampleIndex.build([f"t{i}" for i in range(40)], idf, [(i, i % 2, draw()) for i in range(900)])
+    examples = [draw() for _ in range(900)]
+    place, term, count = np.array([(i, t, n) for i, c in enumerate(examples) for t, n in c.items()]).T
+    index = ExampleIndex.build([f"t{i}" for i in range(40)], idf, np.arange(900), np.arange(900) % 2, place, term, count)
+    assert 0 < len(index.matrix) < 40
     dense = np.zeros((900, 40))
-    for b, block in enumerate(index.blocks):
-        for term, (places, weights) in block.items():
-            dense[places + 64 * b, term] = weights
-    assert np.allclose(np.linalg.norm(dense, axis=1), 1)
-    for _ in range(200):
-        query = draw()
+    dense[place, term] = (1 + np.log(count)) * idf[term]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    queries = [draw() for _ in range(200)]
+    for query, (places, found) in zip(queries, index.nearest(queries), strict=True):
         terms, weights = index.weigh(query)
         cosines = np.sort(dense[:, terms] @ weights)[::-1][:15]
-        places, found = index.nearest(query)
-        assert np.allclose(found, cosines[cosines > 0][: len(found)]) and len(found) == (cosines > 0).sum()
+        assert np.allclose(found, cosines[cosines > 0]) and len(found) == (cosines > 0).sum()
         assert np.allclose(dense[places][:, terms] @ weights, found)
 
 
+def test_texts_without_words_of_the_label_are_compared_too(spark):
+    rows = made_up(600)
+    docs = spark.createDataFrame([(i, t, None, None) for i, t, _ in rows], DOCS)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    clean = {i: t for i, t, y in rows if not y and zlib.crc32(str(i).encode()) % 4 != 2}
+    got = {r.doc_id: r.evidence for r in toxicity_report(docs, labels).collect()}
+    assert all(got[i] and got[i][0] == i for i in clean)
+
+
 def test_words_and_stems_are_counted_at_word_starts():
     finder = TermFinder(["loon", "loon*", "abcd*"])
     assert finder.counts("Loon loons, balloon 1loon_ abcde") == Counter({0: 2, 1: 3, 2: 1})
