@@ -246,6 +246,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """The documents without all but the first of each near-duplicate group, columns unchanged."""
-    dropped = store(near_duplicates(docs, doc_id, text, percent).where("NOT kept").select(F.col("doc_id").alias(doc_id)), "dropped")
-    return docs.join(dropped, doc_id, "left_anti").select(*docs.columns)
+    """The documents without all but the first of each near-duplicate group, columns unchanged.
+
+    Of rows that repeat an id with its text, one is kept.
+    """
+    ids = near_duplicates(docs, doc_id, text, percent).groupBy(F.col("doc_id").alias(doc_id)).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    marked = store(ids.where("NOT kept OR rows > 1"), "marked")
+    once = docs.join(marked.select(doc_id), doc_id, "left_anti").select(*docs.columns)
+    repeated = docs.join(marked.where("kept").select(doc_id), doc_id, "left_semi").select(*docs.columns)
+    return once.union(repeated.dropDuplicates([doc_id, text]))

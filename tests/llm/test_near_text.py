@@ -79,3 +79,9 @@ def test_the_pipeline_links_from_a_similarity_of_four_fifths(spark):
     assert keep_one_of_each(docs, percent=85).count() == 600
     kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert {i for i in range(0, 600, 2)} <= set(kept) and len(kept) <= 302
+
+
+def test_one_of_repeated_rows_is_kept(spark):
+    rows = [(1, "a tale told twice", "x", None), (2, "another tale", "y", None), (3, "a tale told twice", "x", None), (None, "no id", None, None)]
+    kept = keep_one_of_each(spark.createDataFrame([*rows, rows[0], rows[2]], DOCS))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[3]], key=str)
