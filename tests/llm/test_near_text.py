@@ -1,7 +1,7 @@
 import random
 
 import corpus_pipeline
-from riskframes.llm.near_text import keep_one_of_each, near_duplicates
+from riskframes.llm.near_text import HALF_HASHES, HALVES, keep_one_of_each, near_duplicates
 
 DOCS = "doc_id long, text string, node string, component string"
 
@@ -85,3 +85,8 @@ def test_one_of_repeated_rows_is_kept(spark):
     rows = [(1, "a tale told twice", "x", None), (2, "another tale", "y", None), (3, "a tale told twice", "x", None), (None, "no id", None, None)]
     kept = keep_one_of_each(spark.createDataFrame([*rows, rows[0], rows[2]], DOCS))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[3]], key=str)
+
+
+def test_few_pairs_at_the_threshold_share_no_table():
+    missed = lambda similarity: 1 - (1 - (1 - similarity**HALF_HASHES) ** HALVES) ** 2
+    assert missed(0.85) < 1 / 2600 and missed(0.8) < 1 / 600
