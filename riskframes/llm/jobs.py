@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframes.llm import bpe, licenses, near_text, near_vectors, packing, quality, sharding, token_counts, toxicity, warc
+from riskframes.llm import bpe, licenses, near_text, near_vectors, packing, quality, sharding, token_counts, toxicity, warc, whitening
 from riskframes.llm.work import work_dir
 
 
@@ -69,3 +69,19 @@ def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, with the labelled examples behind it."""
     return toxicity.toxicity_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+GRID = 64  # steps per unit
+GRID_OFFSET = 1_000_000
+GRID_LIMIT = 2.0**40  # larger entries count as this
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 main components of every embedding, whitened, on a grid of whole numbers.
+
+    Embeddings that are null or hold null or non-finite entries are left out.
+    """
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    finite = rows.where(F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))))
+    grid = F.transform("vector", lambda x: F.floor(F.least(F.greatest(x * GRID, F.lit(-GRID_LIMIT)), F.lit(GRID_LIMIT))) + GRID_OFFSET)
+    return whitening.whiten(finite.select("vec_id", grid.alias("vector")))
