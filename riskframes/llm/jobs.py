@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframes.llm import bpe, licenses, near_text, near_vectors, packing, quality, sharding, token_counts, toxicity, warc, whitening
+from riskframes.llm import bpe, licenses, mixing, near_text, near_vectors, packing, quality, sharding, token_counts, toxicity, warc, whitening
 from riskframes.llm.work import work_dir
 
 
@@ -85,3 +85,16 @@ def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = rows.where(F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))))
     grid = F.transform("vector", lambda x: F.floor(F.least(F.greatest(x * GRID, F.lit(-GRID_LIMIT)), F.lit(GRID_LIMIT))) + GRID_OFFSET)
     return whitening.whiten(finite.select("vec_id", grid.alias("vector")))
+
+
+MIX_WEIGHTS = (3, 1, 2)  # of the sources in order, over and over
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, repeats counted."""
+    docs = _table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1  # one row per source
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), (place % len(MIX_WEIGHTS) + 1).cast("int")).alias("weight"))
+    mixed = mixing.mix(sized, weights)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
