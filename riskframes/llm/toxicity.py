@@ -2,9 +2,10 @@
 
 Labelled documents become TF-IDF vectors over all their words, and over the word
 stems that go with the label; a term weighs more, the more it goes with it. Each
-document is compared with every example: terms that many examples hold as rows of
-a matrix, the others through an inverted index. The nearest examples vote by their
-cosine, which gives a score between 0 and 1 and names the examples behind it.
+document's nearest examples come from an inverted index that knows the largest
+weight of every term in each block of examples, so blocks that can't hold one of
+them are skipped. They vote by their cosine, which gives a score between 0 and 1 and
+names the examples behind it.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframes.llm.numbering import number_rows
+from riskframes.llm.work import store
+
 MAX_EXAMPLES = 10_000
 STEMS = (4, 5, 6)
 NEIGHBOURS = 15
 COMMON = 1 / 16  # share of the examples from which a term gets a matrix row
+BLOCK = 64  # examples that share one bound
+ROUNDING = 1e-4  # more than rounding can add to a cosine
 TOGETHER = 64  # texts compared in one call
 PRIOR_VOTES = 0.5
 REJECT_FROM = 0.3
@@ -49,17 +54,33 @@ class TermFinder:
         return hits
 
 
+def _spread(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of slices that end where the next one starts: for every entry of the ``chosen`` ones its place, and which choice it is from."""
+    sizes = starts[chosen + 1] - starts[chosen]
+    owner = np.repeat(np.arange(len(chosen)), sizes)
+    return np.arange(len(owner)) + (starts[chosen] - np.cumsum(sizes) + sizes)[owner], owner
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples with unit vectors: a matrix of the common terms, and postings of the others."""
+    """Labelled examples as unit vectors, in blocks of similar ones with the largest weight of each term per block.
+
+    Terms that many examples hold are rows of a matrix. The others have a group of
+    postings for each block that holds them.
+    """
 
     terms: list[str]
     weight: np.ndarray  # per term
     ids: np.ndarray
     toxic: np.ndarray
+    rank: np.ndarray  # per example, its place among all ids: decides ties
     row: np.ndarray  # per term: its matrix row, or -1
     matrix: np.ndarray  # common terms x examples
-    starts: np.ndarray  # per term: where its postings start; they end where the next ones start
+    most: np.ndarray  # common terms x blocks: largest weight
+    group_starts: np.ndarray  # per term, its first group
+    group_block: np.ndarray
+    group_most: np.ndarray  # largest weight in a group
+    starts: np.ndarray  # per group, its first posting
     places: np.ndarray
     values: np.ndarray
     base_rate: float  # share of toxic examples
@@ -71,16 +92,30 @@ class ExampleIndex:
     @classmethod
     def build(cls, terms: list[str], weight: np.ndarray, ids: np.ndarray, toxic: np.ndarray, place: np.ndarray, term: np.ndarray, count: np.ndarray) -> ExampleIndex:
         """The last three arrays say how often a term stands in the example at a place, once per pair."""
-        value = (1 + np.log(count)) * weight[term]
-        value = value / np.sqrt(np.bincount(place, value**2, len(ids)))[place]
+        value = ((1 + np.log(count)) * weight[term]).astype(np.float32)
+        value /= np.sqrt(np.bincount(place, np.square(value, dtype=np.float64), len(ids)))[place].astype(np.float32)
         common = np.bincount(term, minlength=len(terms)) > COMMON * len(ids)
         row = np.where(common, np.cumsum(common) - 1, -1)
-        matrix = np.zeros((common.sum(), len(ids)), np.float32)
+        blocks = -(-len(ids) // BLOCK)
+        matrix = np.zeros((common.sum(), blocks * BLOCK), np.float32)
         inside = common[term]
         matrix[row[term[inside]], place[inside]] = value[inside]
-        order = np.flatnonzero(~inside)[np.argsort(term[~inside], kind="stable")]
-        starts = np.concatenate([[0], np.cumsum(np.bincount(term[order], minlength=len(terms)))])
-        return cls(terms, weight, ids, toxic, row, matrix, starts, place[order].astype(np.int32), value[order].astype(np.float32), float(toxic.mean()) if len(ids) else 0.0)
+        # Examples of one language, or with one kind of insult, share their strongest common terms.
+        strongest = matrix[:, : len(ids)].argmax(0) if len(matrix) else np.zeros(len(ids))
+        order = np.lexsort((strongest, toxic))
+        moved = np.empty(len(ids), np.int32)
+        moved[order] = np.arange(len(ids), dtype=np.int32)
+        matrix[:, : len(ids)] = matrix[:, order]
+        place, term, value = moved[place[~inside]], term[~inside], value[~inside]
+        by_term = np.lexsort((place, term))
+        place, term, value = place[by_term], term[by_term], value[by_term]
+        starts = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(place // BLOCK, prepend=-1) != 0))
+        return cls(
+            terms, weight, ids[order], toxic[order], np.argsort(np.argsort(ids, kind="stable"), kind="stable")[order],
+            row, matrix, matrix.reshape(len(matrix), blocks, BLOCK).max(2, initial=0),
+            np.concatenate([[0], np.cumsum(np.bincount(term[starts], minlength=len(terms)))]), place[starts] // BLOCK, np.maximum.reduceat(value, starts) if len(starts) else value,
+            np.append(starts, len(place)), place, value, float(toxic.mean()) if len(ids) else 0.0,
+        )
 
     def weigh(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Terms and their weights in a vector of length 1."""
@@ -89,7 +124,12 @@ class ExampleIndex:
         return terms, weights / (np.linalg.norm(weights) or 1)
 
     def nearest(self, texts: list[Counter], k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per text, places and cosines of the ``k`` most similar examples, nearest first; ties go by place."""
+        """Per text, places and cosines of the ``k`` most similar examples, nearest first; ties go by id.
+
+        The largest weights of a block bound the cosines in it. The most promising
+        blocks come first; of the others, only those are looked into that may still
+        hold one of the ``k`` nearest.
+        """
         vectors = [self.weigh(counts) for counts in texts]
         text = np.repeat(np.arange(len(texts)), [len(t) for t, _ in vectors])
         term, weight = (np.concatenate(x) for x in zip(*vectors, strict=True))
@@ -97,17 +137,36 @@ class ExampleIndex:
         query = np.zeros((len(texts), len(self.matrix)), np.float32)
         query[text[common], self.row[term[common]]] = weight[common]
         text, term, weight = text[~common], term[~common], weight[~common]
-        sizes = self.starts[term + 1] - self.starts[term]
-        at = np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        cells = np.repeat(text * len(self.ids), sizes) + self.places[at]
-        rare = np.bincount(cells, np.repeat(weight, sizes) * self.values[at], len(texts) * len(self.ids))
-        cosines = np.round(query @ self.matrix + rare.reshape(len(texts), -1), 7)
+        blocks = self.most.shape[1]
+        group, owner = _spread(self.group_starts, term)
+        text, weight = text[owner], weight[owner]
+        cell = text * blocks + self.group_block[group]
+        bound = query @ self.most + np.bincount(cell, weight * self.group_most[group], len(texts) * blocks).reshape(-1, blocks)
+
+        cosines = np.zeros((len(texts), blocks * BLOCK))
+
+        def look(wanted: np.ndarray) -> None:
+            """Exact cosines of the wanted blocks of each text."""
+            for block in np.flatnonzero(wanted.any(0)):
+                rows, columns = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                cosines[rows, columns] = query[rows] @ self.matrix[:, columns]
+            some = wanted.ravel()[cell]
+            at, owner = _spread(self.starts, group[some])
+            cells = text[some][owner] * cosines.shape[1] + self.places[at]
+            cosines.ravel()[:] += np.bincount(cells, weight[some][owner] * self.values[at], cosines.size)
+
         k = min(k, len(self.ids))
+        first = min(-(-k // BLOCK) + 1, blocks)
+        promising = bound >= np.partition(bound, -first, axis=1)[:, -first, None]
+        look(promising)
+        reached = np.partition(cosines, -k, axis=1)[:, -k, None]
+        look(~promising & (bound > 0) & (bound >= reached - ROUNDING))
+        cosines = np.round(cosines, 6)
         least = np.partition(cosines, -k, axis=1)[:, -k]
         found = []
         for line, low in zip(cosines, least, strict=True):
             near = np.flatnonzero((line >= low) & (line > 0))
-            near = near[np.lexsort((near, -line[near]))[:k]]
+            near = near[np.lexsort((self.rank[near], -line[near]))[:k]]
             found.append((near, line[near]))
         return found
 
@@ -129,61 +188,59 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _association(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Log-likelihood ratio of a term being more frequent in toxic documents; 0 where it isn't."""
-    share = (toxic + clean) / max(n_toxic + n_clean, 1)
-    part = lambda seen, expected: seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
-    both = part(toxic, share * n_toxic) + part(clean, share * n_clean) + part(n_toxic - toxic, (1 - share) * n_toxic) + part(n_clean - clean, (1 - share) * n_clean)
-    return np.where(toxic * n_clean > clean * n_toxic, both, 0.0)
+def _link(toxic: str, seen: str, n_toxic: int, n: int) -> Column:
+    """Log-likelihood ratio of a term being more frequent in toxic examples; 0 where it isn't."""
+    bad, clean, share = F.col(toxic), F.col(seen) - F.col(toxic), F.col(seen) / F.lit(n)
+    part = lambda count, expected: F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
+    both = part(bad, share * n_toxic) + part(clean, share * (n - n_toxic)) + part(n_toxic - bad, (1 - share) * n_toxic) + part(n - n_toxic - clean, (1 - share) * (n - n_toxic))
+    return F.when(bad * (n - n_toxic) > clean * n_toxic, both).otherwise(0.0)
 
 
-def _stems(words: list[str], place: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """All stems of the words, and how often each stands in the example at a place."""
-    numbers: dict[str, int] = {}
-    parts = []
-    for k in STEMS:
-        stem = np.array([numbers.setdefault(f"{w[:k]}*", len(numbers)) if len(w) >= k else -1 for w in words], np.int64)[word]
-        parts.append((place[stem >= 0], stem[stem >= 0], count[stem >= 0]))
-    place, stem, count = (np.concatenate(x) for x in zip(*parts, strict=True))
-    pairs, at = np.unique(place * max(len(numbers), 1) + stem, return_inverse=True)
-    return list(numbers), pairs // max(len(numbers), 1), pairs % max(len(numbers), 1), np.bincount(at, count, len(pairs))
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per example and term: its words, and the stems of all its words marked with a star."""
+    for batch in batches:
+        for start in range(0, len(batch), TOGETHER):
+            rows = batch.slice(start, TOGETHER)
+            counts = []
+            for text in rows.column(2):
+                found = Counter(WORD.findall(text.as_py().lower()))
+                for word, n in list(found.items()):
+                    for stem in {f"{word[:k]}*" for k in STEMS if len(word) >= k}:
+                        found[stem] += n
+                counts.append(found)
+            each = pa.array(np.repeat(np.arange(len(rows)), [len(c) for c in counts]))
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(each), rows.column(1).take(each), pa.array([t for c in counts for t in c], pa.string()), pa.array([n for c in counts for n in c.values()], pa.int32())], ["place", "toxic", "term", "count"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index labelled documents outside the held-out quarter, at most ``max_examples`` by a hash of their ids.
 
     Terms are all words of the examples, and those stems whose link with the
-    label is too strong to expect even one such by chance. Without labels every
-    text gets 0.
+    label is too strong to expect even one such by chance. Terms are counted and
+    chosen on the workers; the driver gets their numbers only. Of documents with
+    one id the smallest text counts. Without labels every text gets 0.
     """
     chosen = (
         labels.where(F.col(toxic).isin(0, 1) & ~held_out(F.col(doc_id))).select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     )
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [Counter(WORD.findall(x.as_py().lower())) for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))], ["doc_id", "toxic", "words", "counts"])
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    counted = rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text").mapInArrow(count_words, f"doc_id {kind}, toxic int, words array<string>, counts array<int>")
-    examples = counted.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]).combine_chunks()  # at most max_examples ids
-    label = examples["toxic"].to_numpy().astype(float)
-    place = np.repeat(np.arange(len(label)), pc.list_value_length(examples["words"]).to_numpy())
-    coded = pc.list_flatten(examples["words"]).combine_chunks().dictionary_encode()
-    words, word, count = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64), pc.list_flatten(examples["counts"]).to_numpy().astype(float)
-
-    stems, stem_place, stem, stem_count = _stems(words, place, word, count)
-    place, term, count = np.concatenate([place, stem_place]), np.concatenate([word, stem + len(words)]), np.concatenate([count, stem_count])
-    terms = words + stems
-    seen, bad = np.bincount(term, minlength=len(terms)), np.bincount(term, label[place], len(terms))
-    link = _association(bad, seen - bad, int(label.sum()), int((1 - label).sum()))
-    kept = (np.arange(len(terms)) < len(words)) | (link > math.log(max((bad > 1).sum(), 2)))
-    weight = np.log((1 + len(label)) / np.maximum(seen, 1)) * (1 + link)
-    inside, number = kept[term], np.cumsum(kept) - 1
-    return ExampleIndex.build([t for t, k in zip(terms, kept, strict=True) if k], weight[kept], examples["doc_id"].to_numpy(), label, place[inside], number[term[inside]], count[inside])
+    examples = store(rows.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "examples")
+    numbered = store(number_rows(examples, "place", ["doc_id", "toxic"]), "numbered-examples")
+    known = numbered.select("place", "doc_id", "toxic").toArrow().sort_by("place")  # max_examples at most
+    ids, label = known["doc_id"].to_numpy(), known["toxic"].to_numpy().astype(float)
+    if not len(ids):
+        return ExampleIndex.build([], np.empty(0), ids, label, *np.empty((3, 0), np.int64))
+
+    counted = store(numbered.select("place", "toxic", "text").mapInArrow(_count_terms, "place long, toxic int, term string, count int"), "example-terms")
+    seen = store(counted.groupBy("term").agg(F.count("*").alias("seen"), F.sum("toxic").alias("bad")), "terms")
+    chance = math.log(max(seen.where("bad > 1").count(), 2))
+    linked = seen.withColumn("link", _link("bad", "seen", int(label.sum()), len(ids))).where(~F.endswith("term", F.lit("*")) | (F.col("link") > chance))
+    weighed = linked.select("term", (F.log((1 + len(ids)) / F.col("seen")) * (1 + F.col("link"))).alias("weight"))
+    kept = store(number_rows(store(weighed, "kept-terms"), "number", ["term"]), "numbered-terms")
+    terms = kept.select("number", "term", "weight").toArrow().sort_by("number")
+    postings = counted.join(kept, "term").select(F.col("place").cast("int"), F.col("number").cast("int"), "count").toArrow()
+    return ExampleIndex.build(terms["term"].to_pylist(), terms["weight"].to_numpy(), ids, label, *(postings[c].to_numpy() for c in ("place", "number", "count")))
 
 
 def score(docs: DataFrame, index: ExampleIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -61,8 +61,8 @@ def test_the_index_finds_the_same_neighbours_as_comparing_all():
     for query, (places, found) in zip(queries, index.nearest(queries), strict=True):
         terms, weights = index.weigh(query)
         cosines = np.sort(dense[:, terms] @ weights)[::-1][:15]
-        assert np.allclose(found, cosines[cosines > 0]) and len(found) == (cosines > 0).sum()
-        assert np.allclose(dense[places][:, terms] @ weights, found)
+        assert np.allclose(found, cosines[cosines > 0], atol=1e-6) and len(found) == (cosines > 0).sum()
+        assert np.allclose(dense[index.ids[places]][:, terms] @ weights, found, atol=1e-6)
 
 
 def test_texts_without_words_of_the_label_are_compared_too(spark):
