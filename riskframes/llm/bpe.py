@@ -12,18 +12,18 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPACES = regex.compile(r"\p{White_Space}+")
 NO_MERGE = np.iinfo(np.int64).max
-KEPT_PIECES = 300_000
+KEPT_PIECES = 400_000  # the ones before them are kept until as many more are known
 BATCH_CHARS = 4_000_000
 
 
@@ -61,6 +61,7 @@ class WordBpe:
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each symbol pair, by binary search over the sorted pair keys."""
@@ -125,6 +126,14 @@ class WordBpe:
         # Letters are lower-cased one by one, so a capital sigma never takes its final form.
         return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
+    def _unknown(self, pieces: Iterable[str]) -> list[str]:
+        """Those of ``pieces`` whose ids aren't remembered. Pieces met since the last clearing stay longest."""
+        missing = [p for p in pieces if p not in self.known]
+        if not self.older:
+            return missing
+        self.known.update((p, self.older[p]) for p in missing if p in self.older)
+        return [p for p in missing if p not in self.older]
+
     def _learn(self, pieces: list[str]) -> None:
         """Work out the ids of pieces without white space that are not known yet."""
         joined, special, plain = "\n".join(pieces), [], pieces
@@ -133,32 +142,41 @@ class WordBpe:
             plain = list(set(pieces).difference(special))
             joined = "\n".join(plain)
         found = self._split(joined)
-        new = [w for w in dict.fromkeys(found) if w != "\n"]
+        self.known["\n"] = b"\n"
+        new = self._unknown(dict.fromkeys(found))
         ids, length = self.merge([w.encode() for w in new])
         packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(length) * 4).tolist()
-        of = dict(zip(new, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=False))
-        of["\n"] = b"\n"
+        self.known.update(zip(new, map(packed.__getitem__, map(slice, [0, *ends], ends)), strict=False))
         at = 0
         stops = [i for i, word in enumerate(found) if word == "\n"] + [len(found)]
-        packs = list(map(of.__getitem__, found))
+        packs = list(map(self.known.__getitem__, found))
         for piece, stop in zip(plain, stops, strict=False):
             self.known[piece] = packs[at] if stop == at + 1 else b"".join(packs[at:stop])
             at = stop + 1
         for piece in special:
             parts = [p for p in self.special_split.split(piece) if p]
-            self._learn([p for p in parts if p not in self.special and p not in self.known])
+            self._learn(self._unknown(p for p in parts if p not in self.special))
             self.known[piece] = b"".join(self.special[p].to_bytes(4, "little") if p in self.special else self.known[p] for p in parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        # str.split also parts texts at four control characters that aren't white space here.
-        split = [SPACES.split(t) if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
+        # White space beyond ASCII stays in the pieces; the word pattern drops it there.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KEPT_PIECES:
-            self.known.clear()
-        new = set().union(*split).difference(self.known)
+            self.known, self.older = {}, self.known
+        new = self._unknown(pieces)
         if new:
-            self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+            self._learn(new)
+        packs = list(map(self.known.__getitem__, pieces))
+        ids, sizes = np.frombuffer(b"".join(packs), "<u4"), np.fromiter(map(len, packs), np.int64, len(packs)) // 4
+        piece = coded.indices.to_numpy()
+        length, start = sizes[piece], (np.cumsum(sizes) - sizes)[piece]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        all_ids = ids[np.repeat(start - ends[:-1], length) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        return [all_ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
 
     def decode(self, ids: np.ndarray) -> str:
         """Tokens of ``ids`` joined by spaces, special ones included."""
