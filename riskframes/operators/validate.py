@@ -187,12 +187,10 @@ def quarantine_summary(validated_prices: DataFrame, validated_contracts: DataFra
 RESULT_RULES = ["exposure_in_range", "margin_present", "confidence_in_range", "volatility_non_negative"]
 
 
-def validate_results(margins: DataFrame, var_results: DataFrame, risk_metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Range checks on computed results.
+def check_results(margins: DataFrame, var_results: DataFrame, risk_metrics: DataFrame) -> DataFrame:
+    """Range checks on computed results: one row per rule and result that it applies to.
 
-    Returns ``(summary, failures)``: one summary row per rule with the rows it
-    checked and the rows that broke it, and the failing rows themselves
-    (rule, key, offending values as JSON) for the quarantine table. A NULL
+    ``(rule, row_key, values, passed)``, with the values looked at as JSON. A NULL
     where a value is required counts as a failure.
     """
     exposure = F.col("exposure_contribution_pct")
@@ -214,7 +212,7 @@ def validate_results(margins: DataFrame, var_results: DataFrame, risk_metrics: D
             ok.alias("passed"),
         )
 
-    checks = (
+    return (
         rule(margins, "exposure_in_range", exposure_ok, F.col("contract_id"), ["exposure_contribution_pct"])
         .unionByName(rule(margins, "margin_present", present_ok, F.col("contract_id"), money))
         .unionByName(
@@ -237,16 +235,23 @@ def validate_results(margins: DataFrame, var_results: DataFrame, risk_metrics: D
             )
         )
     )
+
+
+def check_summary(checks: DataFrame) -> DataFrame:
+    """One row per rule: how many rows it checked, and how many broke it."""
     counts = checks.groupBy("rule").agg(
         F.count(F.lit(1)).alias("checked_rows"),
         F.count_if(~F.col("passed")).alias("failed_rows"),
     )
     # Every rule reports, even one that had no rows to look at.
-    rules = margins.sparkSession.createDataFrame([(r,) for r in RESULT_RULES], "rule string")
-    summary = rules.join(counts, on="rule", how="left").select(
+    rules = checks.sparkSession.createDataFrame([(r,) for r in RESULT_RULES], "rule string")
+    return rules.join(counts, on="rule", how="left").select(
         "rule",
         F.coalesce("checked_rows", F.lit(0)).alias("checked_rows"),
         F.coalesce("failed_rows", F.lit(0)).alias("failed_rows"),
     )
-    failures = checks.filter(~F.col("passed")).drop("passed")
-    return summary, failures
+
+
+def broken_checks(checks: DataFrame) -> DataFrame:
+    """The results that broke a rule, for the quarantine table."""
+    return checks.filter(~F.col("passed")).drop("passed")

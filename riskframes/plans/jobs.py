@@ -52,12 +52,12 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return ctx.lake.write(ctx.prices, "silver/prices_cleaned")
+    return layers.publish_silver(ctx, "prices_cleaned", ctx.prices)
 
 
 def clean_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return ctx.lake.write(clean.clean_fx_rates(ctx.feed("fx_quotes")), "silver/fx_rates")
+    return layers.publish_silver(ctx, "fx_rates", clean.clean_fx_rates(ctx.feed("fx_quotes")))
 
 
 def clean_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def clean_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return ctx.lake.write(ctx.enriched, "silver/contracts_cleaned")
+    return layers.publish_silver(ctx, "contracts_cleaned", ctx.enriched)
 
 
 def ingest_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,13 +223,7 @@ def _var_results(ctx: RiskContext) -> DataFrame:
 
 def portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both VaR methods for every portfolio, stored by calculation date (that date replaced only)."""
-    ctx = _ctx(spark, data_dir)
-    results = _var_results(ctx)
-    ctx.lake.write(results, "gold/var_results", partition_by=["calculation_date"])
-    stored = ctx.lake.read("gold/var_results", schema=results.schema)
-    return stored.filter(F.col("calculation_date") == F.lit(ctx.params.calculation_date)).select(
-        *var.VAR_RESULT_COLUMNS
-    )
+    return layers.store_var_results(_ctx(spark, data_dir))
 
 
 def var_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,18 +231,6 @@ def var_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return var.var_summary(_var_results(ctx), calculation_date=ctx.params.calculation_date)
 
 
-def _trailing(ctx: RiskContext, between: tuple[date, date] | None = None) -> DataFrame:
-    p = ctx.params
-    look_back = max(p.parametric_window, p.historical_window + p.horizon)
-    panel = portfolio.return_panel(ctx.weights, ctx.returns, between, look_back)
-    hz = portfolio.horizon_returns(panel, p.horizon)
-    rows = var.trailing_var(panel, hz, p.parametric_window, p.historical_window, p.confidence, p.horizon, p.portfolio_value)
-    return rows.where(F.col("calculation_date").between(*between)) if between else rows
-
-
-VAR_HISTORY = "gold/var_history"
-
-
 def trailing_var(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """Trailing-window VaR, stored by calculation date.
 
@@ -256,19 +238,12 @@ def trailing_var(spark: SparkSession, data_dir: str, first: date | None = None,
     same day) with the returns that their windows need. Stored rows of other
     dates stay.
     """
-    ctx = _ctx(spark, data_dir)
-    between = (first, last or first) if first else None
-    history = ctx.lake.write(_trailing(ctx, between), VAR_HISTORY, partition_by=["calculation_date"], gather=True)
-    rows = history.select(*var.TRAILING_COLUMNS)
-    return rows.where(F.col("calculation_date").between(*between)) if between else rows
+    return layers.store_trailing_var(_ctx(spark, data_dir), (first, last or first) if first else None)
 
 
 def var_breach_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches of every stored VaR result; the history is computed first if there is none."""
-    ctx = _ctx(spark, data_dir)
-    if not ctx.lake.exists(VAR_HISTORY):
-        trailing_var(spark, data_dir)
-    return var.var_breach_history(ctx.lake.read(VAR_HISTORY, schema=_trailing(ctx).schema), ctx.params.confidence)
+    return layers.var_breach_history(_ctx(spark, data_dir))
 
 
 def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,12 +298,7 @@ def _impacts(ctx: RiskContext, keep: list[str] | None = None) -> DataFrame:
 
 def contract_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin impacts of the clean book at the as-of date, stored by calculation date."""
-    ctx = _ctx(spark, data_dir)
-    impacts = _impacts(ctx)
-    impacts = impacts.withColumn("scope", F.lit("book"))
-    ctx.lake.write(impacts, "gold/margin_impacts", partition_by=["scope", "calculation_date"])
-    stored = ctx.lake.read("gold/margin_impacts", schema=impacts.schema).filter((F.col("scope") == "book") & (F.col("calculation_date") == F.lit(ctx.params.as_of)))
-    return stored.select(*margin.IMPACT_COLUMNS).orderBy(F.col("notional_usd").desc(), "contract_id")
+    return layers.store_margins(_ctx(spark, data_dir)).select(*margin.IMPACT_COLUMNS).orderBy(F.col("notional_usd").desc(), "contract_id")
 
 
 def margin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,11 +310,8 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     p = ctx.params
     hist = margin.margin_history(ctx.book, ctx.prices, ctx.fx_rates, p.history_first, p.history_last)
-    hist = hist.withColumn("scope", F.lit("live"))
-    ctx.lake.write(hist, "gold/margin_impacts", partition_by=["scope", "calculation_date"], gather=True)
-    stored = ctx.lake.read("gold/margin_impacts", schema=hist.schema)
-    dates = margin.month_ends(p.history_first, p.history_last)
-    return stored.filter((F.col("scope") == "live") & F.col("calculation_date").isin(*dates)).select(*margin.IMPACT_COLUMNS[:11])
+    stored = ctx.lake.write(hist.withColumn("scope", F.lit("live")), layers.MARGINS, partition_by=["scope", "calculation_date"], gather=True)
+    return stored.select(*margin.IMPACT_COLUMNS[:11])
 
 
 def margin_stress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,29 +395,24 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.split_train_test(_ctx(spark, data_dir).enriched)
 
 
-def _fit(ctx: RiskContext):
-    split = ctx.lake.write(model.split_train_test(ctx.enriched), "model/margin_split")
-    fitted = model.fit_margin_model(split)
-    fitted.write().overwrite().save(ctx.lake.path("model/margin_model"))
-    return split, fitted
-
-
 def fit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    split, fitted = _fit(ctx)
+    split = ctx.lake.write(model.split_train_test(ctx.enriched), "model/margin_split")
+    fitted = model.fit_margin_model(split)
+    fitted.write().save(ctx.lake.new_run("model/margin_model"))
     return model.model_coefficients(fitted, split)
 
 
 def margin_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and score the margin model; record parameters and scores in one row."""
     ctx = _ctx(spark, data_dir)
-    return layers.model_stage(ctx, ctx.enriched)
+    return layers.model_stage(ctx, ctx.enriched)["margin_model_runs"]
 
 
 def score_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out scores of a newly trained margin model, recorded with its run."""
-    margin_model_training(spark, data_dir)
-    return model.score_predictions(_ctx(spark, data_dir).lake.read("model/margin_predictions"))
+    ctx = _ctx(spark, data_dir)
+    return model.score_predictions(layers.model_stage(ctx, ctx.enriched)["margin_predictions"])
 
 
 def predict_missing_margins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,12 +429,10 @@ def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range checks on margin, VaR and risk-metric results; failing rows are quarantined."""
     ctx = _ctx(spark, data_dir)
     p = ctx.params
-    summary, failures = validate.validate_results(
-        _impacts(ctx), _var_results(ctx), series.risk_metrics(ctx.returns, p.calculation_date, p.risk_window_days)
-    )
-    ctx.lake.write(failures, "quarantine/results")
-    return summary
-
+    checks = validate.check_results(_impacts(ctx), _var_results(ctx), series.risk_metrics(ctx.returns, p.calculation_date, p.risk_window_days))
+    stored = ctx.lake.write(checks, "validated/results")
+    ctx.lake.write(validate.broken_checks(stored), "quarantine/results")
+    return validate.check_summary(stored)
 
 
 # ----------------------------------------------------------------- layer pipelines
@@ -481,26 +441,25 @@ def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four raw feeds unchanged into bronze tables; row count per table."""
 
-    return layers.bronze_stage(_ctx(spark, data_dir))
+    return layers.table_counts(layers.bronze_stage(_ctx(spark, data_dir)))
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean prices, FX and desk contracts into silver tables; row count per table."""
 
-    return layers.silver_stage(_ctx(spark, data_dir))
+    return layers.table_counts(layers.silver_stage(_ctx(spark, data_dir)))
 
 
 def dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold tables, then the three dashboard reports as ``(report, row)`` lines."""
 
     ctx = _ctx(spark, data_dir)
-    layers.silver_stage(ctx)
-    layers.gold_stage(ctx)
-    return layers.report_stage(ctx)
+    silver = layers.silver_stage(ctx)
+    return layers.report_lines(layers.report_stage(ctx, silver, layers.gold_stage(ctx, silver)))
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-stage refresh in order; a log of the tables each stage published."""
+    """The whole refresh in order; a log of the tables each stage published."""
 
     return layers.refresh(spark, data_dir)
 
@@ -575,11 +534,4 @@ def risk_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the row count of each table written. Running a date again replaces
     its rows; results of other dates stay.
     """
-    ctx = _ctx(spark, data_dir)
-    lake = ctx.lake
-    if lake.exists(VAR_HISTORY):
-        trailing_var(spark, data_dir, ctx.params.calculation_date)
-    counts = [("var_results", portfolio_var(spark, data_dir).count()), ("margin_impacts", contract_margins(spark, data_dir).count())]
-    for report in (top_contracts, var_summary, volatility_summary, fx_summary, margin_call_alerts, pnl_by_commodity, var_breach_history):
-        counts.append((report.__name__, lake.write(report(spark, data_dir), f"reports/{report.__name__}").count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return layers.table_counts(layers.risk_stage(_ctx(spark, data_dir)))
