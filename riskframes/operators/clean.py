@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskframes.functions.codes import commodity_code, strip_ws
 from riskframes.functions.dates import strict_iso_date
 from riskframes.functions.rounding import round_half_away
+from riskframes.operators.series import with_price_per_tonne
 from riskframes.operators.validate import CONTRACT_COLUMNS, PRICE_COLUMNS, check_contracts, check_fx, check_prices
 
 PRICE_QUALITY = 0.95
@@ -62,6 +63,34 @@ def clean_prices(quotes: DataFrame) -> DataFrame:
     )
 
 
+DEFAULT_SOURCE = "LME"
+
+
+def source_price_differences(quotes: DataFrame, reference: str = DEFAULT_SOURCE) -> DataFrame:
+    """On which days each source and the ``reference`` source quote a commodity, and how far their prices lie apart.
+
+    Of a source's quotes for one day the earliest counts, at its price per tonne.
+    A source is compared for the commodities that it quotes at all. First every
+    day's quotes are reduced to one per source; the full join only meets those.
+    """
+    valid = with_price_per_tonne(check_prices(quotes).filter("is_valid")).select("commodity", "price_date", "source", "ingestion_ts", "price_id", "price_usd", "price_per_tonne")
+    order = [F.col("ingestion_ts"), F.col("price_id"), F.col("price_usd")]
+    first = first_per_key(valid, ["commodity", "price_date", "source"], order, ["commodity", "price_date", "source", "price_per_tonne"])
+    others = first.where(F.col("source") != reference).withColumnRenamed("price_per_tonne", "source_price_usd")
+    known = first.where(F.col("source") == reference).select("commodity", "price_date", F.col("price_per_tonne").alias("lme_price_usd"))
+    asked = known.join(others.select("commodity", "source").distinct(), "commodity")
+    lme, other = F.col("lme_price_usd"), F.col("source_price_usd")
+    return asked.join(others, ["commodity", "source", "price_date"], "full").select(
+        "commodity",
+        "source",
+        "price_date",
+        F.when(lme.isNull(), "source").when(other.isNull(), "lme").otherwise("both").alias("quoted_by"),
+        "lme_price_usd",
+        "source_price_usd",
+        (100 * (other - lme) / lme).alias("difference_pct"),
+    )
+
+
 FX_COLUMNS = ["currency", "price_date", "rate_to_usd", "bid", "ask", "source", "fx_id", "ingestion_ts"]
 
 

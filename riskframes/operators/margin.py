@@ -339,6 +339,28 @@ def margin_call_history(history: DataFrame) -> DataFrame:
     ).drop("_cp")
 
 
+def margin_rate_backtest(prices: DataFrame, holding_days: tuple[int, ...] = (1, 5, 10), confidence: float = 0.99) -> DataFrame:
+    """How often prices fell by more than the margin schedule covers, over periods of several lengths.
+
+    ``prices`` carry ``price_per_tonne``. A period runs from one price to the one
+    ``holding_days`` rows later. ``covering_rate`` is the rate that would have
+    covered all but the worst periods, about ``1 - confidence`` of them. A
+    commodity's periods are bounded by the calendar, so they are sorted as one array.
+    """
+    by_date = Window.partitionBy("commodity").orderBy("price_date")
+    price = F.col("price_per_tonne")
+    falls = F.array(*(F.struct(F.lit(h).alias("holding_days"), (1 - F.lead(price, h).over(by_date) / price).alias("fall")) for h in holding_days))
+    rate = sum(schedule_rates("commodity"))
+    periods = prices.select("commodity", rate.alias("schedule_rate"), falls.alias("falls")).select("commodity", "schedule_rate", F.inline("falls"))
+    n = F.col("n_periods")
+    rank = F.least(F.floor(F.lit(1.0 - confidence) * n.cast("double")), n - 1).cast("int")
+    return (
+        periods.groupBy("commodity", "holding_days", "schedule_rate")
+        .agg(F.count("fall").alias("n_periods"), F.count_if(F.col("fall") > F.col("schedule_rate")).alias("uncovered"), F.max("fall").alias("worst_fall"), F.sort_array(F.collect_list("fall"), asc=False).alias("_falls"))
+        .select("commodity", "holding_days", "n_periods", "schedule_rate", "uncovered", "worst_fall", F.when(n > 0, F.get("_falls", rank)).alias("covering_rate"))
+    )
+
+
 # --------------------------------------------------------------------------- reports on impacts
 
 

@@ -53,6 +53,21 @@ def rolling_volatility(returns: DataFrame, window_rows: int = 4) -> DataFrame:
     )
 
 
+def calendar_volatility(returns: DataFrame, days: int = 30, trading_days: int = TRADING_DAYS) -> DataFrame:
+    """Sample deviation of each commodity's returns over the last ``days`` calendar days, the row's own included.
+
+    The frame goes by date, so gaps leave fewer returns in it instead of reaching
+    further back. Fewer than two returns give null.
+    """
+    recent = Window.partitionBy("commodity").orderBy(F.unix_date("price_date")).rangeBetween(1 - days, 0)
+    return returns.select(
+        "commodity",
+        "price_date",
+        F.count("daily_return").over(recent).alias("n_returns"),
+        F.stddev_samp("daily_return").over(recent).alias("volatility"),
+    ).withColumn("annualized_vol", F.col("volatility") * F.lit(math.sqrt(trading_days)))
+
+
 def volatility(returns: DataFrame, key: str = "commodity", value: str = "daily_return", trading_days: int = TRADING_DAYS) -> DataFrame:
     """Whole-series daily and annualised volatility of every ``key`` (unrounded).
 

@@ -33,6 +33,8 @@ class RiskParams:
     risk_window_days: int = 252
     history_first: date = date(2025, 1, 31)
     history_last: date = date(2026, 12, 31)
+    first_month: date = date(2018, 1, 1)
+    last_month: date = date(2026, 12, 1)
     top_k: int = 10
     fx_lookback_days: int = 30
 

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframes.operators import clean, exposure, fx, margin, model, portfolio, series, validate, var
+from riskframes.operators import clean, exposure, fx, life, margin, model, portfolio, ranking, series, validate, var
 from riskframes.operators.upsert import ContractTable
 from riskframes.plans import layers
 from riskframes.plans.context import RiskContext, RiskParams
@@ -102,6 +102,10 @@ def commodity_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.volatility(_ctx(spark, data_dir).returns)
 
 
+def calendar_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.calendar_volatility(_ctx(spark, data_dir).returns)
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.max_drawdown(_ctx(spark, data_dir).prices)
 
@@ -128,6 +132,11 @@ def risk_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.risk_metrics(ctx.returns, p.calculation_date, p.risk_window_days)
 
 
+def source_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote source beside LME: on which days each quotes, and how far apart."""
+    return clean.source_price_differences(_ctx(spark, data_dir).feed("commodity_quotes"))
+
+
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ctx(spark, data_dir).snapshot
 
@@ -314,6 +323,19 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*margin.IMPACT_COLUMNS[:11])
 
 
+def first_margin_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each contract, the first day on which its loss would have triggered a margin call."""
+    ctx = _ctx(spark, data_dir)
+    rated = fx.normalize_fx(ctx.book, ctx.fx_rates, keep=["commodity", "maturity_date", "notional_volume_tonnes", "strike_price_usd", "margin_pct"])
+    return life.first_margin_calls(rated, ctx.prices, ctx.params.as_of)
+
+
+def margin_rate_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each commodity fell by more than its margin rate covers."""
+    ctx = _ctx(spark, data_dir)
+    return margin.margin_rate_backtest(series.with_price_per_tonne(ctx.prices), confidence=ctx.params.confidence)
+
+
 def margin_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """P&L, margin and margin calls of every book after a fall or rise of all commodity prices."""
     ctx = _ctx(spark, data_dir)
@@ -333,6 +355,14 @@ def top_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin.top_contracts(_impacts(ctx), ctx.params.top_k, calculation_date=ctx.params.as_of)
 
 
+def contract_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each contract stands in the whole book by notional."""
+    ctx = _ctx(spark, data_dir)
+    impacts = layers.store_margins(ctx)
+    ranges = ctx.lake.write(ranking.value_ranges(impacts, "notional_usd"), "gold/notional_ranges")
+    return ranking.contract_percentiles(impacts, ranges)
+
+
 def margin_call_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     impacts = _impacts(ctx, keep=["counterparty", "maturity_date"])
@@ -358,6 +388,18 @@ def counterparty_margin_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.counterparty_margin_calls(_impacts(_ctx(spark, data_dir), keep=["counterparty"]))
 
 
+def counterparty_peak_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest notional that each counterparty has live at one time, and when."""
+    return life.counterparty_peak_exposure(_impacts(_ctx(spark, data_dir), keep=["counterparty", "contract_date", "maturity_date"]))
+
+
+def counterparties_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts and different counterparties of every range of months, from stored monthly summaries."""
+    ctx = _ctx(spark, data_dir)
+    monthly = ctx.lake.write(exposure.monthly_counterparties(ctx.book), "gold/monthly_counterparties", partition_by=["month"], gather=True)
+    return exposure.counterparties_by_period(monthly, ctx.params.first_month, ctx.params.last_month)
+
+
 def approx_counterparty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.approx_counterparty_counts(_ctx(spark, data_dir).book)
 
@@ -422,6 +464,21 @@ def predict_missing_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict_missing_margins(fitted, ctx.book, ctx.snapshot)
 
 
+def margin_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin model after each month's new contracts, tested on the next month.
+
+    Sums of months stored by earlier runs are used as they are. Only the last
+    stored month, which may have been incomplete, and later ones are summed up.
+    """
+    ctx = _ctx(spark, data_dir)
+    table, contracts = "model/month_sums", ctx.enriched
+    if ctx.lake.exists(table):
+        last = ctx.lake.read(table).agg(F.max("month")).first()[0]
+        contracts = contracts.where(F.col("ingestion_ts") >= F.lit(last).cast("timestamp")) if last else contracts
+    new = ctx.lake.write(model.month_sums(contracts), table, partition_by=["month"], gather=True)
+    return model.monthly_models(ctx.lake.read(table, schema=new.schema))
+
+
 # ----------------------------------------------------------------- results validation
 
 
