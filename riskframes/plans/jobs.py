@@ -582,6 +582,24 @@ def stream_contract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def live_quote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes and price range per hour of arrival, source and commodity; late quotes go to a table of their own."""
+    from riskframes.streaming import quote_stats, quote_stats_stream
+
+    lake = _ctx(spark, data_dir).lake
+    quote_stats_stream(spark, data_dir, lake, "streams/quote_stats", file_glob="commodity_quotes.parquet").awaitTermination()
+    return quote_stats(lake, "streams/quote_stats")
+
+
+def stream_local_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodity prices in each quoted currency, as price and FX quotes arrive."""
+    from riskframes.streaming import local_price_stream
+
+    lake = _ctx(spark, data_dir).lake
+    local_price_stream(spark, data_dir, data_dir, lake, "streams/local_prices", price_glob="commodity_quotes.parquet", rate_glob="fx_quotes.parquet").awaitTermination()
+    return lake.read("streams/local_prices/table")
+
+
 # ----------------------------------------------------------------- risk reports
 
 

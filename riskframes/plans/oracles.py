@@ -667,6 +667,89 @@ WHERE h.margin_call_triggered
 GROUP BY lower(c.counterparty)
 """
 
+CALENDAR_VOLATILITY_SQL = f"""
+SELECT commodity, price_date, count(daily_return) OVER w AS n_returns, stddev_samp(daily_return) OVER w AS volatility,
+       stddev_samp(daily_return) OVER w * sqrt(252) AS annualized_vol
+FROM ({DAILY_RETURNS_SQL}) r
+WINDOW w AS (PARTITION BY commodity ORDER BY price_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+_PER_TONNE = f"price_usd * CASE WHEN coalesce(lower({_trim('unit')}), '') = 'usd/kg' THEN 1000 ELSE 1 END"
+
+SOURCE_PRICE_DIFFERENCES_SQL = f"""
+WITH q AS (
+  SELECT commodity, price_date, source, {_PER_TONNE} AS price
+  FROM (SELECT {_code('commodity')} AS commodity, {_date('price_date')} AS price_date, price_usd, unit, price_id,
+               coalesce(source, 'LME') AS source, ingestion_ts FROM commodity_quotes) v
+  WHERE commodity IS NOT NULL AND price_date IS NOT NULL AND {_positive('price_usd')}
+  QUALIFY row_number() OVER (PARTITION BY commodity, price_date, source ORDER BY ingestion_ts, price_id, price_usd, {_PER_TONNE}) = 1
+), days AS (
+  SELECT DISTINCT p.commodity, p.source, q.price_date
+  FROM (SELECT DISTINCT commodity, source FROM q WHERE source <> 'LME') p
+  JOIN q ON q.commodity = p.commodity AND q.source IN ('LME', p.source)
+)
+SELECT d.commodity, d.source, d.price_date,
+       CASE WHEN l.price IS NULL THEN 'source' WHEN o.price IS NULL THEN 'lme' ELSE 'both' END AS quoted_by,
+       l.price AS lme_price_usd, o.price AS source_price_usd, 100 * (o.price - l.price) / l.price AS difference_pct
+FROM days d
+LEFT JOIN q l ON l.commodity = d.commodity AND l.price_date = d.price_date AND l.source = 'LME'
+LEFT JOIN q o ON o.commodity = d.commodity AND o.price_date = d.price_date AND o.source = d.source
+"""
+
+# Every day of every contract's life, one by one.
+FIRST_MARGIN_CALLS_SQL = f"""
+WITH c AS (
+  SELECT k.*, coalesce(f.rate_to_usd, 1.0) AS fx, coalesce(nullif(k.margin_pct, 0.0), s.base_rate) AS base, s.buffer_rate
+  FROM ({CLEAN_CONTRACTS_SQL}) k JOIN ({NORMALIZE_FX_SQL}) f USING (contract_id) JOIN {_SCHEDULE} ON s.commodity = k.commodity
+), calls AS (
+  SELECT contract_id, p.price_date, p.price_usd,
+         (p.price_usd - coalesce(nullif(strike_price_usd, 0.0), p.price_usd)) * notional_volume_tonnes * fx AS pnl
+  FROM c JOIN ({CLEAN_PRICES_SQL}) p ON p.commodity = c.commodity AND p.price_date <= DATE '2026-12-31'
+                                    AND p.price_date BETWEEN c.contract_date AND c.maturity_date
+  WHERE pnl < -0.05 * (notional_volume_tonnes * p.price_usd * base + notional_volume_tonnes * p.price_usd * buffer_rate)
+  QUALIFY row_number() OVER (PARTITION BY contract_id ORDER BY p.price_date) = 1
+)
+SELECT c.contract_id, c.commodity, price_date AS first_call_date, price_usd AS call_price_usd, {_r('pnl', 2)} AS call_pnl_usd,
+       date_diff('day', c.contract_date, price_date) AS days_to_call
+FROM c LEFT JOIN calls USING (contract_id)
+"""
+
+# Every day of every contract's life, one by one.
+COUNTERPARTY_PEAK_EXPOSURE_SQL = f"""
+WITH c AS (
+  SELECT lower({_trim('counterparty')}) AS cp, {_trim('counterparty')} AS spelling, contract_date, maturity_date, CAST(notional_usd AS DECIMAL(38, 2)) AS notional
+  FROM ({CLEAN_CONTRACTS_SQL}) b JOIN (SELECT contract_id, notional_usd FROM ({CONTRACT_MARGINS_SQL}) m) USING (contract_id)
+), days AS (
+  SELECT cp, day, sum(notional) AS notional, count(*) AS live
+  FROM (SELECT cp, notional, unnest(generate_series(contract_date::TIMESTAMP, maturity_date::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day FROM c) d
+  GROUP BY cp, day
+)
+SELECT s.counterparty, d.day AS peak_date, CAST(d.notional AS DOUBLE) AS peak_notional_usd, d.live AS peak_contracts
+FROM (SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY cp ORDER BY notional DESC, day) = 1) d
+JOIN (SELECT cp, min(spelling) AS counterparty FROM c GROUP BY cp) s USING (cp)
+"""
+
+CONTRACT_PERCENTILES_SQL = f"""
+SELECT contract_id, notional_usd, rank() OVER (ORDER BY notional_usd DESC) AS size_rank, percent_rank() OVER (ORDER BY notional_usd) AS percentile,
+       CASE WHEN sum(n) OVER () <> 0 THEN 100 * CAST(sum(n) OVER (ORDER BY notional_usd DESC) AS DOUBLE) / CAST(sum(n) OVER () AS DOUBLE) END AS cumulative_share_pct
+FROM (SELECT *, CAST(notional_usd AS DECIMAL(38, 2)) AS n FROM ({CONTRACT_MARGINS_SQL}) m) x
+"""
+
+MARGIN_RATE_BACKTEST_SQL = f"""
+WITH p AS (
+  SELECT commodity, {_PER_TONNE} AS price, row_number() OVER (PARTITION BY commodity ORDER BY price_date) AS i FROM ({CLEAN_PRICES_SQL}) c
+), f AS (
+  SELECT a.commodity, h.h, 1 - b.price / a.price AS fall, s.base_rate + s.buffer_rate AS rate
+  FROM p a CROSS JOIN (VALUES (1), (5), (10)) h(h) LEFT JOIN p b ON b.commodity = a.commodity AND b.i = a.i + h.h
+  JOIN {_SCHEDULE} ON s.commodity = a.commodity
+)
+SELECT commodity, h AS holding_days, count(fall) AS n_periods, rate AS schedule_rate, count(*) FILTER (WHERE fall > rate) AS uncovered,
+       max(fall) AS worst_fall,
+       (list_sort(list(fall) FILTER (WHERE fall IS NOT NULL), 'DESC'))[1 + least(floor((1 - 0.99) * count(fall)), count(fall) - 1)::INT] AS covering_rate
+FROM f GROUP BY commodity, h, rate
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "clean_prices": CLEAN_PRICES_SQL,
     "clean_fx_rates": CLEAN_FX_RATES_SQL,
@@ -714,4 +797,10 @@ ORACLE_SQL: dict[str, str] = {
     "bronze_ingest": BRONZE_INGEST_SQL,
     "silver_transform": SILVER_TRANSFORM_SQL,
     "margin_call_history": MARGIN_CALL_HISTORY_SQL,
+    "calendar_volatility": CALENDAR_VOLATILITY_SQL,
+    "source_price_differences": SOURCE_PRICE_DIFFERENCES_SQL,
+    "first_margin_calls": FIRST_MARGIN_CALLS_SQL,
+    "counterparty_peak_exposure": COUNTERPARTY_PEAK_EXPOSURE_SQL,
+    "contract_percentiles": CONTRACT_PERCENTILES_SQL,
+    "margin_rate_backtest": MARGIN_RATE_BACKTEST_SQL,
 }

@@ -8,6 +8,8 @@ the checkpoint without losing or repeating rows.
 
 from riskframes.streaming.ingest import incremental_ingest, new_rows
 from riskframes.streaming.latest import latest_price_stream
+from riskframes.streaming.local_prices import local_price_stream
+from riskframes.streaming.quote_stats import quote_stats, quote_stats_stream
 from riskframes.streaming.upsert import contract_upsert_stream
 
-__all__ = ["contract_upsert_stream", "incremental_ingest", "latest_price_stream", "new_rows"]
+__all__ = ["contract_upsert_stream", "incremental_ingest", "latest_price_stream", "local_price_stream", "new_rows", "quote_stats", "quote_stats_stream"]
