@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,27 +32,28 @@ NEIGHBOURS = 15
 COMMON = 1 / 16  # share of the examples from which a term gets a matrix row
 BLOCK = 64  # examples that share one bound
 ROUNDING = 1e-4  # more than rounding can add to a cosine
+KEPT_WORDS = 200_000
 TOGETHER = 64  # texts compared in one call
 PRIOR_VOTES = 0.5
 REJECT_FROM = 0.3
 WORD = re.compile(r"[^\W\d_]{3,}")
 
 
-class TermFinder:
-    """Counts given words, and stems marked with a star, in a text."""
+class TermFinder(dict):
+    """Counts given words, and stems marked with a star, in a text; remembers which terms each word holds."""
 
     def __init__(self, terms: list[str]):
-        self.words = {t: i for i, t in enumerate(terms) if not t.endswith("*")}
-        self.stems = {t[:-1]: i for i, t in enumerate(terms) if t.endswith("*")}
+        self.numbers = {t: i for i, t in enumerate(terms)}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        names = (word, *(f"{word[:k]}*" for k in STEMS if len(word) >= k))
+        found = self[word] = tuple(self.numbers[n] for n in names if n in self.numbers)
+        return found
 
     def counts(self, text: str) -> Counter:
-        hits: Counter = Counter()
-        for word, n in Counter(WORD.findall(text.lower())).items():
-            if word in self.words:
-                hits[self.words[word]] = n
-            for stem in {word[:k] for k in STEMS} & self.stems.keys():
-                hits[self.stems[stem]] += n
-        return hits
+        return Counter(chain.from_iterable(map(self.__getitem__, WORD.findall(text.lower()))))
 
 
 def _spread(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +65,10 @@ def _spread(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors, in blocks of similar ones with the largest weight of each term per block.
+    """Labelled examples as unit vectors, in blocks of similar ones.
 
-    Terms that many examples hold are rows of a matrix. The others have a group of
-    postings for each block that holds them.
+    Terms that few examples hold have short lists of postings. The others are rows
+    of a matrix, with the largest weight of each in every block.
     """
 
     terms: list[str]
@@ -77,10 +79,7 @@ class ExampleIndex:
     row: np.ndarray  # per term: its matrix row, or -1
     matrix: np.ndarray  # common terms x examples
     most: np.ndarray  # common terms x blocks: largest weight
-    group_starts: np.ndarray  # per term, its first group
-    group_block: np.ndarray
-    group_most: np.ndarray  # largest weight in a group
-    starts: np.ndarray  # per group, its first posting
+    starts: np.ndarray  # per term, its first posting
     places: np.ndarray
     values: np.ndarray
     base_rate: float  # share of toxic examples
@@ -109,12 +108,10 @@ class ExampleIndex:
         place, term, value = moved[place[~inside]], term[~inside], value[~inside]
         by_term = np.lexsort((place, term))
         place, term, value = place[by_term], term[by_term], value[by_term]
-        starts = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(place // BLOCK, prepend=-1) != 0))
         return cls(
             terms, weight, ids[order], toxic[order], np.argsort(np.argsort(ids, kind="stable"), kind="stable")[order],
-            row, matrix, matrix.reshape(len(matrix), blocks, BLOCK).max(2, initial=0),
-            np.concatenate([[0], np.cumsum(np.bincount(term[starts], minlength=len(terms)))]), place[starts] // BLOCK, np.maximum.reduceat(value, starts) if len(starts) else value,
-            np.append(starts, len(place)), place, value, float(toxic.mean()) if len(ids) else 0.0,
+            row, np.asfortranarray(matrix), matrix.reshape(len(matrix), blocks, BLOCK).max(2, initial=0),
+            np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))]), place, value, float(toxic.mean()) if len(ids) else 0.0,
         )
 
     def weigh(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
@@ -126,9 +123,10 @@ class ExampleIndex:
     def nearest(self, texts: list[Counter], k: int = NEIGHBOURS) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per text, places and cosines of the ``k`` most similar examples, nearest first; ties go by id.
 
-        The largest weights of a block bound the cosines in it. The most promising
-        blocks come first; of the others, only those are looked into that may still
-        hold one of the ``k`` nearest.
+        Rare terms are added up first. With them, the largest weights of the common
+        terms bound the cosines in each block. The most promising blocks are worked
+        out first; of the others, only those that may still hold one of the ``k``
+        nearest.
         """
         vectors = [self.weigh(counts) for counts in texts]
         text = np.repeat(np.arange(len(texts)), [len(t) for t, _ in vectors])
@@ -136,45 +134,41 @@ class ExampleIndex:
         common = self.row[term] >= 0
         query = np.zeros((len(texts), len(self.matrix)), np.float32)
         query[text[common], self.row[term[common]]] = weight[common]
-        text, term, weight = text[~common], term[~common], weight[~common]
         blocks = self.most.shape[1]
-        group, owner = _spread(self.group_starts, term)
-        text, weight = text[owner], weight[owner]
-        cell = text * blocks + self.group_block[group]
-        bound = query @ self.most + np.bincount(cell, weight * self.group_most[group], len(texts) * blocks).reshape(-1, blocks)
-
-        cosines = np.zeros((len(texts), blocks * BLOCK))
+        at, owner = _spread(self.starts, term[~common])
+        cells = (text[~common] * (blocks * BLOCK))[owner] + self.places[at]
+        rare = np.bincount(cells, weight[~common].astype(np.float32)[owner] * self.values[at], len(texts) * blocks * BLOCK)
+        cosines = rare.reshape(len(texts), blocks, BLOCK)
+        bound = cosines.max(2) + query @ self.most
 
         def look(wanted: np.ndarray) -> None:
-            """Exact cosines of the wanted blocks of each text."""
+            """Complete the cosines of the wanted blocks of each text."""
             for block in np.flatnonzero(wanted.any(0)):
-                rows, columns = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
-                cosines[rows, columns] = query[rows] @ self.matrix[:, columns]
-            some = wanted.ravel()[cell]
-            at, owner = _spread(self.starts, group[some])
-            cells = text[some][owner] * cosines.shape[1] + self.places[at]
-            cosines.ravel()[:] += np.bincount(cells, weight[some][owner] * self.values[at], cosines.size)
+                rows = np.flatnonzero(wanted[:, block])
+                cosines[rows, block] += query[rows] @ self.matrix[:, block * BLOCK : (block + 1) * BLOCK]
 
         k = min(k, len(self.ids))
         first = min(-(-k // BLOCK) + 1, blocks)
-        promising = bound >= np.partition(bound, -first, axis=1)[:, -first, None]
+        best = np.argpartition(bound, -first, axis=1)[:, -first:]
+        promising = np.zeros_like(bound, bool)
+        np.put_along_axis(promising, best, True, 1)
         look(promising)
-        reached = np.partition(cosines, -k, axis=1)[:, -k, None]
-        look(~promising & (bound > 0) & (bound >= reached - ROUNDING))
-        cosines = np.round(cosines, 6)
-        least = np.partition(cosines, -k, axis=1)[:, -k]
-        found = []
-        for line, low in zip(cosines, least, strict=True):
-            near = np.flatnonzero((line >= low) & (line > 0))
-            near = near[np.lexsort((self.rank[near], -line[near]))[:k]]
-            found.append((near, line[near]))
-        return found
+        seen = np.take_along_axis(cosines, best[:, :, None], 1).reshape(len(texts), -1)
+        reached = np.partition(seen, -k, axis=1)[:, -k]
+        look(~promising & (bound >= reached[:, None] - ROUNDING))
+        # Blocks that were not looked into stay below what is reached.
+        owner, near = np.nonzero((cosines >= np.maximum(reached, ROUNDING / 100)[:, None, None] - ROUNDING / 200).reshape(len(texts), -1))
+        cosine = np.round(cosines.reshape(len(texts), -1)[owner, near], 6)
+        order = np.lexsort((self.rank[near], -cosine, owner))
+        ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+        return [(near[order[a : min(a + k, b)]], cosine[order[a : min(a + k, b)]]) for a, b in zip(ends, ends[1:], strict=False)]
 
     def score(self, texts: list[str]) -> list[tuple[float, list[int]]]:
         """Per text, the chance that it is toxic, and the examples that voted, nearest first."""
         if not len(self.ids):
             return [(self.base_rate, [])] * len(texts)
-        self.finder = self.finder or TermFinder(self.terms)
+        if self.finder is None:
+            self.finder = TermFinder(self.terms)
         scored = []
         for start in range(0, len(texts), TOGETHER):
             for places, cosines in self.nearest([self.finder.counts(t) for t in texts[start : start + TOGETHER]]):
