@@ -74,15 +74,17 @@ def _failed(m: str) -> Column:
 def host_rates(judged: DataFrame, host: str, failed: str) -> DataFrame:
     """``(host, docs, failed, rate)``: failure rate per host, shrunk by a beta prior.
 
-    The prior has the mean and variance of the hosts' own rates (method of
-    moments), so similar hosts pull together strongly and diverse ones hardly.
+    The prior has the mean of the hosts' own rates, and their variance less what
+    chance alone adds to it in hosts of their sizes (method of moments). So similar
+    hosts pull together strongly and diverse ones hardly, small hosts included.
     """
     hosts = judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(F.count("*").alias("docs"), F.count(F.when(F.col(failed), 1)).alias("failed"))
     raw = F.col("failed") / F.col("docs")
-    mean, spread = hosts.agg(F.avg(raw), F.var_pop(raw)).first()
+    mean, spread, per_doc = hosts.agg(F.avg(raw), F.var_pop(raw), F.avg(1 / F.col("docs"))).first()
     if mean is None:
         return hosts.withColumn("rate", F.lit(0.0))
-    weight = min(max(mean * (1 - mean) / max(spread, 1e-6) - 1, 1.0), 1000.0)
+    chance = mean * (1 - mean)
+    weight = min(max(chance / max(spread - chance * per_doc, 1e-6) - 1, 1.0), 1000.0)
     return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("docs") + weight))
 
 

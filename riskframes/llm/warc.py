@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = b"WARC/1.1"
+SIGNATURE = b"WARC/1."  # of all versions that are read
 END = "\r\n\r\n"
 SEGMENT_BYTES = 64 * 1024
 CHUNK_BYTES = 16 * 1024
@@ -36,7 +38,7 @@ def digest(payload: bytes) -> str:
 
 def chunked(payload: bytes) -> bytes:
     """Chunked transfer framing of a payload, without the record signature in one piece."""
-    cuts = sorted({*range(0, len(payload), CHUNK_BYTES), len(payload), *(m.start() + 2 for m in re.finditer(re.escape(VERSION), payload))})
+    cuts = sorted({*range(0, len(payload), CHUNK_BYTES), len(payload), *(m.start() + 2 for m in re.finditer(re.escape(SIGNATURE), payload))})
     parts = [b"%x\r\n%b\r\n" % (b - a, payload[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
     return b"".join([*parts, b"0\r\n\r\n"])
 
@@ -115,20 +117,30 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     records.select(F.col("record").cast("string")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
-def _parse(raw: bytes) -> Iterator[tuple]:
-    """Fields of each record in ``raw``, in the order of RECORD.
+def _parse(lines: Iterable[bytes]) -> Iterator[tuple]:
+    """Fields of each record, in the order of RECORD, from a file split at record signatures.
 
-    There is usually one. A record's length is always taken from its header, so
-    records that the file's reader has left together still come apart.
+    A record's length is always taken from its header. So records that the file's
+    reader has left together still come apart, and one that was split, because a
+    page holds a signature itself, is put together again.
     """
-    while raw := raw.lstrip(b"\r\n"):
-        head, _, rest = raw.removeprefix(VERSION + b"\r\n").partition(b"\r\n\r\n")
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
-        size = int(fields.get("content-length", -1))
-        raw = rest[size:]
-        if not 0 <= size <= len(rest) or raw.strip(b"\r\n") and not raw.startswith(f"{END}{VERSION.decode()}\r\n".encode()):
-            raise ValueError(f"record {fields.get('warc-record-id')} has {len(rest)} bytes where its header says {size}")
-        yield _fields(fields, rest[:size])
+    held: list[bytes] = []
+    for line in lines:
+        held.append(line)
+        raw = (END.encode() + SIGNATURE).join(held)
+        while raw := raw.lstrip(b"\r\n"):
+            head, _, rest = raw.partition(b"\r\n\r\n")
+            fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
+            size = int(fields.get("content-length", -1))
+            if len(rest) < size:
+                break
+            if size < 0 or rest[size:].strip(b"\r\n") and not rest[size:].startswith(END.encode() + SIGNATURE):
+                raise ValueError(f"record {fields.get('warc-record-id')} has {len(rest)} bytes where its header says {size}")
+            yield _fields(fields, rest[:size])
+            raw = rest[size:]
+        held = [raw] if raw else []
+    if held:
+        raise ValueError(f"the last record ends early: {held[0][:200]!r}")
 
 
 def _fields(fields: dict[str, str], block: bytes) -> tuple:
@@ -173,12 +185,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """All records of the archive files under ``path``, segments still apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _runs(batch):
-                if rows := [record for (raw,) in part for record in _parse(raw)]:
-                    yield _arrow(rows, RECORD_ARROW)
+        records = _parse(line.as_py() for batch in batches for line in batch.column(0))
+        while rows := list(islice(records, 64)):
+            yield _arrow(rows, RECORD_ARROW)
 
-    lines = spark.read.option("lineSep", f"{END}{VERSION.decode()}\r\n").text(path)
+    lines = spark.read.option("lineSep", END + SIGNATURE.decode()).text(path)
     return lines.select(F.col("value").cast("binary")).mapInArrow(run, RECORD)
 
 

@@ -108,3 +108,11 @@ def test_added_sentences_need_no_word_of_the_built_in_ones(spark):
 def test_a_notice_without_a_full_stop_ends_with_its_line(spark):
     texts = ["Released under the MIT License\nCopyright 2020 X", "# Page 3\n# Licensed under the Apache License,\n# Version 2.0\n# Next page", "Not released under the MIT License\nX"]
     assert _licenses(spark, texts) == [["MIT"], ["Apache-2.0"], []]
+
+
+def test_hosts_that_fail_equally_often_are_not_judged_on_chance(spark):
+    """Every page fails with the same chance, most hosts have one page: no host may stand out."""
+    rng = random.Random(6)
+    rows = [(f"h{i}", rng.random() < 0.3) for i in range(3000) for _ in range(rng.choice([1, 1, 1, 2, 5]))]
+    rates = host_rates(spark.createDataFrame(rows, "source string, failed boolean"), "source", "failed").collect()
+    assert max(r.rate for r in rates) < 0.45

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 import random
 
@@ -57,4 +58,18 @@ def test_chunk_framing():
 def test_records_left_together_come_apart():
     first = warc.page_records("urn:page:1", None, b"a\r\n\r\n" * 9, None, "2020-01-01T00:00:00Z")[0]
     second = warc.page_records("urn:page:2", None, b"", None, "2020-01-01T00:00:00Z")[0]
-    assert [r[0] for r in warc._parse(b"\r\n\r\n".join([first, second, b""]))] == ["urn:page:1", "urn:page:2"]
+    assert [r[0] for r in warc._parse([b"\r\n\r\n".join([first, second, b""])])] == ["urn:page:1", "urn:page:2"]
+
+
+def test_both_versions_are_read_and_pages_may_hold_a_signature(spark, tmp_path):
+    # Made-up records as other tools write them: payloads are not framed, so a signature stands in one piece.
+    bodies = [b"first", b"a\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\n\r\nb\r\n\r\nWARC/1.1\r\n", b"", b"ends with lines\r\n\r\n", b"last"]
+    records = []
+    for i, body in enumerate(bodies):
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+        head = f"WARC/1.{i % 2}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{i}>\r\nContent-Length: {len(block)}\r\n\r\n"
+        records.append(head.encode() + block + b"\r\n\r\n")
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(r.replace(b"urn:x:", b"urn:y:") for r in records))
+    got = {r.record_id: r.payload for r in warc.reassemble(warc.read_records(spark, str(tmp_path))).collect()}
+    assert got == {f"urn:{kind}:{i}": body for kind in "xy" for i, body in enumerate(bodies)}
