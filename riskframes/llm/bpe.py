@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NO_MERGE = np.iinfo(np.int64).max
-KEPT_PIECES = 150_000  # the ones before them are kept until as many more are known
-BATCH_CHARS = 4_000_000
+KEPT_PIECES = 100_000  # the ones before them are kept until as many more are known
+BATCH_CHARS = 2_000_000
 
 
 def _byte_letters() -> list[str]:

@@ -32,8 +32,8 @@ NEIGHBOURS = 15
 COMMON = 1 / 16  # share of the examples from which a term gets a matrix row
 BLOCK = 64  # examples that share one bound
 ROUNDING = 1e-4  # more than rounding can add to a cosine
-KEPT_WORDS = 200_000
-TOGETHER = 64  # texts compared in one call
+KEPT_WORDS = 50_000
+TOGETHER = 32  # texts compared in one call
 PRIOR_VOTES = 0.5
 REJECT_FROM = 0.3
 WORD = re.compile(r"[^\W\d_]{3,}")
