@@ -55,35 +55,32 @@ def market_snapshot(prices: DataFrame, fx_rates: DataFrame, as_of: date) -> Data
     )
 
 
-def snapshots_at_dates(prices: DataFrame, fx_rates: DataFrame, dates: list[date]) -> DataFrame:
+def snapshots_at_dates(prices: DataFrame, fx_rates: DataFrame, dates: list[date], arrived: bool = False) -> DataFrame:
     """Market snapshots at several calculation dates: ``(kind, code, calculation_date, value)``.
 
     An as-of lookup without a range join: probe rows (every code at every
-    date, a parameter-sized table) are unioned with the clean series and the
-    last non-null value is carried forward by a window per code. The clean
+    date, a parameter-sized table) are unioned with the clean series, and the
+    latest quote up to each row is carried forward by a window per code. The clean
     series is one row per code and day, so each window partition is small.
+    With ``arrived``, a quote counts only from the day (UTC) on which it arrived.
     """
     spark = prices.sparkSession
     probes = spark.createDataFrame(
         [("commodity", c, d) for c in COMMODITY_CODES for d in dates]
         + [("currency", c, d) for c in CURRENCIES for d in dates],
-        "kind string, code string, price_date date",
-    )
-    quotes = prices.select(
-        F.lit("commodity").alias("kind"), F.col("commodity").alias("code"), "price_date", F.col("price_usd").alias("value")
-    ).unionByName(
-        fx_rates.select(
-            F.lit("currency").alias("kind"), F.col("currency").alias("code"), "price_date", F.col("rate_to_usd").alias("value")
-        )
-    )
-    stacked = quotes.withColumn("_probe", F.lit(1)).unionByName(
-        probes.withColumn("value", F.lit(None).cast("double")).withColumn("_probe", F.lit(2))
-    )
-    w = Window.partitionBy("kind", "code").orderBy("price_date", "_probe").rowsBetween(Window.unboundedPreceding, 0)
-    carried = stacked.withColumn("_last", F.last("value", ignorenulls=True).over(w))
-    return carried.filter((F.col("_probe") == 2) & F.col("_last").isNotNull()).select(
-        "kind", "code", F.col("price_date").alias("calculation_date"), F.col("_last").alias("value")
+        "kind string, code string, calculation_date date",
     )
+    known_from = F.greatest("price_date", F.to_date("ingestion_ts")) if arrived else F.col("price_date")
+
+    def quotes(df: DataFrame, kind: str, key: str, value: str) -> DataFrame:
+        quote = F.struct("price_date", F.col(value).alias("value")).alias("_quote")
+        return df.select(F.lit(kind).alias("kind"), F.col(key).alias("code"), known_from.alias("calculation_date"), quote, F.lit(False).alias("_probe"))
+
+    stacked = quotes(prices, "commodity", "commodity", "price_usd").unionByName(quotes(fx_rates, "currency", "currency", "rate_to_usd"))
+    stacked = stacked.unionByName(probes.withColumn("_probe", F.lit(True)), allowMissingColumns=True)
+    up_to_date = Window.partitionBy("kind", "code").orderBy("calculation_date").rangeBetween(Window.unboundedPreceding, 0)
+    carried = stacked.withColumn("_latest", F.max("_quote").over(up_to_date))
+    return carried.filter(F.col("_probe") & F.col("_latest").isNotNull()).select("kind", "code", "calculation_date", "_latest.value")
 
 
 def attach_market_data(book: DataFrame, snapshot: DataFrame, calculation_date: Column | date | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframes.operators import clean, exposure, fx, life, margin, model, portfolio, ranking, series, validate, var
+from riskframes.operators import changes, clean, exposure, fx, life, margin, model, portfolio, ranking, series, validate, var
 from riskframes.operators.upsert import ContractTable
 from riskframes.plans import layers
 from riskframes.plans.context import RiskContext, RiskParams
@@ -323,6 +323,18 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*margin.IMPACT_COLUMNS[:11])
 
 
+def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed each book's P&L from month to month: prices, FX rates, new and matured contracts."""
+    ctx = _ctx(spark, data_dir)
+    return changes.pnl_attribution(ctx.book, ctx.prices, ctx.fx_rates, ctx.params.history_first, ctx.params.history_last)
+
+
+def margin_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late contracts and quotes have changed each book's month-end margin since that day."""
+    ctx = _ctx(spark, data_dir)
+    return changes.margin_restatements(ctx.book, ctx.prices, ctx.fx_rates, ctx.params.history_first, ctx.params.history_last)
+
+
 def first_margin_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each contract, the first day on which its loss would have triggered a margin call."""
     ctx = _ctx(spark, data_dir)

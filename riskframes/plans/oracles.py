@@ -749,6 +749,69 @@ SELECT commodity, h AS holding_days, count(fall) AS n_periods, rate AS schedule_
 FROM f GROUP BY commodity, h, rate
 """
 
+_MONTH_ENDS = """
+SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS d
+FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS m)
+"""
+
+_CENTS = "CAST(coalesce(sum(CAST({0} AS DECIMAL(38, 2))), 0) AS DOUBLE)"
+
+# Each contract's values at one month-end are joined to those at the next.
+PNL_ATTRIBUTION_SQL = f"""
+WITH c AS ({CLEAN_CONTRACTS_SQL}), p AS ({CLEAN_PRICES_SQL}), f AS ({CLEAN_FX_RATES_SQL}), d AS ({_MONTH_ENDS}),
+live AS (SELECT c.*, d.d FROM c JOIN d ON c.contract_date <= d.d AND d.d <= c.maturity_date),
+fx AS (SELECT currency, d, arg_max(rate_to_usd, price_date) AS rate FROM f JOIN d ON price_date <= d GROUP BY ALL),
+px AS (SELECT commodity, d, arg_max(price_usd, price_date) AS price FROM p JOIN d ON price_date <= d GROUP BY ALL),
+m AS (
+  SELECT contract_id, portfolio_id, live.d, coalesce(rate, 1.0) AS rate,
+         (coalesce(price, 0.0) - coalesce(nullif(strike_price_usd, 0.0), price, 0.0)) * notional_volume_tonnes AS mtm
+  FROM live LEFT JOIN px ON px.commodity = live.commodity AND px.d = live.d LEFT JOIN fx ON fx.currency = live.currency AND fx.d = live.d
+), v AS (SELECT *, {_r('(mtm * rate)', 2)} AS pnl FROM m),
+pairs AS (
+  SELECT coalesce(a.portfolio_id, b.portfolio_id) AS portfolio_id, coalesce(b.d, a.next_d) AS d, a.pnl AS opening, b.pnl AS closing,
+         {_r('(b.mtm * (b.rate - a.rate))', 2)} AS by_rate
+  FROM (SELECT *, CAST(last_day(d + INTERVAL 1 MONTH) AS DATE) AS next_d FROM v) a FULL JOIN v b ON a.contract_id = b.contract_id AND a.next_d = b.d
+)
+SELECT portfolio_id, d AS calculation_date, {_CENTS.format('opening')} AS opening_pnl_usd,
+       {_CENTS.format('CASE WHEN closing IS NULL THEN -opening END')} AS matured_pnl_usd,
+       {_CENTS.format('CASE WHEN opening IS NULL THEN closing END')} AS new_pnl_usd,
+       {_CENTS.format('closing - opening - by_rate')} AS price_effect_usd,
+       {_CENTS.format('by_rate')} AS fx_effect_usd, {_CENTS.format('closing')} AS closing_pnl_usd
+FROM pairs WHERE d BETWEEN DATE '2025-02-28' AND DATE '2026-12-31' GROUP BY ALL
+"""
+
+
+def _margins_known(arrived: str) -> str:
+    """Month-end margins from the raw rows that meet ``arrived``, cleaned anew for each month-end ``d``."""
+    return f"""
+SELECT contract_id, c.portfolio_id, c.d, {_r('required', 2)} AS required, pnl < -0.05 * required AS called FROM (
+  SELECT c.*, q * coalesce(price, 0.0) * coalesce(nullif(margin_pct, 0.0), s.base_rate) + q * coalesce(price, 0.0) * s.buffer_rate AS required,
+         (coalesce(price, 0.0) - coalesce(nullif(strike_price_usd, 0.0), price, 0.0)) * q * coalesce(rate, 1.0) AS pnl
+  FROM (SELECT *, notional_volume_tonnes AS q FROM ({VALIDATE_CONTRACTS_SQL}) r JOIN ({_MONTH_ENDS}) d ON {arrived} WHERE is_valid
+        QUALIFY row_number() OVER (PARTITION BY d, contract_id ORDER BY ingestion_ts, notional_volume_tonnes, margin_pct NULLS LAST, strike_price_usd NULLS LAST) = 1) c
+  LEFT JOIN (SELECT commodity, d, arg_max(price_usd, price_date) AS price FROM (
+      SELECT * FROM ({VALIDATE_PRICES_SQL}) r JOIN ({_MONTH_ENDS}) d ON {arrived} AND price_date <= d WHERE is_valid
+      QUALIFY row_number() OVER (PARTITION BY d, commodity, price_date ORDER BY ingestion_ts, price_id, price_usd) = 1) GROUP BY ALL) p
+    ON p.commodity = c.commodity AND p.d = c.d
+  LEFT JOIN (SELECT currency, d, arg_max(rate_to_usd, price_date) AS rate FROM (
+      SELECT * FROM (SELECT * REPLACE (upper({_trim('currency')}) AS currency, {_date('price_date')} AS price_date) FROM fx_quotes) r
+      JOIN ({_MONTH_ENDS}) d ON {arrived} AND price_date <= d WHERE {_positive('rate_to_usd')}
+      QUALIFY row_number() OVER (PARTITION BY d, currency, price_date ORDER BY ingestion_ts, fx_id, rate_to_usd) = 1) GROUP BY ALL) f
+    ON f.currency = c.currency AND f.d = c.d
+  JOIN {_SCHEDULE} ON s.commodity = c.commodity
+  WHERE contract_date <= c.d AND c.d <= maturity_date
+) c
+"""
+
+
+MARGIN_RESTATEMENTS_SQL = f"""
+SELECT n.portfolio_id, n.d AS calculation_date, count(t.contract_id) AS contracts_then, count(*) AS contracts_now,
+       {_CENTS.format('t.required')} AS margin_required_then_usd, {_CENTS.format('n.required')} AS margin_required_now_usd,
+       count(*) FILTER (WHERE t.called) AS margin_calls_then, count(*) FILTER (WHERE n.called) AS margin_calls_now
+FROM ({_margins_known('true')}) n LEFT JOIN ({_margins_known("ingestion_ts < CAST(d + INTERVAL 1 DAY AS TIMESTAMP)")}) t USING (contract_id, d)
+GROUP BY ALL
+"""
+
 
 ORACLE_SQL: dict[str, str] = {
     "clean_prices": CLEAN_PRICES_SQL,
@@ -803,4 +866,6 @@ ORACLE_SQL: dict[str, str] = {
     "counterparty_peak_exposure": COUNTERPARTY_PEAK_EXPOSURE_SQL,
     "contract_percentiles": CONTRACT_PERCENTILES_SQL,
     "margin_rate_backtest": MARGIN_RATE_BACKTEST_SQL,
+    "pnl_attribution": PNL_ATTRIBUTION_SQL,
+    "margin_restatements": MARGIN_RESTATEMENTS_SQL,
 }
