@@ -1,9 +1,7 @@
 """Silver-layer cleaning: de-duplication and the desk-feed dialect mapping.
 
-De-duplication keeps "the first row by some ordering" per key. Prices and FX
-rates have few keys (a commodity or currency and a day), so the earliest arrival
-of each key is found first, with a hash aggregate, and filters the feed; only the
-rows that tie are compared further. In general it is written as ``groupBy(key).agg(min(struct(order..., payload...)))`` rather than a
+De-duplication keeps "the first row by some ordering" per key. It is written as
+``groupBy(key).agg(min(struct(order..., payload...)))`` rather than a
 ``row_number`` window: the aggregate is partial on the map side, so each task
 ships at most one row per key to the shuffle, and a key that holds a third of
 all rows costs no more than any other key. Every payload column sits in the
@@ -40,15 +38,6 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], columns:
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def earliest_per_key(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
-    """All rows that share the smallest ``ts`` of their key.
-
-    For keys of a bounded domain only: their first times are broadcast.
-    """
-    first = df.groupBy(*keys).agg(F.min(ts).alias("_first"))
-    return df.join(F.broadcast(first), [*keys]).where(F.col(ts) == F.col("_first")).select(*df.columns)
-
-
 def clean_prices(quotes: DataFrame) -> DataFrame:
     """Valid quotes only, one per (commodity, price_date): the earliest arrival.
 
@@ -57,7 +46,6 @@ def clean_prices(quotes: DataFrame) -> DataFrame:
     """
     valid = check_prices(quotes).filter("is_valid").select(*PRICE_COLUMNS)
     order = [F.col("ingestion_ts"), F.col("price_id"), F.col("price_usd")]
-    valid = earliest_per_key(valid, ["commodity", "price_date"], "ingestion_ts")  # six commodities x days
     return first_per_key(valid, ["commodity", "price_date"], order, PRICE_COLUMNS).select(
         *PRICE_COLUMNS, F.lit(PRICE_QUALITY).alias("quality_score")
     )
@@ -105,7 +93,6 @@ def clean_fx_rates(quotes: DataFrame, columns: list[str] | None = None) -> DataF
     ordering = ["currency", "price_date", "rate_to_usd", "fx_id", "ingestion_ts"]
     columns = [c for c in FX_COLUMNS if columns is None or c in columns or c in ordering]
     valid = check_fx(quotes).filter("is_valid").select(*columns)
-    valid = earliest_per_key(valid, ["currency", "price_date"], "ingestion_ts")  # eight currencies x days
     order = [F.col("ingestion_ts"), F.col("fx_id"), F.col("rate_to_usd")]
     return first_per_key(valid, ["currency", "price_date"], order, columns).select(
         *columns, F.lit(FX_QUALITY).alias("quality_score")

@@ -266,24 +266,26 @@ def historical_var(
 
 
 def _ranked(horizon_rets: DataFrame, confidence: float) -> DataFrame:
-    """Adds each return's rank in its portfolio and the VaR return ``_xk``; null returns rank last and don't count."""
+    """Adds each return's place in its portfolio, how many lie below it, and the place ``_k`` (from 0) of the VaR return.
+
+    Null returns come last and don't count.
+    """
     lowest = Window.partitionBy("portfolio_id").orderBy(F.col("horizon_return").asc_nulls_last())
-    whole = Window.partitionBy("portfolio_id")
     return (
         horizon_rets.withColumn("_rn", F.row_number().over(lowest))
-        .withColumn("_n", F.count("horizon_return").over(whole))
-        .withColumn("_k", tail_index(F.col("_n"), confidence))
-        .withColumn("_xk", F.max(F.when(F.col("_rn") == F.col("_k") + 1, F.col("horizon_return"))).over(whole))
+        .withColumn("_below", F.rank().over(lowest) - 1)
+        .withColumn("_k", tail_index(F.count("horizon_return").over(Window.partitionBy("portfolio_id")), confidence))
     )
 
 
 def _tail() -> list[Column]:
     """Aggregates of a portfolio's ranked returns: VaR return, tail mean, breaches and count."""
     x = F.col("horizon_return")
+    at_var = F.col("_rn") == F.col("_k") + 1
     return [
-        F.first("_xk").alias("xk"),
+        F.max(F.when(at_var, x)).alias("xk"),
         F.avg(F.when(F.col("_rn") <= F.col("_k") + 1, x)).alias("tail_mean"),
-        F.count_if(x < F.col("_xk")).alias("breaches"),
+        F.max(F.when(at_var, F.col("_below"))).alias("breaches"),
         F.count(x).alias("n"),
     ]
 
