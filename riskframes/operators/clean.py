@@ -87,13 +87,15 @@ def clean_fx_rates(quotes: DataFrame, columns: list[str] | None = None) -> DataF
 
     ``columns`` names those to read besides the ones that order the quotes; all by default.
 
-    Ties go to the smallest ``fx_id``, then the smallest rate. Rates are USD per
+    Ties go to the smallest ``fx_id``, then the smallest rate, then the row that
+    states its bid, ask and source. Rates are USD per
     unit of currency as sent; no outlier rule is applied.
     """
     ordering = ["currency", "price_date", "rate_to_usd", "fx_id", "ingestion_ts"]
     columns = [c for c in FX_COLUMNS if columns is None or c in columns or c in ordering]
     valid = check_fx(quotes).filter("is_valid").select(*columns)
-    order = [F.col("ingestion_ts"), F.col("fx_id"), F.col("rate_to_usd")]
+    rest = [field for c in columns if c not in ordering for field in nulls_last(c)]
+    order = [F.col("ingestion_ts"), F.col("fx_id"), F.col("rate_to_usd"), *rest]
     return first_per_key(valid, ["currency", "price_date"], order, columns).select(
         *columns, F.lit(FX_QUALITY).alias("quality_score")
     )

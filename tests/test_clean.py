@@ -135,3 +135,10 @@ def test_weights_restated_and_unknown_dropped(spark):
     )
     got = {r.commodity: r.weight for r in clean.latest_weights(w).collect()}
     assert got == {"Ni": 0.7, "Co": 0.4}
+
+
+def test_a_repeated_fx_quote_keeps_the_row_with_its_bid(spark):
+    quote = lambda bid: ("F1", "EUR", "2026-01-05", 1.1, bid, 1.2, "W", TS0)
+    kind = "fx_id string, currency string, price_date string, rate_to_usd double, bid double, ask double, source string, ingestion_ts timestamp"
+    for pair in ([quote(None), quote(1.0)], [quote(1.0), quote(None)]):
+        assert [r.bid for r in clean.clean_fx_rates(spark.createDataFrame(pair, kind)).collect()] == [1.0]
