@@ -28,6 +28,7 @@ def test_tables_need_a_shared_folder_on_a_cluster():
 PUBLISHERS = [
     "book_var",
     "bronze_ingest",
+    "clean_prices",
 ]
 
 
