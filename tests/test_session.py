@@ -29,6 +29,7 @@ PUBLISHERS = [
     "book_var",
     "bronze_ingest",
     "clean_prices",
+    "clean_contracts",
 ]
 
 
