@@ -30,6 +30,7 @@ PUBLISHERS = [
     "bronze_ingest",
     "clean_prices",
     "clean_contracts",
+    "contract_margins",
 ]
 
 
