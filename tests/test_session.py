@@ -31,6 +31,7 @@ PUBLISHERS = [
     "clean_prices",
     "clean_contracts",
     "contract_margins",
+    "clean_fx_rates",
 ]
 
 
