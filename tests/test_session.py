@@ -32,6 +32,7 @@ PUBLISHERS = [
     "clean_contracts",
     "contract_margins",
     "clean_fx_rates",
+    "contract_percentiles",
 ]
 
 
