@@ -33,6 +33,7 @@ PUBLISHERS = [
     "contract_margins",
     "clean_fx_rates",
     "contract_percentiles",
+    "commodity_var",
 ]
 
 
