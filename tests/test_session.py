@@ -34,6 +34,7 @@ PUBLISHERS = [
     "clean_fx_rates",
     "contract_percentiles",
     "commodity_var",
+    "contract_upsert",
 ]
 
 
