@@ -35,6 +35,7 @@ PUBLISHERS = [
     "contract_percentiles",
     "commodity_var",
     "contract_upsert",
+    "counterparties_by_period",
 ]
 
 
