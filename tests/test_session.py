@@ -36,6 +36,7 @@ PUBLISHERS = [
     "commodity_var",
     "contract_upsert",
     "counterparties_by_period",
+    "daily_returns",
 ]
 
 
