@@ -37,6 +37,7 @@ PUBLISHERS = [
     "contract_upsert",
     "counterparties_by_period",
     "daily_returns",
+    "daily_refresh",
 ]
 
 
