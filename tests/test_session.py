@@ -38,6 +38,7 @@ PUBLISHERS = [
     "counterparties_by_period",
     "daily_returns",
     "daily_refresh",
+    "enrich_contracts",
 ]
 
 
