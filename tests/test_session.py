@@ -39,6 +39,7 @@ PUBLISHERS = [
     "daily_returns",
     "daily_refresh",
     "enrich_contracts",
+    "dashboard_reports",
 ]
 
 
