@@ -40,6 +40,7 @@ PUBLISHERS = [
     "daily_refresh",
     "enrich_contracts",
     "dashboard_reports",
+    "exposure_summary",
 ]
 
 
