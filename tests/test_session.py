@@ -41,6 +41,7 @@ PUBLISHERS = [
     "enrich_contracts",
     "dashboard_reports",
     "exposure_summary",
+    "fit_margin_model",
 ]
 
 
