@@ -44,6 +44,7 @@ PUBLISHERS = [
     "fit_margin_model",
     "gold_risk_metrics",
     "incremental_quote_ingest",
+    "incremental_fx_ingest",
 ]
 
 
