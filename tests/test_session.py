@@ -45,6 +45,7 @@ PUBLISHERS = [
     "gold_risk_metrics",
     "incremental_quote_ingest",
     "incremental_fx_ingest",
+    "ingest_contracts",
 ]
 
 
