@@ -46,6 +46,7 @@ PUBLISHERS = [
     "incremental_quote_ingest",
     "incremental_fx_ingest",
     "ingest_contracts",
+    "margin_history",
 ]
 
 
