@@ -47,6 +47,7 @@ PUBLISHERS = [
     "incremental_fx_ingest",
     "ingest_contracts",
     "margin_history",
+    "live_quote_stats",
 ]
 
 
