@@ -15,13 +15,14 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframes.functions.codes import COMMODITY_CODES, commodity_code
 from riskframes.functions.normal import normal_constants
 from riskframes.functions.rounding import money_sum, round_half_away
-from riskframes.operators.portfolio import return_panel
+from riskframes.operators.portfolio import measure_portfolios, return_panel
 
 PARAMETRIC = "parametric"
 HISTORICAL = "historical_simulation"
@@ -330,6 +331,35 @@ def _both_stats(panel: DataFrame, confidence: float, horizon: int) -> DataFrame:
     return _ranked(panel.withColumn("horizon_return", F.when(full, summed)), confidence).groupBy("portfolio_id").agg(*_moments(), *_tail())
 
 
+def _measure_both(confidence: float, horizon: int):
+    """What :func:`_both_stats` finds, for :func:`measure_portfolios`."""
+
+    def measure(codes: list[int], held: np.ndarray, series: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+        count, n = series.shape
+        mean = series.mean(axis=1)
+        apart = series - mean[:, None]
+        found = {"n_obs": np.full(count, n), "mean": mean, "sd": np.sqrt((apart * apart).sum(axis=1) / max(n - 1, 1))}
+        shared = apart @ (held - held.mean(axis=0)) / max(n - 1, 1)
+        found |= {f"cov_{code}": shared[:, codes.index(i)] if i in codes else np.zeros(count) for i, code in enumerate(COMMODITY_CODES)}
+        full = max(n - horizon + 1, 0)
+        if not full:
+            none = pa.nulls(count)
+            return found | {"xk": none.cast("double"), "tail_mean": none.cast("double"), "breaches": none.cast("int64"), "n": np.zeros(count, "int64")}
+        summed = series[:, :full].copy()
+        for i in range(1, horizon):
+            summed += series[:, i : i + full]
+        k = min(max(math.floor((1.0 - confidence) * full), 0), full - 1)
+        summed.partition(k, axis=1)
+        lowest = np.sort(summed[:, : k + 1], axis=1)
+        # Every return below the VaR return is among these.
+        return found | {"xk": lowest[:, k], "tail_mean": lowest.mean(axis=1), "breaches": (lowest < lowest[:, k :]).sum(axis=1), "n": np.full(count, full)}
+
+    return measure
+
+
+_BOTH = "n_obs long, mean double, sd double, " + ", ".join(f"cov_{c} double" for c in COMMODITY_CODES) + ", xk double, tail_mean double, breaches long, n long"
+
+
 def var_results(
     weights: DataFrame,
     panel: DataFrame,
@@ -343,7 +373,27 @@ def var_results(
     The panel is built and aggregated once for all measures; the rows equal
     those of ``parametric_var``, ``component_var`` and ``historical_var``.
     """
-    stats = _both_stats(panel, confidence, horizon)
+    return _result_rows(weights, _both_stats(panel, confidence, horizon), confidence, horizon, value, calculation_date)
+
+
+def all_var_results(
+    weights: DataFrame,
+    returns: DataFrame,
+    confidence: float = 0.99,
+    horizon: int = 1,
+    value: float | Column = 1_000_000.0,
+    calculation_date: date = date(2026, 12, 31),
+) -> DataFrame:
+    """The rows of :func:`var_results` for any number of portfolios, from the commodities' returns.
+
+    No row per portfolio and day is made, so nothing larger than the weights is
+    shuffled or sorted.
+    """
+    stats = measure_portfolios(weights, returns, _measure_both(confidence, horizon), _BOTH)
+    return _result_rows(weights, stats, confidence, horizon, value, calculation_date)
+
+
+def _result_rows(weights: DataFrame, stats: DataFrame, confidence: float, horizon: int, value: float | Column, calculation_date: date) -> DataFrame:
     # At most one weight per commodity.
     held = weights.groupBy("portfolio_id").agg(F.map_from_entries(F.collect_list(F.struct("commodity", "weight"))).alias("_weights"))
     known = held.join(stats, on="portfolio_id", how="left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_obs", "n")})
@@ -381,7 +431,7 @@ def book_var(
     # Each weight fans out into a row per trading day, so the count of partitions is stated.
     parts = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weights = positions.where("notional_usd > 0").repartition(parts, "book").select(F.col("book").alias("portfolio_id"), "commodity", share.alias("weight"))
-    stats = _both_stats(return_panel(weights, returns), confidence, horizon).withColumnRenamed("portfolio_id", "book")
+    stats = measure_portfolios(weights, returns, _measure_both(confidence, horizon), _BOTH).withColumnRenamed("portfolio_id", "book")
     known = books.join(stats, "book", "left").withColumns({c: F.coalesce(c, F.lit(0).cast("bigint")) for c in ("n_obs", "n")})
     methods = (columns(confidence, horizon, F.col("_value"), calculation_date) for columns in (_parametric_columns, _historical_columns))
     rows = known.select("portfolio_id", "contracts", F.explode(F.array(*(F.struct(*m) for m in methods))).alias("_row"))

@@ -135,7 +135,7 @@ MARGINS = "gold/margin_impacts"
 def store_var_results(ctx: RiskContext) -> DataFrame:
     """Both VaR methods for every portfolio, stored under the calculation date."""
     p = ctx.params
-    results = var.var_results(ctx.weights, ctx.panel, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
+    results = var.all_var_results(ctx.weights, ctx.returns, p.confidence, p.horizon, p.portfolio_value, p.calculation_date)
     return ctx.lake.write(results, "gold/var_results", partition_by=["calculation_date"]).select(*var.VAR_RESULT_COLUMNS)
 
 
