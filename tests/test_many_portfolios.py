@@ -42,6 +42,6 @@ def test_var_of_all_portfolios(given, horizon):
     assert parts[0] == parts[1]
 
 
-@pytest.mark.parametrize("name", ["var_summary", "equal_weight_var"])
+@pytest.mark.parametrize("name", ["var_summary", "equal_weight_var", "var_by_portfolio_size"])
 def test_reports_work_out_each_portfolio_within_its_task(spark, name):
     assert "MapInArrow" in plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
