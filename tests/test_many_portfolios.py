@@ -45,3 +45,14 @@ def test_var_of_all_portfolios(given, horizon):
 @pytest.mark.parametrize("name", ["var_summary", "equal_weight_var", "var_by_portfolio_size"])
 def test_reports_work_out_each_portfolio_within_its_task(spark, name):
     assert "MapInArrow" in plan(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+
+
+def test_backtest_counts_the_trailing_var_rows(given):
+    held, returns = given
+    rows = var.trailing_parametric(portfolio.return_panel(held, returns), 10, 0.8).where("next_return IS NOT NULL")
+    expected = rows.groupBy("portfolio_id").agg({"*": "count"}).withColumnRenamed("count(1)", "n_tests")
+    got = var.var_backtest(held, returns, 10, 0.8)
+    assert "Window" not in plan(got)
+    same(got, expected)
+    missed = rows.where("next_return * 1000000 < -var_usd").groupBy("portfolio_id").count().withColumnRenamed("count", "exceptions")
+    same(got.where("exceptions > 0"), missed)
