@@ -56,3 +56,10 @@ def test_backtest_counts_the_trailing_var_rows(given):
     same(got, expected)
     missed = rows.where("next_return * 1000000 < -var_usd").groupBy("portfolio_id").count().withColumnRenamed("count", "exceptions")
     same(got.where("exceptions > 0"), missed)
+
+
+def test_horizon_returns_are_summed_per_commodity_set(given):
+    held, returns = given
+    got = portfolio.horizon_returns(portfolio.return_panel(held, returns, horizon=5), 1)
+    assert "Window" not in plan(got).split("BroadcastExchange")[0]
+    same(got, portfolio.horizon_returns(portfolio.return_panel(held, returns), 5))
