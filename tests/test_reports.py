@@ -64,7 +64,7 @@ def test_published_tables_need_a_named_folder_on_a_cluster():
 
     class Cluster:
         conf = Conf()
-        sparkContext = type("Context", (), {"master": "spark://host:7077"})
+        sparkContext = type("Context", (), {"master": "spark://host:7077", "getCheckpointDir": staticmethod(lambda: None)})
 
     with pytest.raises(RuntimeError):
         lake_root(Cluster())
