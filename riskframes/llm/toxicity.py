@@ -44,12 +44,17 @@ class TermFinder(dict):
 
     def __init__(self, terms: list[str]):
         self.numbers = {t: i for i, t in enumerate(terms)}
+        self.stems = {t[:-1]: i for t, i in self.numbers.items() if t.endswith("*")}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        names = (word, *(f"{word[:k]}*" for k in STEMS if len(word) >= k))
-        found = self[word] = tuple(self.numbers[n] for n in names if n in self.numbers)
+        found = (self.numbers[word],) if word in self.numbers else ()
+        # Few stems are terms, so most words need no more than three look-ups here.
+        for k in STEMS:
+            if len(word) >= k and (stem := word[:k]) in self.stems:
+                found += (self.stems[stem],)
+        self[word] = found
         return found
 
     def counts(self, text: str) -> Counter:

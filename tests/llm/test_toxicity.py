@@ -77,3 +77,9 @@ def test_texts_without_words_of_the_label_are_compared_too(spark):
 def test_words_and_stems_are_counted_at_word_starts():
     finder = TermFinder(["loon", "loon*", "abcd*"])
     assert finder.counts("Loon loons, balloon 1loon_ abcde") == Counter({0: 2, 1: 3, 2: 1})
+
+
+def test_words_count_for_themselves_and_for_their_stems():
+    terms = ["idiot", "idio*", "idiot*", "abc", "idiots", "idiots*"]
+    found = TermFinder(terms).counts("Idiots, idiot idiot; idi abc unknown")
+    assert {terms[i]: n for i, n in found.items()} == {"idiots": 1, "idio*": 3, "idiot*": 3, "idiots*": 1, "idiot": 2, "abc": 1}
