@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from riskframes.operators.upsert import ContractTable, latest_valid_versions
 from riskframes.operators.validate import CONTRACT_COLUMNS, check_contracts
-from riskframes.schemas import COMMODITY_QUOTES, CONTRACTS
+from riskframes.plans import jobs
+from riskframes.schemas import COMMODITY_QUOTES, CONTRACTS, FX_QUOTES
 from riskframes.sources.feeds import read_feed
 from riskframes.streaming import contract_upsert_stream, incremental_ingest, latest_price_stream
 from riskframes.streaming.ingest import new_rows
 from riskframes.streaming.latest import latest_prices
+from tests.builders import DAY0, TS0, contracts, quotes
 from tests.conftest import data_root
 
 SMALL = os.path.join(data_root(), "sf0.001")
@@ -162,3 +164,21 @@ def test_contract_stream_with_a_new_checkpoint_merges_each_file_once(spark):
     checked = check_contracts(read_feed(spark, SMALL, "contracts"))
     expected = latest_valid_versions(checked.filter("is_valid").select(*CONTRACT_COLUMNS))
     assert sorted(table.read().collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("name", ["incremental_quote_ingest", "stream_latest_prices", "stream_contract_upsert", "stream_local_prices"])
+def test_stream_jobs_read_feeds_that_are_files_or_folders_of_files(spark, tmp_path, name):
+    days = [DAY0 + timedelta(days=i) for i in range(9)]
+    fx = {"rate_to_usd": 1.25, "currency": "EUR", "source": "desk", "ingestion_ts": TS0, "batch_id": 1}
+    feeds = {
+        "commodity_quotes": quotes(spark, [{"commodity": "Ni", "price_date": day, "price_usd": 16000.0, "source": "desk"} for day in days]),
+        "fx_quotes": spark.createDataFrame([tuple({**fx, "fx_id": f"X{i}", "price_date": day}.get(c) for c in FX_QUOTES.names) for i, day in enumerate(days)], FX_QUOTES),
+        "contracts": contracts(spark, [{} for _ in days]),
+    }
+    for feed, rows in feeds.items():
+        rows.coalesce(1).write.parquet(f"{tmp_path}/file/whole-{feed}")
+        next((tmp_path / "file" / f"whole-{feed}").glob("part-*")).rename(tmp_path / "file" / f"{feed}.parquet")
+        rows.repartition(3).write.parquet(f"{tmp_path}/folder/{feed}.parquet")
+    found = [getattr(jobs, name)(spark, f"{tmp_path}/{kind}") for kind in ("file", "folder")]
+    one, many = (sorted(map(repr, df.select([c for c in df.columns if not c.startswith("_")]).collect())) for df in found)
+    assert one == many != []
