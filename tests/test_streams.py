@@ -166,7 +166,7 @@ def test_contract_stream_with_a_new_checkpoint_merges_each_file_once(spark):
     assert sorted(table.read().collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("name", ["incremental_quote_ingest", "incremental_fx_ingest", "stream_latest_prices", "stream_contract_upsert", "stream_local_prices"])
+@pytest.mark.parametrize("name", ["incremental_quote_ingest", "incremental_fx_ingest", "live_quote_stats", "stream_latest_prices", "stream_contract_upsert", "stream_local_prices"])
 def test_stream_jobs_read_feeds_that_are_files_or_folders_of_files(spark, tmp_path, name):
     days = [DAY0 + timedelta(days=i) for i in range(9)]
     fx = {"rate_to_usd": 1.25, "currency": "EUR", "source": "desk", "ingestion_ts": TS0, "batch_id": 1}
