@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframes.llm.components import connected_components
@@ -107,6 +107,17 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "halves").mapInArrow(run, f"key long, node {nodes.schema['node'].dataType.simpleString()}")
 
 
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """The rows ``(key, node)`` whose key several texts have.
+
+    A window makes, shuffles and sorts the keys once. Grouping them and joining
+    the groups back would do so twice, and hold several sorters in a task.
+    """
+    bucket = Window.partitionBy("key")
+    ends = _table_keys(nodes).withColumns({"first": F.min("node").over(bucket), "last": F.max("node").over(bucket)})
+    return ends.where("first < last").select("key", "node")
+
+
 def _linkable(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The nodes that can have a link at all, with the number of their shingles ``common`` to another text.
 
@@ -222,17 +233,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = store(made.join(equal, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", "node", F.when(F.col("doc_id") == F.col("node"), F.struct("halves", "marks", "parity")).alias("own")), "sets")
     nodes = known.where("own IS NOT NULL").select("node", "n_shingles", "own.*").dropDuplicates(["node"])
 
-    keys = _table_keys(nodes)
-    shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").select("key")
-    buckets = store(keys.join(shared, "key"), "buckets")
+    buckets = store(_buckets(nodes), "buckets")
     suspects = store(buckets.select("node").distinct(), "suspects")
     texts = store(rows.join(suspects, rows.doc_id == suspects.node, "left_semi").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"]), "texts")
     able = store(_linkable(texts, nodes.join(suspects, "node", "left_semi"), percent), "linkable")
     buckets = buckets.select("key", "node").join(able.select("node"), "node")
 
     # First the likeliest partner of each text among the smallest ids of its buckets.
-    pivots = buckets.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").select("key", "a")
-    stars = buckets.join(pivots, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
+    stars = buckets.select(F.min("node").over(Window.partitionBy("key")).alias("a"), F.col("node").alias("b")).where("a < b").distinct()
     best = _promising(stars, able, percent).groupBy("b").agg(F.max_by("a", "share").alias("a"))
     links = store(_confirmed(best.select("a", "b"), texts, percent), "links")
 

@@ -1,7 +1,7 @@
 import random
 
 import corpus_pipeline
-from riskframes.llm.near_text import HALF_HASHES, HALVES, keep_one_of_each, near_duplicates
+from riskframes.llm.near_text import HALF_HASHES, HALVES, _buckets, keep_one_of_each, near_duplicates
 
 DOCS = "doc_id long, text string, node string, component string"
 
@@ -90,3 +90,11 @@ def test_one_of_repeated_rows_is_kept(spark):
 def test_few_pairs_at_the_threshold_share_no_table():
     missed = lambda similarity: 1 - (1 - (1 - similarity**HALF_HASHES) ** HALVES) ** 2
     assert missed(0.85) < 1 / 2600 and missed(0.8) < 1 / 600
+
+
+def test_shared_keys_are_found_with_one_shuffle_and_no_join(spark):
+    halves = [list(range(2 * HALVES)), [0, *range(100, 99 + HALVES), HALVES, *range(200, 199 + HALVES)], list(range(300, 300 + 2 * HALVES))]
+    found = _buckets(spark.createDataFrame([(f"d{i}", h) for i, h in enumerate(halves)], "node string, halves array<long>"))
+    assert sorted(r.node for r in found.collect()) == ["d0", "d1"]  # they share their first halves, so one table of 100
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and plan.count("MapInArrow") == 1
