@@ -1,9 +1,11 @@
 """Portfolio measures that make no sorted row per portfolio and day equal those that do."""
 
 import os
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskframes.operators import portfolio, var
 from riskframes.plans import jobs
@@ -63,3 +65,28 @@ def test_horizon_returns_are_summed_per_commodity_set(given):
     got = portfolio.horizon_returns(portfolio.return_panel(held, returns, horizon=5), 1)
     assert "Window" not in plan(got).split("BroadcastExchange")[0]
     same(got, portfolio.horizon_returns(portfolio.return_panel(held, returns), 5))
+
+
+@pytest.mark.parametrize("windows", [(10, 15, 1), (15, 10, 3), (30, 2, 2)])
+def test_trailing_var_is_made_in_blocks_of_dates(given, monkeypatch, windows):
+    """Blocks start at any date, and windows reach back over several of them."""
+    held, returns = given
+    monkeypatch.setattr(portfolio, "BLOCK_DATES", 7)
+    monkeypatch.setattr(portfolio, "BLOCK_PORTFOLIOS", 2)
+    parametric, historical, horizon = windows
+    got = var.all_trailing_var(held, returns, parametric, historical, 0.8, horizon)
+    for step in ("Window", "FlatMapGroupsInPandas"):
+        assert step not in plan(got)
+    panel = portfolio.return_panel(held, returns)
+    expected = var.trailing_var(panel, portfolio.horizon_returns(panel, horizon), parametric, historical, 0.8, horizon)
+    same(got, expected)
+    first, last = date(2026, 1, 20), date(2026, 1, 30)
+    some = expected.where(expected.calculation_date.between(first, last))
+    same(var.all_trailing_var(held, returns, parametric, historical, 0.8, horizon, between=(first, last)), some)
+    assert var.all_trailing_var(held, returns, parametric, historical, 0.8, horizon, between=(date(1999, 1, 1),) * 2).isEmpty()
+
+
+def test_all_rows_of_a_date_come_from_one_task(given):
+    """So they are stored by date without being shuffled."""
+    rows = var.all_trailing_var(*given, 10, 15, 0.8).groupBy("calculation_date").agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
+    assert {r.tasks for r in rows.collect()} == {1}
