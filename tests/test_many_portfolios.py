@@ -88,5 +88,5 @@ def test_trailing_var_is_made_in_blocks_of_dates(given, monkeypatch, windows):
 
 def test_all_rows_of_a_date_come_from_one_task(given):
     """So they are stored by date without being shuffled."""
-    rows = var.all_trailing_var(*given, 10, 15, 0.8).groupBy("calculation_date").agg(F.count_distinct(F.spark_partition_id()).alias("tasks"))
-    assert {r.tasks for r in rows.collect()} == {1}
+    rows = var.all_trailing_var(*given, 10, 15, 0.8).select("calculation_date", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(rows) == len({r.calculation_date for r in rows}) > 0
